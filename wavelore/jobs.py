@@ -12,10 +12,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelore.operators import analysis as an
+from wavelore.operators import binding as bnd
+from wavelore.operators import codebook as cb
+from wavelore.operators import formats as fmts
+from wavelore.operators import labelling as lbl
+from wavelore.operators import layout as lay
+from wavelore.operators import profiling as prof
+from wavelore.operators import raw
+from wavelore.operators import sasout as sas
+from wavelore.operators import variables as var
 from wavelore.operators import weighted as wt
-from wavelore.operators.labelling import unify_waves
+from wavelore.operators.labelling import unify_waves, wave_year
+from wavelore.plans import build
+from wavelore.plans import documents as dplan
+from wavelore.plans import store as st
+from wavelore.sources import archives as arc
+from wavelore.sources import documents as docs
+from wavelore.sources import manifest as mf
 from wavelore.survey import Survey, SurveyTables
 
 
@@ -115,6 +131,11 @@ def weighted_estimates(spark: SparkSession, folder: str, variable: str = "HLTHRA
     return wt.weighted_estimates(_waves(spark, folder), variable)
 
 
+def weighted_prevalence_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted share of fair or poor health by province and year."""
+    return wt.weighted_prevalence_by_state(_survey(spark, folder))
+
+
 def weighted_mean_by_year(spark: SparkSession, folder: str, variable: str = "WTKG") -> DataFrame:
     """Weighted mean of a measured variable per year."""
     return wt.weighted_mean_by_year(_waves(spark, folder), variable)
@@ -133,3 +154,298 @@ def design_summary(spark: SparkSession, folder: str) -> DataFrame:
 def weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate weight quartiles per year."""
     return wt.weight_quantiles(_waves(spark, folder))
+
+
+# ------------------------------------------------------- codebook and schema
+def _tables(spark: SparkSession, folder: str) -> SurveyTables:
+    return SurveyTables.load(spark, folder)
+
+
+def select_years(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Years a run processes, newest first."""
+    return mf.select_years(_tables(spark, folder).manifest, years)
+
+
+def label_source_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's value-label source."""
+    return mf.label_source_per_year(_tables(spark, folder).manifest).orderBy("year")
+
+
+def available_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest years completely stored by an earlier run, newest first."""
+    t = _tables(spark, folder)
+    return (
+        mf.manifest_years(t.manifest)
+        .join(st.complete_years(t.stored), "year", "left_semi")
+        .orderBy(F.col("year").desc())
+    )
+
+
+def artifact_scan(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Landed codebook files the manifest names, decoded to text."""
+    t = _tables(spark, folder)
+    return docs.artifact_scan(t.manifest, t.documents, years)
+
+
+def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The member to use from each published archive."""
+    return arc.archive_extract(_tables(spark, folder).archives).orderBy("archive")
+
+
+def format_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-to-label rows of every format program and chosen format-archive
+    member; one program per year (archive first)."""
+    t = _tables(spark, folder)
+    programs = docs.documents_of_kind(t.documents, ["format_sas"]).unionByName(
+        arc.format_archive_documents(t.archives).drop("archive")
+    )
+    parsed = cb.parse_codebook_documents(programs)
+    rank = F.when(F.col("source") == "format_zip", 0).otherwise(1)
+    best = parsed.groupBy("year").agg(F.min(F.struct(rank.alias("r"), F.col("path"))).alias("_b"))
+    return (
+        parsed.join(best, "year")
+        .where((rank == F.col("_b.r")) & (F.col("path") == F.col("_b.path")))
+        .select("year", "format", "value", "label")
+    )
+
+
+def expand_code_specs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every code spec of the format programs with the keys it stands for."""
+    t = _tables(spark, folder)
+    programs = docs.documents_of_kind(t.documents, ["format_sas"]).unionByName(
+        arc.format_archive_documents(t.archives).drop("archive")
+    )
+    return fmts.expand_code_specs(programs)
+
+
+def sasout_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-to-label rows of the early DATA-step programs."""
+    t = _tables(spark, folder)
+    return sas.sasout_labels(docs.documents_of_kind(t.documents, ["sasout_sas"])).select(
+        "year", "var", "value", "label"
+    )
+
+
+def layout_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Variable layouts of every layout page."""
+    t = _tables(spark, folder)
+    return lay.layout_table(docs.documents_of_kind(t.documents, ["layout_html"]))
+
+
+def year_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """The codebook each year labels with."""
+    return _survey(spark, folder).codebook
+
+
+def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's codebook with sentinel labels nulled."""
+    return _survey(spark, folder).labelling_codebook
+
+
+def resolve_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every variable of every year bound to its format (or NULL)."""
+    return _survey(spark, folder).bindings
+
+
+def binding_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Variables unbound in some years but bound in others."""
+    return bnd.binding_gaps(_survey(spark, folder).bindings).orderBy("var", "year")
+
+
+def value_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """What each code means per year, keyed by format name."""
+    s = _survey(spark, folder)
+    return cb.value_labels(s.tables.manifest, s.codebook)
+
+
+def xport_variables(spark: SparkSession, folder: str) -> DataFrame:
+    """Variable descriptions from the data-file headers."""
+    return var.xport_variables(_tables(spark, folder).file_variables)
+
+
+def backfill_variable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout rows with missing descriptions filled from file headers."""
+    t = _tables(spark, folder)
+    layout = lay.layout_table(docs.documents_of_kind(t.documents, ["layout_html"]))
+    return var.backfill_variable_labels(layout, var.xport_variables(t.file_variables))
+
+
+def variable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variable's description and section per year."""
+    t = _tables(spark, folder)
+    return var.variable_labels(t.manifest, backfill_variable_labels(spark, folder))
+
+
+def variable_labels_with_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions for every year, layout first, file header otherwise."""
+    t = _tables(spark, folder)
+    return var.variable_labels_with_headers(
+        variable_labels(spark, folder), var.xport_variables(t.file_variables)
+    )
+
+
+def describe_variable(spark: SparkSession, folder: str, name: str = "HLTHRATE") -> DataFrame:
+    """A variable's description and section in each year."""
+    return var.describe_variable(variable_labels(spark, folder), name)
+
+
+def search_variables(spark: SparkSession, folder: str, term: str = "diabet") -> DataFrame:
+    """Variables whose description contains a term."""
+    return var.search_variables(variable_labels(spark, folder), term)
+
+
+def describe_codes(spark: SparkSession, folder: str, variable: str = "AGEYRS", year: int = 2016) -> DataFrame:
+    """A format's codes in one year in numeric order."""
+    return prof.describe_codes(value_labels(spark, folder), variable, year)
+
+
+def label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes whose label changes from one documented year to the next."""
+    return prof.label_drift(value_labels(spark, folder))
+
+
+def variable_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Years in which each variable appears."""
+    return var.variable_availability(_tables(spark, folder).file_variables)
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Variables added and dropped from year to year."""
+    return var.schema_drift(_tables(spark, folder).file_variables)
+
+
+def type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Variables that are text in some years and numeric in others."""
+    return prof.type_conflicts(_survey(spark, folder))
+
+
+# --------------------------------------------------------- respondent rows
+def wave_scan_raw(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    """One year's delivered rows with exactly that year's variables."""
+    return raw.wave_scan_raw(_survey(spark, folder), year)
+
+
+def conform_wave(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    """One year in its stored shape, without labels."""
+    return wave_year(_survey(spark, folder), year, labels=False)
+
+
+def code_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup keys of the coded cells of health rating and county."""
+    return raw.code_keys(_tables(spark, folder).waves)
+
+
+def label_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bound coded cell of every row with its label (long form)."""
+    return lbl.label_columns(_survey(spark, folder))
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and labelled rows per year and bound variable."""
+    return prof.label_coverage(_survey(spark, folder))
+
+
+def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the data that their bound format has no key for."""
+    return prof.unmatched_codes(_survey(spark, folder))
+
+
+def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct values per variable and year."""
+    return prof.approx_column_cardinality(_survey(spark, folder))
+
+
+def resent_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sent copies per yearly file."""
+    return prof.resent_records(_waves(spark, folder))
+
+
+def validate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows per year against the published counts."""
+    t = _tables(spark, folder)
+    return prof.validate_row_counts(t.manifest, t.waves)
+
+
+# ------------------------------------------------------------------ storage
+def _store(spark: SparkSession, store: str | None) -> str:
+    return store or st.new_store(spark)
+
+
+def wave_load(spark: SparkSession, folder: str, year: int = 2016, store: str | None = None) -> DataFrame:
+    """Label, conform and store one year; returns the stored rows."""
+    s = _survey(spark, folder)
+    return build.wave_write(s, _store(spark, store), year, force=True)
+
+
+def wave_write(
+    spark: SparkSession, folder: str, year: int = 2016, force: bool = False, store: str | None = None
+) -> DataFrame:
+    """Store one year unless already complete (or forced); returns it read back."""
+    return build.wave_write(_survey(spark, folder), _store(spark, store), year, force)
+
+
+def full_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Forced full build of every manifest year; one summary row per year."""
+    return build.full_build(_survey(spark, folder), _store(spark, store))
+
+
+def incremental_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load only years an earlier run left without complete output."""
+    s = _survey(spark, folder)
+    return build.incremental_load(s, _store(spark, store), s.tables.stored)
+
+
+def _built(spark: SparkSession, folder: str, store: str | None) -> tuple[Survey, str, list[int]]:
+    s = _survey(spark, folder)
+    root = _store(spark, store)
+    build.full_build(s, root).collect()
+    years = [int(r["year"]) for r in mf.manifest_years(s.tables.manifest).collect()]
+    return s, root, years
+
+
+def catalog_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Full build, then the catalog's tables with their row counts."""
+    s, root, years = _built(spark, folder, store)
+    return build.publish_catalog(s, root, years).orderBy("table_name")
+
+
+def build_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Full build, then its four summary facts (build time stored beside)."""
+    _, root, _ = _built(spark, folder, store)
+    return spark.read.parquet(f"{root}/build_summary").where(F.col("key") != "built_at")
+
+
+def wave_scan(spark: SparkSession, folder: str, years: Sequence[int] | None = None, store: str | None = None) -> DataFrame:
+    """Full build, then rows and width of each stored year read back."""
+    _, root, built = _built(spark, folder, store)
+    return build.wave_scan(spark, root, built if years is None else years)
+
+
+def column_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Full build, then the leaf columns of every stored year."""
+    _, root, years = _built(spark, folder, store)
+    return build.column_catalog(spark, root, years)
+
+
+def materialize(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The all-years table copied into a table partitioned by YEAR."""
+    root = _store(spark, store)
+    return build.materialize(_survey(spark, folder), f"{root}/survey_table")
+
+
+def codebook_extract(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Parse every codebook document into one long codebook (layouts written
+    beside it)."""
+    t = _tables(spark, folder)
+    return dplan.extract_codebooks(t.documents, t.archives, _store(spark, store))
+
+
+def codebook_json(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Codebooks written as one JSON document per year and read back."""
+    t = _tables(spark, folder)
+    return dplan.codebook_json(t.documents, t.archives, _store(spark, store))
+
+
+def document_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Parse check of every landed document; bad ones are quarantined."""
+    return dplan.document_validation(_tables(spark, folder).documents, _store(spark, store))

@@ -90,11 +90,15 @@ def label_expr(var: str, is_text: bool, as_lookup: bool) -> Column:
     return F.try_element_at(F.col(map_column(var)), code_key(F.col(var), is_text))
 
 
-def value_expr(var: str, is_text: bool, out_text: bool, years: list[int]) -> Column:
+def value_expr(var: str, is_text: bool, out_text: bool, years: list[int], conform: bool = True) -> Column:
     """A variable as stored: numbers narrowed to float (NaN to NULL), text
     kept; text output writes numbers as decimal text.  NULL in years whose
-    file does not hold the variable."""
+    file does not hold the variable.  Without ``conform`` numbers stay the
+    delivered doubles."""
     col = F.col(var)
+    if not conform:
+        val = col.cast("string") if out_text else (col.try_cast("double") if is_text else col.cast("double"))
+        return F.when(year_in(years), val)
     if is_text and out_text:
         val = col.cast("string")
     elif is_text:
@@ -111,13 +115,15 @@ def labelled_rows(
     columns: list[str],
     years: list[int] | None = None,
     text_vars: set[str] | None = None,
+    conform: bool = True,
 ) -> DataFrame:
     """Rows of every wave table projected to ``columns`` (``YEAR``, variables
     and ``<VAR>_lbl`` companions), labelled and conformed.
 
     ``years`` restricts the rows by file year (pushed to the scan).
     ``text_vars`` are variables written as text in the output; by default a
-    variable is text when it is text in any year holding it.
+    variable is text when it is text in any year holding it.  Without
+    ``conform`` values keep their delivered type (double or text).
     """
     label_vars = [c[: -len(LABEL_SUFFIX)] for c in columns if c.endswith(LABEL_SUFFIX)]
     value_vars = [c for c in columns if c != "YEAR" and not c.endswith(LABEL_SUFFIX)]
@@ -144,9 +150,10 @@ def labelled_rows(
             else:
                 out_text = c in text_vars
                 if c in types:
-                    exprs.append(value_expr(c, types[c], out_text, survey.present_years(c)).alias(c))
+                    exprs.append(value_expr(c, types[c], out_text, survey.present_years(c), conform).alias(c))
                 else:
-                    exprs.append(F.lit(None).cast("string" if out_text else "float").alias(c))
+                    numeric = "float" if conform else "double"
+                    exprs.append(F.lit(None).cast("string" if out_text else numeric).alias(c))
         parts.append(df.select(*exprs))
     out = parts[0]
     for p in parts[1:]:

@@ -13,8 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelore.functions.stats import DUAL_FRAME_FIRST_YEAR, era_weight
+from wavelore.functions.stats import DUAL_FRAME_FIRST_YEAR, DUAL_WEIGHT, LANDLINE_WEIGHT, era_weight
+from wavelore.operators.labelling import labelled_rows
 from wavelore.sources.tables import YEAR_COLUMN
+from wavelore.survey import LABEL_SUFFIX, Survey
 
 
 def stacked(waves: Mapping[str, DataFrame], columns: Sequence[str], first_dual_year: int = DUAL_FRAME_FIRST_YEAR) -> DataFrame:
@@ -125,3 +127,33 @@ def weight_quantiles(
         .select("YEAR", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
         .orderBy("YEAR")
     )
+
+
+def weighted_prevalence_by_state(
+    survey: Survey,
+    variable: str = "HLTHRATE",
+    valid_codes: Sequence[int] = (1, 2, 3, 4, 5),
+    hit_codes: Sequence[int] = (4, 5),
+    province: str = "_PROV",
+    first_dual_year: int = DUAL_FRAME_FIRST_YEAR,
+) -> DataFrame:
+    """Weighted percentage of ``hit_codes`` among valid answers by province
+    code and year: ``province, YEAR, state, n, pct`` (not rounded).  Codes,
+    not labels, select the rows, so label case and unbound years do not
+    matter; ``state`` is the province's label in that year (NULL possible).
+    """
+    columns = ["YEAR", province, province + LABEL_SUFFIX, variable, DUAL_WEIGHT, LANDLINE_WEIGHT]
+    rows = labelled_rows(survey, columns, conform=False)
+    x = F.col(variable)
+    w = F.when(F.col("YEAR") >= first_dual_year, F.col(DUAL_WEIGHT)).otherwise(F.col(LANDLINE_WEIGHT))
+    kept = rows.where(x.isin([float(c) for c in valid_codes]))
+    hit = x.isin([float(c) for c in hit_codes])
+    return (
+        kept.groupBy(F.col(province).cast("int").alias("province"), "YEAR")
+        .agg(
+            F.first(F.col(province + LABEL_SUFFIX), ignorenulls=True).alias("state"),
+            F.count(F.lit(1)).alias("n"),
+            (F.lit(100.0) * F.sum(F.when(hit, w).otherwise(F.lit(0.0))) / F.sum(w)).alias("pct"),
+        )
+        .orderBy("YEAR", "province")
+    )
