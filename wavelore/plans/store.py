@@ -3,8 +3,10 @@
 Layout under a store root::
 
     waves/<year>/          labelled rows of one year, zstd Parquet
-    state/                 completion log: year, path, file_bytes,
-                           complete, written_at (append-only)
+    state/<year>-<id>/     completion log: year, path, file_bytes,
+                           complete, written_at (one folder per write, so
+                           concurrent year writes never share a staging
+                           folder)
 
 A year counts as stored only when the log holds entries for it.  Entries
 are appended after the year's write job has committed, so a run stopped
@@ -93,11 +95,11 @@ def year_files(spark: SparkSession, root: str, year: int) -> DataFrame:
 
 def state_log(spark: SparkSession, root: str) -> DataFrame:
     """The completion log of a store (empty when nothing was recorded)."""
-    path = f"{root.rstrip('/')}/{STATE}"
+    path = f"{root.rstrip('/')}/{STATE}/*"
     try:
         return spark.read.schema(STATE_SCHEMA).parquet(path)
     except Exception as err:  # a store without a log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
             return spark.createDataFrame([], STATE_SCHEMA)
         raise
 
@@ -111,7 +113,8 @@ def record_complete(spark: SparkSession, root: str, year: int) -> None:
         F.lit(True).alias("complete"),
         F.current_timestamp().alias("written_at"),
     )
-    files.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{STATE}")
+    target = f"{root.rstrip('/')}/{STATE}/{int(year)}-{uuid.uuid4().hex[:12]}"
+    files.coalesce(1).write.mode("error").parquet(target)
 
 
 def complete_years(state: DataFrame) -> DataFrame:
