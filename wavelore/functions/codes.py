@@ -24,21 +24,33 @@ SENTINEL_CODES: tuple[str, ...] = (
 BLANK_KEY = "BLANK"
 
 
-def as_number(col: Column, is_text: bool) -> Column:
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def as_number_sql(expr: str, is_text: bool) -> str:
     """The numeric reading of a cell: text is parsed as a number first."""
-    return col.try_cast("double") if is_text else col.cast("double")
+    return f"try_cast({expr} AS DOUBLE)" if is_text else f"CAST({expr} AS DOUBLE)"
+
+
+def code_key_sql(expr: str, is_text: bool = False) -> str:
+    """SQL text of :func:`code_key` over the SQL expression ``expr``."""
+    num = as_number_sql(expr, is_text)
+    return (
+        f"coalesce(CASE WHEN NOT isnan({num}) THEN CAST(try_cast({num} AS BIGINT) AS STRING) END, "
+        f"'{BLANK_KEY}')"
+    )
 
 
-def code_key(col: Column, is_text: bool = False) -> Column:
-    """Codebook lookup key of a cell.
+def code_key(name: str, is_text: bool = False) -> Column:
+    """Codebook lookup key of the cells of column ``name``.
 
     NULL, NaN and text that is not a number give ``'BLANK'``.  Otherwise the
     number is truncated toward zero and written as integer text without
     leading zeros: 2.9 gives ``'2'``, -2.9 gives ``'-2'``, ``'007'`` gives ``'7'``.
     """
-    num = as_number(col, is_text)
-    whole = F.when(~F.isnan(num), num.try_cast("bigint").cast("string"))
-    return F.coalesce(whole, F.lit(BLANK_KEY))
+    return F.expr(code_key_sql(quoted(name), is_text))
 
 
 def is_sentinel(key: Column, codes: tuple[str, ...] = SENTINEL_CODES) -> Column:
@@ -46,6 +58,11 @@ def is_sentinel(key: Column, codes: tuple[str, ...] = SENTINEL_CODES) -> Column:
     return F.upper(key).isin(list(codes))
 
 
+def narrow_sql(expr: str) -> str:
+    """SQL text narrowing a double to float for storage; NaN becomes NULL."""
+    return f"CASE WHEN NOT isnan({expr}) THEN CAST({expr} AS FLOAT) END"
+
+
 def narrow_to_float(col: Column) -> Column:
     """Double narrowed to float for storage; NaN becomes NULL."""
     return F.when(~F.isnan(col), col.cast("float"))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavelore.functions.codes import code_key, narrow_to_float
+from wavelore.functions.codes import as_number_sql, code_key, code_key_sql, narrow_sql, quoted
+from wavelore.plans.store import cut_lineage
 from wavelore.sources.tables import YEAR_COLUMN
 from wavelore.survey import LABEL_SUFFIX, Survey, year_in
 
@@ -46,6 +47,17 @@ def code_maps(survey: Survey, variables: list[str]) -> DataFrame:
     )
 
 
+def survey_code_maps(survey: Survey) -> DataFrame:
+    """The code-map table of every bound variable, computed once per survey
+    and checkpointed (it is sized by the codebook, one row per year)."""
+    maps = survey.derived.get("code_maps")
+    if maps is None:
+        bound = sorted({v.name for vs in survey.year_variables.values() for v in vs if v.format})
+        maps = cut_lineage(code_maps(survey, bound))
+        survey.derived["code_maps"] = maps
+    return maps
+
+
 def _label_by_join(survey: Survey, df: DataFrame, var: str, is_text: bool) -> DataFrame:
     """Label one variable with a shuffle join on (year, code): the path for
     codebooks too large to broadcast."""
@@ -59,7 +71,7 @@ def _label_by_join(survey: Survey, df: DataFrame, var: str, is_text: bool) -> Da
             F.col("label").alias(map_column(var)),
         )
     )
-    keyed = df.withColumn(f"_key_{var}", code_key(F.col(var), is_text))
+    keyed = df.withColumn(f"_key_{var}", code_key(var, is_text))
     cond = (keyed[YEAR_COLUMN] == codes[f"_y_{var}"]) & (keyed[f"_key_{var}"] == codes[f"_k_{var}"])
     return keyed.join(codes, cond, "left").drop(f"_y_{var}", f"_k_{var}", f"_key_{var}")
 
@@ -74,7 +86,7 @@ def attach_codes(survey: Survey, df: DataFrame, columns: set[str], label_vars: l
     if not present:
         return df, True
     if survey.codes_for(present) <= survey.max_broadcast_codes:
-        maps = code_maps(survey, present)
+        maps = survey_code_maps(survey).select(MAP_YEAR, *[map_column(v) for v in present])
         joined = df.join(F.broadcast(maps), df[YEAR_COLUMN] == maps[MAP_YEAR], "left").drop(MAP_YEAR)
         return joined, True
     for v in present:
@@ -83,31 +95,35 @@ def attach_codes(survey: Survey, df: DataFrame, columns: set[str], label_vars: l
     return df, False
 
 
+def label_sql(var: str, is_text: bool, as_lookup: bool) -> str:
+    """SQL text of the label of ``var`` on a row with its code map attached."""
+    if not as_lookup:
+        return quoted(map_column(var))
+    return f"try_element_at({quoted(map_column(var))}, {code_key_sql(quoted(var), is_text)})"
+
+
 def label_expr(var: str, is_text: bool, as_lookup: bool) -> Column:
     """The label of ``var`` on a row with its code map attached."""
-    if not as_lookup:
-        return F.col(map_column(var))
-    return F.try_element_at(F.col(map_column(var)), code_key(F.col(var), is_text))
+    return F.expr(label_sql(var, is_text, as_lookup))
 
 
-def value_expr(var: str, is_text: bool, out_text: bool, years: list[int], conform: bool = True) -> Column:
-    """A variable as stored: numbers narrowed to float (NaN to NULL), text
-    kept; text output writes numbers as decimal text.  NULL in years whose
-    file does not hold the variable.  Without ``conform`` numbers stay the
-    delivered doubles."""
-    col = F.col(var)
+def value_sql(var: str, is_text: bool, out_text: bool, guard: str | None, conform: bool = True) -> str:
+    """SQL text of a variable as stored: numbers narrowed to float (NaN to
+    NULL), text kept; text output writes numbers as decimal text.  NULL
+    where ``guard`` is false (years whose file does not hold the variable).
+    Without ``conform`` numbers stay the delivered doubles."""
+    col = quoted(var)
     if not conform:
-        val = col.cast("string") if out_text else (col.try_cast("double") if is_text else col.cast("double"))
-        return F.when(year_in(years), val)
-    if is_text and out_text:
-        val = col.cast("string")
+        val = f"CAST({col} AS STRING)" if out_text else as_number_sql(col, is_text)
+    elif is_text and out_text:
+        val = f"CAST({col} AS STRING)"
     elif is_text:
-        val = narrow_to_float(col.try_cast("double"))
+        val = narrow_sql(f"try_cast({col} AS DOUBLE)")
     else:
-        val = narrow_to_float(col.cast("double"))
+        val = narrow_sql(f"CAST({col} AS DOUBLE)")
         if out_text:
-            val = val.cast("string")
-    return F.when(year_in(years), val)
+            val = f"CAST({val} AS STRING)"
+    return val if guard is None else f"CASE WHEN {guard} THEN {val} END"
 
 
 def labelled_rows(
@@ -130,7 +146,11 @@ def labelled_rows(
     if text_vars is None:
         text_vars = {v for v in set(value_vars) | set(label_vars) if any(survey.variable_is_text(v).values())}
     parts = []
-    for name, df in survey.tables.waves.items():
+    waves = survey.tables.waves
+    if years is not None:
+        holding = {survey.year_tables.get(int(y)) for y in years}
+        waves = {n: df for n, df in waves.items() if n in holding} or dict(list(waves.items())[:1])
+    for name, df in waves.items():
         types = survey.table_types[name]
         if years is not None:
             df = df.where(F.col(YEAR_COLUMN).isin(list(years)))
@@ -140,21 +160,18 @@ def labelled_rows(
         exprs = []
         for c in columns:
             if c == "YEAR":
-                exprs.append(F.col(YEAR_COLUMN).cast("smallint").alias("YEAR"))
+                sql = f"CAST({YEAR_COLUMN} AS SMALLINT)"
             elif c.endswith(LABEL_SUFFIX):
                 v = c[: -len(LABEL_SUFFIX)]
-                if v in types:
-                    exprs.append(label_expr(v, types[v], as_lookup).alias(c))
-                else:
-                    exprs.append(F.lit(None).cast("string").alias(c))
+                sql = label_sql(v, types[v], as_lookup) if v in types else "CAST(NULL AS STRING)"
             else:
                 out_text = c in text_vars
                 if c in types:
-                    exprs.append(value_expr(c, types[c], out_text, survey.present_years(c), conform).alias(c))
+                    sql = value_sql(c, types[c], out_text, survey.year_guard(c, name, years), conform)
                 else:
-                    numeric = "float" if conform else "double"
-                    exprs.append(F.lit(None).cast("string" if out_text else numeric).alias(c))
-        parts.append(df.select(*exprs))
+                    sql = f"CAST(NULL AS {'STRING' if out_text else ('FLOAT' if conform else 'DOUBLE')})"
+            exprs.append(f"{sql} AS {quoted(c)}")
+        parts.append(df.selectExpr(*exprs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -119,7 +119,7 @@ def unmatched_codes(survey: Survey) -> DataFrame:
             raise ValueError("unmatched_codes needs the codebook within the broadcast bound")
         cells = []
         for v in label_vars:
-            key = code_key(F.col(v), types[v])
+            key = code_key(v, types[v])
             miss = (
                 year_in(survey.bound_years(v))
                 & ~is_sentinel(key, survey.sentinel_codes)

@@ -48,7 +48,7 @@ def code_keys(
         types = {f.name: isinstance(f.dataType, T.StringType) for f in df.schema.fields}
         exprs = [F.col(YEAR_COLUMN).cast("smallint").alias(YEAR_COLUMN), F.col("CASEID").cast("double").alias("CASEID")]
         for c in columns:
-            key = code_key(F.col(c), types[c]) if c in types else F.lit("BLANK")
+            key = code_key(c, types[c]) if c in types else F.lit("BLANK")
             exprs.append(key.alias(f"{c.lower()}_key"))
         parts.append(df.select(*exprs))
     out = parts[0]

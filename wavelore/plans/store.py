@@ -60,6 +60,14 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small derived table in the session's checkpoint folder
+    and continue from it, so later plans neither recompute nor re-analyse
+    its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_store(spark: SparkSession, name: str = "store") -> str:
     """A fresh, empty store folder under the session's work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

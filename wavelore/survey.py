@@ -10,7 +10,7 @@ Respondent rows never pass through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,7 @@ class Survey:
     sentinel_codes: tuple[str, ...] = SENTINEL_CODES
     exempt_formats: tuple[str, ...] = ()
     max_broadcast_codes: int = 2_000_000
+    derived: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, **rules) -> "Survey":
@@ -86,11 +87,13 @@ class Survey:
     def codebook(self) -> DataFrame:
         """The long codebook each year labels with (labels as parsed).
 
-        Persisted: it is small (sized by the codebook documents) and read by
-        several plans of one job.
+        Checkpointed: it is small (sized by the codebook documents) and read
+        by several plans of one job, which then start from the stored rows.
         """
+        from wavelore.plans.store import cut_lineage
+
         t = self.tables
-        return year_codebook(t.manifest, t.documents, t.archives).persist()
+        return cut_lineage(year_codebook(t.manifest, t.documents, t.archives))
 
     @cached_property
     def labelling_codebook(self) -> DataFrame:
@@ -99,8 +102,11 @@ class Survey:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        """``year, var, format`` for every variable of every year."""
-        return resolve_formats(self.tables.file_variables, self.codebook)
+        """``year, var, format`` for every variable of every year
+        (checkpointed, sized by years times variables)."""
+        from wavelore.plans.store import cut_lineage
+
+        return cut_lineage(resolve_formats(self.tables.file_variables, self.codebook))
 
     @cached_property
     def format_sizes(self) -> dict[tuple[int, str], int]:
@@ -175,6 +181,20 @@ class Survey:
         table = self.year_tables.get(year)
         return bool(table and self.table_types[table].get(var, False))
 
+    def table_years(self, table: str) -> set[int]:
+        return {y for y, t in self.year_tables.items() if t == table}
+
+    def year_guard(self, var: str, table: str, years: list[int] | None = None) -> str | None:
+        """SQL condition keeping ``var`` only in years whose file holds it,
+        or None when every year of ``table`` in scope holds it."""
+        present = set(self.present_years(var))
+        scope = self.table_years(table)
+        if years is not None:
+            scope &= {int(y) for y in years}
+        if scope <= present:
+            return None
+        return year_in_sql(sorted(present & scope))
+
     def bound_years(self, var: str) -> list[int]:
         return sorted(y for y, vs in self.year_variables.items() for v in vs if v.name == var and v.format)
 
@@ -207,5 +227,13 @@ class Survey:
 LABEL_SUFFIX = "_lbl"
 
 
+def year_in_sql(years: list[int]) -> str:
+    """SQL text: the row's file year is one of ``years``."""
+    if not years:
+        return "false"
+    return f"{tb.YEAR_COLUMN} IN ({', '.join(str(int(y)) for y in sorted(set(years)))})"
+
+
 def year_in(years: list[int]) -> F.Column:
-    return F.col(tb.YEAR_COLUMN).isin(years) if years else F.lit(False)
+    """True on rows whose file year is one of ``years``."""
+    return F.expr(year_in_sql(years))
