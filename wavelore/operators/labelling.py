@@ -227,7 +227,7 @@ def label_columns(survey: Survey) -> DataFrame:
             continue
         exploded = df.select(
             F.col(YEAR_COLUMN).cast("smallint").alias(YEAR_COLUMN),
-            F.col("CASEID").cast("double").alias("CASEID"),
+            (F.col("CASEID") if "CASEID" in types else F.lit(None)).cast("double").alias("CASEID"),
             F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_cell"),
         )
         parts.append(exploded.select(YEAR_COLUMN, "CASEID", "_cell.var", "_cell.value", "_cell.label"))

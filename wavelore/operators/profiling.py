@@ -207,3 +207,46 @@ def year_counts(waves: dict[str, DataFrame]) -> DataFrame:
     """Rows per year: ``year, rows``."""
     return respondents_by_year(waves).select(F.col("YEAR").alias("year"), F.col("n").alias("rows"))
 
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+VALIDATE_ROW_COUNTS_SQL = """
+WITH loaded AS (
+    SELECT file_year AS year, count(*) AS loaded FROM (
+        SELECT file_year FROM early_waves UNION ALL SELECT file_year FROM mid_waves
+        UNION ALL SELECT file_year FROM dual_waves) GROUP BY 1
+), years AS (SELECT DISTINCT year FROM wave_manifest),
+expected AS (SELECT year, max(records) AS expected FROM wave_manifest WHERE kind = 'xpt_zip' GROUP BY 1),
+m AS (SELECT y.year, e.expected FROM years y LEFT JOIN expected e USING (year))
+SELECT CAST(coalesce(m.year, l.year) AS SMALLINT) AS year, CAST(m.expected AS BIGINT) AS expected,
+       CAST(l.loaded AS BIGINT) AS loaded,
+       CASE WHEN l.loaded IS NULL THEN 'not loaded' WHEN m.expected IS NULL THEN 'no expectation'
+            WHEN m.expected = l.loaded THEN 'match' ELSE 'mismatch' END AS status
+FROM m FULL OUTER JOIN loaded l ON m.year = l.year ORDER BY 1
+"""
+
+CODE_KEY_SQL = """
+WITH rows AS (
+    SELECT file_year, CASEID, HLTHRATE, TRY_CAST(CTYCODE AS DOUBLE) AS cty FROM early_waves
+    UNION ALL SELECT file_year, CASEID, HLTHRATE, CTYCODE FROM mid_waves
+    UNION ALL SELECT file_year, CASEID, HLTHRATE, CTYCODE FROM dual_waves
+)
+SELECT CAST(file_year AS SMALLINT) AS file_year, CASEID,
+       CASE WHEN HLTHRATE IS NULL OR isnan(HLTHRATE) THEN 'BLANK'
+            ELSE CAST(CAST(trunc(HLTHRATE) AS BIGINT) AS VARCHAR) END AS hlthrate_key,
+       CASE WHEN cty IS NULL OR isnan(cty) THEN 'BLANK'
+            ELSE CAST(CAST(trunc(cty) AS BIGINT) AS VARCHAR) END AS ctycode_key
+FROM rows
+"""
+
+RESENT_RECORDS_SQL = """
+WITH g AS (
+    SELECT file_year, count(*) AS r, count(DISTINCT e) AS d FROM early_waves e GROUP BY 1
+    UNION ALL
+    SELECT file_year, count(*), count(DISTINCT m) FROM mid_waves m GROUP BY 1
+    UNION ALL
+    SELECT file_year, count(*), count(DISTINCT x) FROM dual_waves x GROUP BY 1
+)
+SELECT CAST(file_year AS SMALLINT) AS YEAR, CAST(sum(r) AS BIGINT) AS rows, CAST(sum(r - d) AS BIGINT) AS copies
+FROM g GROUP BY 1 ORDER BY 1
+"""

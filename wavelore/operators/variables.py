@@ -102,3 +102,28 @@ def schema_drift(file_variables: DataFrame) -> DataFrame:
         "year", "var", F.lit("dropped").alias("change")
     )
     return added.unionByName(dropped).orderBy("year", "change", "var")
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+XPORT_VARIABLES_SQL = """
+SELECT CAST(year AS SMALLINT) AS year, upper(var) AS var, CAST(max(ordinal) AS INTEGER) AS ordinal,
+       arg_max(label, ordinal) AS label
+FROM file_variables WHERE trim(label, ' \t\n\r') <> ''
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+VARIABLE_AVAILABILITY_SQL = """
+SELECT upper(var) AS var, list_sort(list(DISTINCT CAST(year AS SMALLINT))) AS years
+FROM file_variables GROUP BY 1 ORDER BY 1
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH p AS (SELECT DISTINCT CAST(year AS SMALLINT) AS year, upper(var) AS var FROM file_variables),
+ys AS (SELECT year, lag(year) OVER (ORDER BY year) AS prev FROM (SELECT DISTINCT year FROM p))
+SELECT ys.year, p.var, 'added' AS change FROM ys JOIN p ON p.year = ys.year
+WHERE ys.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM p q WHERE q.year = ys.prev AND q.var = p.var)
+UNION ALL
+SELECT ys.year, p.var, 'dropped' FROM ys JOIN p ON p.year = ys.prev
+WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.year = ys.year AND q.var = p.var)
+ORDER BY 1, 3, 2
+"""

@@ -157,3 +157,50 @@ def weighted_prevalence_by_state(
         )
         .orderBy("YEAR", "province")
     )
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the
+# raw-table estimates return; tests compare the Spark jobs with them.
+_STACKED_SQL = """
+    SELECT file_year AS YEAR, HLTHRATE, WTKG, _PROV, _STSTR, _PSU, _LANDWT AS w FROM early_waves
+    UNION ALL
+    SELECT file_year, HLTHRATE, WTKG, _PROV, _STSTR, _PSU, _LANDWT FROM mid_waves
+    UNION ALL
+    SELECT file_year, HLTHRATE, WTKG, _PROV, _STSTR, _PSU, _DUALWT FROM dual_waves
+"""
+
+RESPONDENTS_BY_YEAR_SQL = f"""
+SELECT CAST(YEAR AS SMALLINT) AS YEAR, CAST(count(*) AS BIGINT) AS n
+FROM ({_STACKED_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+WEIGHTED_ESTIMATES_SQL = f"""
+WITH r AS (
+    SELECT YEAR, CAST(HLTHRATE AS INTEGER) AS code, w FROM ({_STACKED_SQL})
+    WHERE HLTHRATE IN (1, 2, 3, 4, 5) AND NOT isnan(HLTHRATE)
+), g AS (
+    SELECT YEAR, code, count(*) AS n, sum(w) AS weighted_total FROM r GROUP BY 1, 2
+)
+SELECT CAST(YEAR AS SMALLINT) AS YEAR, code, CAST(n AS BIGINT) AS n, weighted_total,
+       weighted_total / sum(weighted_total) OVER (PARTITION BY YEAR) AS share
+FROM g ORDER BY 1, 2
+"""
+
+WEIGHTED_MEAN_BY_YEAR_SQL = f"""
+SELECT CAST(YEAR AS SMALLINT) AS YEAR, CAST(count(*) AS BIGINT) AS n, sum(w * WTKG) / sum(w) AS mean
+FROM ({_STACKED_SQL})
+WHERE WTKG IS NOT NULL AND NOT isnan(WTKG) AND WTKG < 7777
+GROUP BY 1 ORDER BY 1
+"""
+
+WEIGHTED_POPULATION_BY_STATE_SQL = f"""
+SELECT CAST(_PROV AS INTEGER) AS province, CAST(YEAR AS SMALLINT) AS YEAR,
+       CAST(count(*) AS BIGINT) AS n, sum(w) AS weighted_total
+FROM ({_STACKED_SQL}) GROUP BY 1, 2 ORDER BY 2, 1
+"""
+
+DESIGN_SUMMARY_SQL = f"""
+SELECT CAST(YEAR AS SMALLINT) AS YEAR, CAST(trunc(_STSTR) AS BIGINT) AS stratum,
+       CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT _PSU) AS BIGINT) AS psus, sum(w) AS weight_total
+FROM ({_STACKED_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
+"""

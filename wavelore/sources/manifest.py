@@ -65,3 +65,22 @@ def expected_records(manifest: DataFrame) -> DataFrame:
         .groupBy(F.col("year").cast("smallint").alias("year"))
         .agg(F.max("records").cast("bigint").alias("expected"))
     )
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+SELECT_YEARS_SQL = "SELECT DISTINCT CAST(year AS SMALLINT) AS year FROM wave_manifest ORDER BY 1 DESC"
+
+LABEL_SOURCE_PER_YEAR_SQL = """
+SELECT CAST(year AS SMALLINT) AS year,
+       arg_min(kind, CASE kind WHEN 'format_zip' THEN 1 WHEN 'format_sas' THEN 2 ELSE 3 END) AS kind,
+       arg_min(regexp_extract(url_path, '[^/]*$'),
+               CASE kind WHEN 'format_zip' THEN 1 WHEN 'format_sas' THEN 2 ELSE 3 END) AS file
+FROM wave_manifest WHERE kind IN ('format_zip', 'format_sas', 'sasout_sas')
+GROUP BY 1 ORDER BY 1
+"""
+
+AVAILABLE_YEARS_SQL = """
+SELECT DISTINCT CAST(m.year AS SMALLINT) AS year FROM wave_manifest m
+WHERE m.year IN (SELECT year FROM stored_waves GROUP BY year HAVING bool_and(complete))
+ORDER BY 1 DESC
+"""

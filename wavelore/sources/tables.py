@@ -8,6 +8,7 @@ be spread over several tables (one per collection era); each carries a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 MANIFEST = "wave_manifest"
@@ -33,10 +34,16 @@ def with_row_order(df: DataFrame, name: str = "row_order") -> DataFrame:
     """Attach the delivered position of each row (file, then row in file).
 
     Needed where a rule depends on the order rows were delivered in, such as
-    "the first member of an archive".  Uses the Parquet row index, so it does
-    not depend on how the scan is split into tasks.
+    "the first member of an archive".  File tables use the file path and the
+    Parquet row index, so the order does not depend on how the scan is split
+    into tasks; other frames fall back to their partition order.
     """
-    return df.withColumn(
-        name,
-        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
-    )
+    try:
+        return df.withColumn(
+            name,
+            F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
+        )
+    except AnalysisException:
+        return df.withColumn(
+            name, F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+        )
