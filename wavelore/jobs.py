@@ -32,11 +32,20 @@ from wavelore.plans import store as st
 from wavelore.sources import archives as arc
 from wavelore.sources import documents as docs
 from wavelore.sources import manifest as mf
+from wavelore.streaming import ingest as streams
 from wavelore.survey import Survey, SurveyTables
 
 
+_SURVEYS: dict[tuple[str, str], Survey] = {}
+
+
 def _survey(spark: SparkSession, folder: str) -> Survey:
-    return Survey.load(spark, folder)
+    """The survey of a folder, shared by the jobs of one Spark application:
+    its codebook, bindings and code maps are derived once."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SURVEYS:
+        _SURVEYS[key] = Survey.load(spark, folder)
+    return _SURVEYS[key]
 
 
 def _unified(survey: Survey, columns: list[str]) -> DataFrame:
@@ -449,3 +458,17 @@ def codebook_json(spark: SparkSession, folder: str, store: str | None = None) ->
 def document_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Parse check of every landed document; bad ones are quarantined."""
     return dplan.document_validation(_tables(spark, folder).documents, _store(spark, store))
+
+
+# ---------------------------------------------------------------- streaming
+def stream_wave_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Stream the dual-frame deliveries of a folder into the store, labelled
+    per year; returns the stored rows."""
+    s = _survey(spark, folder)
+    return streams.ingest_stream(s, folder, _store(spark, store), "dual_waves", glob="dual_waves*.parquet")
+
+
+def stream_prevalence_monitor(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Yearly fair-or-poor share kept current while deliveries stream in."""
+    s = _survey(spark, folder)
+    return streams.monitor_prevalence(s, folder, _store(spark, store), "dual_waves", glob="dual_waves*.parquet")

@@ -151,33 +151,50 @@ def labelled_rows(
         holding = {survey.year_tables.get(int(y)) for y in years}
         waves = {n: df for n, df in waves.items() if n in holding} or dict(list(waves.items())[:1])
     for name, df in waves.items():
-        types = survey.table_types[name]
         if years is not None:
             df = df.where(F.col(YEAR_COLUMN).isin(list(years)))
-        needed = {YEAR_COLUMN} | {v for v in set(value_vars) | set(label_vars) if v in types}
-        df = df.select(*sorted(needed))
-        df, as_lookup = attach_codes(survey, df, set(types), label_vars)
-        exprs = []
-        for c in columns:
-            if c == "YEAR":
-                sql = f"CAST({YEAR_COLUMN} AS SMALLINT)"
-            elif c.endswith(LABEL_SUFFIX):
-                v = c[: -len(LABEL_SUFFIX)]
-                sql = label_sql(v, types[v], as_lookup) if v in types else "CAST(NULL AS STRING)"
-            else:
-                out_text = c in text_vars
-                if c in types:
-                    sql = value_sql(c, types[c], out_text, survey.year_guard(c, name, years), conform)
-                else:
-                    sql = f"CAST(NULL AS {'STRING' if out_text else ('FLOAT' if conform else 'DOUBLE')})"
-            exprs.append(f"{sql} AS {quoted(c)}")
-        parts.append(df.selectExpr(*exprs))
+        parts.append(label_frame(survey, df, name, columns, text_vars, years, conform))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def label_frame(
+    survey: Survey,
+    df: DataFrame,
+    table: str,
+    columns: list[str],
+    text_vars: set[str],
+    years: list[int] | None = None,
+    conform: bool = True,
+) -> DataFrame:
+    """Label and conform one frame shaped like wave table ``table`` (a
+    static table or a stream of its deliveries): one broadcast join to the
+    code maps, then one projection to ``columns``."""
+    types = survey.table_types[table]
+    label_vars = [c[: -len(LABEL_SUFFIX)] for c in columns if c.endswith(LABEL_SUFFIX)]
+    value_vars = [c for c in columns if c != "YEAR" and not c.endswith(LABEL_SUFFIX)]
+    needed = {YEAR_COLUMN} | {v for v in set(value_vars) | set(label_vars) if v in types}
+    df = df.select(*sorted(needed))
+    df, as_lookup = attach_codes(survey, df, set(types), label_vars)
+    exprs = []
+    for c in columns:
+        if c == "YEAR":
+            sql = f"CAST({YEAR_COLUMN} AS SMALLINT)"
+        elif c.endswith(LABEL_SUFFIX):
+            v = c[: -len(LABEL_SUFFIX)]
+            sql = label_sql(v, types[v], as_lookup) if v in types else "CAST(NULL AS STRING)"
+        else:
+            out_text = c in text_vars
+            if c in types:
+                sql = value_sql(c, types[c], out_text, survey.year_guard(c, table, years), conform)
+            else:
+                sql = f"CAST(NULL AS {'STRING' if out_text else ('FLOAT' if conform else 'DOUBLE')})"
+        exprs.append(f"{sql} AS {quoted(c)}")
+    return df.selectExpr(*exprs)
+
+
 def unify_waves(survey: Survey, columns: list[str] | None = None) -> DataFrame:
     """All years stacked by column name: NULL where a year lacks a column,
     repeated rows kept.  Columns come in first-seen order from the newest

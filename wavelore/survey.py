@@ -214,11 +214,13 @@ class Survey:
                 cols.append(v.name + LABEL_SUFFIX)
         return cols
 
-    def unified_columns(self) -> list[str]:
-        """Columns of the all-years table: first-seen order over the years,
-        newest year first."""
+    def unified_columns(self, years: set[int] | None = None) -> list[str]:
+        """Columns of the all-years table (or of the given years): first-seen
+        order over the years, newest year first."""
         seen: dict[str, None] = {}
         for year in sorted(self.year_variables, reverse=True):
+            if years is not None and year not in years:
+                continue
             for c in self.year_columns(year):
                 seen.setdefault(c, None)
         return list(seen)
