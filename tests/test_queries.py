@@ -39,6 +39,7 @@ SQL_CASES = [
     ("select_years", jobs.select_years, manifest.SELECT_YEARS_SQL),
     ("label_source_per_year", jobs.label_source_per_year, manifest.LABEL_SOURCE_PER_YEAR_SQL),
     ("available_years", jobs.available_years, manifest.AVAILABLE_YEARS_SQL),
+    ("late_interviews", jobs.late_interviews, profiling.LATE_INTERVIEWS_SQL),
 ]
 
 

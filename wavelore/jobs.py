@@ -369,6 +369,11 @@ def resent_records(spark: SparkSession, folder: str) -> DataFrame:
     return prof.resent_records(_waves(spark, folder))
 
 
+def late_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Interviews dated after their file's year, per yearly file."""
+    return prof.late_interviews(_waves(spark, folder))
+
+
 def validate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded rows per year against the published counts."""
     t = _tables(spark, folder)

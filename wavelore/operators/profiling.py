@@ -203,6 +203,34 @@ def describe_codes(value_labels: DataFrame, var: str = "AGEYRS", year: int = 201
     )
 
 
+def late_interviews(waves: dict[str, DataFrame], date_column: str = "INTVDATE") -> DataFrame:
+    """Field-period spill-over per yearly file: ``YEAR, rows, dated,
+    later_year, share_later`` where ``dated`` counts rows whose interview
+    date (``MMDDYYYY`` text) parses, and ``later_year`` those dated in a
+    calendar year after the file's year.  Undated, blank or malformed dates
+    are counted in ``rows`` only."""
+    parts = []
+    for df in waves.values():
+        if date_column not in df.columns:
+            continue
+        text = F.trim(F.col(date_column).cast("string"))
+        when = F.try_to_date(text, "MMddyyyy")
+        parts.append(
+            df.select(F.col(YEAR_COLUMN).cast("smallint").alias("YEAR"), F.when(text.rlike(r"^\d{8}$"), when).alias("d"))
+        )
+    rows = _union(parts)
+    return (
+        rows.groupBy("YEAR")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("d").alias("dated"),
+            F.count_if(F.year("d") > F.col("YEAR")).alias("later_year"),
+        )
+        .select("YEAR", "rows", "dated", "later_year", (F.col("later_year") / F.col("dated")).alias("share_later"))
+        .orderBy("YEAR")
+    )
+
+
 def year_counts(waves: dict[str, DataFrame]) -> DataFrame:
     """Rows per year: ``year, rows``."""
     return respondents_by_year(waves).select(F.col("YEAR").alias("year"), F.col("n").alias("rows"))
@@ -250,3 +278,17 @@ WITH g AS (
 SELECT CAST(file_year AS SMALLINT) AS YEAR, CAST(sum(r) AS BIGINT) AS rows, CAST(sum(r - d) AS BIGINT) AS copies
 FROM g GROUP BY 1 ORDER BY 1
 """
+
+LATE_INTERVIEWS_SQL = """
+WITH r AS (
+    SELECT file_year, trim(INTVDATE) AS t FROM early_waves
+    UNION ALL SELECT file_year, trim(INTVDATE) FROM mid_waves
+    UNION ALL SELECT file_year, trim(INTVDATE) FROM dual_waves
+), d AS (
+    SELECT file_year, CASE WHEN regexp_full_match(t, '[0-9]{8}') THEN try_strptime(t, '%m%d%Y') END AS d FROM r
+)
+SELECT CAST(file_year AS SMALLINT) AS YEAR, count(*) AS rows, count(d) AS dated,
+       count(*) FILTER (WHERE year(d) > file_year) AS later_year,
+       (count(*) FILTER (WHERE year(d) > file_year)) / count(d) AS share_later
+FROM d GROUP BY 1 ORDER BY 1
+"""
