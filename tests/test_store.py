@@ -18,15 +18,18 @@ from wavelore.sources.archives import archive_extract
 def test_wave_write_replaces_only_its_year(spark, survey001):
     root = st.new_store(spark)
     build.load_years(survey001, root, [2015, 2016])
-    other = sorted(os.listdir(st.year_path(root, 2015)))
+    other_path = st.year_path(spark, root, 2015)
+    other = sorted(os.listdir(other_path))
     first = build.wave_write(survey001, root, 2016)
     assert first.columns == survey001.year_columns(2016)
     first_rows = first.count()
     again = build.wave_write(survey001, root, 2016, force=True)
     assert again.count() == first_rows == wave_year(survey001, 2016).count()
-    assert sorted(os.listdir(st.year_path(root, 2015))) == other
-    codecs = {pq.ParquetFile(os.path.join(st.year_path(root, 2016), f)).metadata.row_group(0).column(0).compression
-              for f in os.listdir(st.year_path(root, 2016)) if f.endswith(".parquet")}
+    assert st.year_path(spark, root, 2015) == other_path
+    assert sorted(os.listdir(other_path)) == other
+    current = st.year_path(spark, root, 2016)
+    codecs = {pq.ParquetFile(os.path.join(current, f)).metadata.row_group(0).column(0).compression
+              for f in os.listdir(current) if f.endswith(".parquet")}
     assert codecs == {"ZSTD"}
 
 

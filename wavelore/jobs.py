@@ -425,8 +425,8 @@ def catalog_build(spark: SparkSession, folder: str, store: str | None = None) ->
 
 def build_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Full build, then its four summary facts (build time stored beside)."""
-    _, root, _ = _built(spark, folder, store)
-    return spark.read.parquet(f"{root}/build_summary").where(F.col("key") != "built_at")
+    s, root, _ = _built(spark, folder, store)
+    return spark.read.parquet(s.derived["summary_path"]).where(F.col("key") != "built_at")
 
 
 def wave_scan(spark: SparkSession, folder: str, years: Sequence[int] | None = None, store: str | None = None) -> DataFrame:

@@ -36,8 +36,8 @@ CONCURRENT_WRITES = 4
 
 def load_year(survey: Survey, root: str, year: int) -> None:
     """Label, conform and store one year, then log it as complete."""
-    st.write_year(wave_year(survey, year), root, year)
-    st.record_complete(survey.spark, root, year)
+    folder = st.write_year(wave_year(survey, year), root, year)
+    st.record_complete(survey.spark, root, year, folder)
 
 
 def load_years(survey: Survey, root: str, years: Iterable[int], workers: int = CONCURRENT_WRITES) -> list[int]:
@@ -52,7 +52,8 @@ def load_years(survey: Survey, root: str, years: Iterable[int], workers: int = C
 
 def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """Rows per stored year: ``year, rows``, reading only the YEAR column."""
-    paths = [st.year_path(root, y) for y in sorted(years)]
+    current = st.current_paths(spark, root)
+    paths = [current[int(y)] for y in sorted(years) if int(y) in current]
     if not paths:
         return spark.createDataFrame([], "year smallint, rows bigint")
     return (
@@ -62,17 +63,24 @@ def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFra
     )
 
 
+def year_frames(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, DataFrame]:
+    """Each stored year (current version) read with its own schema."""
+    current = st.current_paths(spark, root)
+    return {int(y): spark.read.parquet(current[int(y)]) for y in years if int(y) in current}
+
+
 def year_schemas(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, T.StructType]:
     """Each stored year's own schema (from the Parquet footers)."""
-    return {int(y): st.read_year(spark, root, y).schema for y in years}
+    return {y: df.schema for y, df in year_frames(spark, root, years).items()}
 
 
 def stored_unified(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """All stored years stacked by column name, each read with its own
     schema: first-seen column order from the newest year; a column that is
     text in one year and numeric in another becomes text."""
-    years = sorted({int(y) for y in years}, reverse=True)
-    schemas = year_schemas(spark, root, years)
+    frames = year_frames(spark, root, years)
+    years = sorted(frames, reverse=True)
+    schemas = {y: frames[y].schema for y in years}
     order: dict[str, None] = {}
     kinds: dict[str, set] = {}
     for y in years:
@@ -85,7 +93,7 @@ def stored_unified(spark: SparkSession, root: str, years: Iterable[int]) -> Data
             types.setdefault(f.name, "string" if len(kinds[f.name]) > 1 else f.dataType.simpleString())
     parts = []
     for y in years:
-        df = st.read_year(spark, root, y)
+        df = frames[y]
         have = set(df.columns)
         parts.append(
             df.select(
@@ -110,9 +118,7 @@ def lookup_tables(survey: Survey) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_table(df: DataFrame, root: str, name: str) -> str:
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return path
+    return st.write_parquet(df, st.versioned(root, name))
 
 
 def publish_catalog(survey: Survey, root: str, years: Iterable[int]) -> DataFrame:
@@ -125,8 +131,8 @@ def publish_catalog(survey: Survey, root: str, years: Iterable[int]) -> DataFram
     """
     spark = survey.spark
     years = sorted({int(y) for y in years}, reverse=True)
-    for y in years:
-        st.read_year(spark, root, y).createOrReplaceTempView(f"{VIEW_PREFIX}_{y}")
+    for y, df in year_frames(spark, root, years).items():
+        df.createOrReplaceTempView(f"{VIEW_PREFIX}_{y}")
     stored_unified(spark, root, years).createOrReplaceTempView(VIEW_PREFIX)
     var_labels, val_labels = lookup_tables(survey)
     for name, df in (("variable_labels", var_labels), ("value_labels", val_labels)):
@@ -177,6 +183,7 @@ def record_summary(survey: Survey, root: str, years: Iterable[int]) -> DataFrame
         )
     )
     path = _write_table(stamped.coalesce(1), root, "build_summary")
+    survey.derived["summary_path"] = path
     return survey.spark.read.parquet(path).where(F.col("key") != "built_at")
 
 
@@ -242,10 +249,10 @@ def incremental_load(survey: Survey, root: str, earlier: DataFrame | None = None
 def wave_scan(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """Per stored year asked for: ``year, rows, columns`` with the width of
     that year's own schema; years not stored give no row."""
-    stored = st.completed(spark, root)
-    have = sorted({int(r["year"]) for r in stored.collect()} & {int(y) for y in years})
+    frames = year_frames(spark, root, years)
+    have = sorted(frames)
     widths = spark.createDataFrame(
-        [(y, len(st.read_year(spark, root, y).columns)) for y in have], "year smallint, columns int"
+        [(y, len(frames[y].columns)) for y in have], "year smallint, columns int"
     )
     return widths.join(stored_rows(spark, root, have), "year").select("year", "rows", "columns").orderBy("year")
 
@@ -262,12 +269,14 @@ def column_catalog(spark: SparkSession, root: str, years: Iterable[int]) -> Data
 
 def materialize(survey: Survey, path: str) -> DataFrame:
     """Copy the all-years labelled table into a self-contained table
-    partitioned by YEAR, replacing any earlier copy; returns the copy with
-    the columns in their original order and YEAR as smallint."""
+    partitioned by YEAR under ``path``; each run writes a new version that
+    supersedes earlier copies (nothing is appended to them).  Returns the
+    copy with the columns in their original order and YEAR as smallint."""
     unified = unify_waves(survey)
     columns = unified.columns
-    unified.write.mode("overwrite").option("compression", "zstd").partitionBy("YEAR").parquet(path)
-    back = survey.spark.read.parquet(path)
+    target = st.versioned(path, "copy")
+    st.write_parquet(unified, target, partition="YEAR")
+    back = survey.spark.read.parquet(target)
     return back.select(*[F.col(c).cast("smallint").alias(c) if c == "YEAR" else F.col(c) for c in columns])
 
 

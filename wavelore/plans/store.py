@@ -21,6 +21,7 @@ session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("file_bytes", T.LongType()),
         T.StructField("complete", T.BooleanType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("version", T.StringType()),
     ]
 )
 
@@ -73,30 +75,61 @@ def new_store(spark: SparkSession, name: str = "store") -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def year_path(root: str, year: int) -> str:
+def new_version() -> str:
+    """A fresh version name; names sort by creation time."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def versioned(root: str, name: str) -> str:
+    """A fresh folder for one write of output ``name`` under ``root``."""
+    return f"{root.rstrip('/')}/{name}/{new_version()}"
+
+
+def write_parquet(df: DataFrame, path: str, partition: str | None = None) -> str:
+    """Write zstd Parquet into a folder that must not exist yet."""
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+    return path
+
+
+def year_folder(root: str, year: int) -> str:
     return f"{root.rstrip('/')}/{WAVES}/{int(year)}"
 
 
 def write_year(df: DataFrame, root: str, year: int) -> str:
-    """Write one year's rows as zstd Parquet into its own folder, replacing
-    what the folder held."""
-    path = year_path(root, year)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return path
+    """Write one year's rows as a new version of that year; returns its
+    folder (current once :func:`record_complete` logs it)."""
+    return write_parquet(df, f"{year_folder(root, year)}/{new_version()}")
+
+
+def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """The current version folder of every logged year."""
+    log = state_log(spark, root)
+    latest = log.groupBy("year").agg(F.max_by("version", "written_at").alias("version"))
+    return {int(r["year"]): r["version"] for r in latest.collect()}
+
+
+def year_path(spark: SparkSession, root: str, year: int) -> str:
+    """Folder of a stored year's current version."""
+    paths = current_paths(spark, root)
+    if int(year) not in paths:
+        raise FileNotFoundError(f"year {year} is not stored under {root}")
+    return paths[int(year)]
 
 
 def read_year(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """One stored year with its own schema."""
-    return spark.read.parquet(year_path(root, year))
+    """One stored year (current version) with its own schema."""
+    return spark.read.parquet(year_path(spark, root, year))
 
 
-def year_files(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """Data files of a stored year: ``path, length`` (file contents are not
-    read)."""
+def year_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files of a folder: ``path, length`` (contents are not read)."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
-        .load(year_path(root, year))
+        .load(folder)
         .select("path", "length")
     )
 
@@ -112,17 +145,19 @@ def state_log(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def record_complete(spark: SparkSession, root: str, year: int) -> None:
-    """Append complete log entries for every file of a freshly written year."""
-    files = year_files(spark, root, year).select(
+def record_complete(spark: SparkSession, root: str, year: int, folder: str) -> None:
+    """Log every file of a freshly written year version as complete, which
+    makes ``folder`` the year's current version."""
+    files = year_files(spark, folder).select(
         F.lit(int(year)).cast("smallint").alias("year"),
         F.col("path"),
         F.col("length").cast("bigint").alias("file_bytes"),
         F.lit(True).alias("complete"),
         F.current_timestamp().alias("written_at"),
+        F.lit(folder).alias("version"),
     )
-    target = f"{root.rstrip('/')}/{STATE}/{int(year)}-{uuid.uuid4().hex[:12]}"
-    files.coalesce(1).write.mode("error").parquet(target)
+    target = f"{root.rstrip('/')}/{STATE}/{int(year)}-{new_version()}"
+    files.coalesce(1).write.mode("errorifexists").parquet(target)
 
 
 def complete_years(state: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ projection as the batch jobs (a stream-static join), and
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -98,7 +99,10 @@ def monitor_prevalence(
     target = f"{store.rstrip('/')}/{MONITOR}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
+        # complete output: each batch holds the whole current result; every
+        # write goes to its own folder, the highest batch wins when read
+        stamped = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stamped.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -108,7 +112,8 @@ def monitor_prevalence(
         .start()
     )
     query.awaitTermination()
-    result = survey.spark.read.parquet(target)
+    published = survey.spark.read.parquet(f"{target}/*")
+    result = published.where(F.col("batch") == published.agg(F.max("batch")).collect()[0][0])
     return result.select(
         F.col("YEAR").cast("smallint").alias("YEAR"), rounded_percent(F.col("hits"), F.col("n")).alias("pct")
     ).orderBy("YEAR")
