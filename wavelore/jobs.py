@@ -419,8 +419,8 @@ def _built(spark: SparkSession, folder: str, store: str | None) -> tuple[Survey,
 
 def catalog_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Full build, then the catalog's tables with their row counts."""
-    s, root, years = _built(spark, folder, store)
-    return build.publish_catalog(s, root, years).orderBy("table_name")
+    s, _, _ = _built(spark, folder, store)
+    return s.derived["catalog"].orderBy("table_name")
 
 
 def build_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

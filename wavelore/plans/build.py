@@ -31,7 +31,7 @@ from wavelore.sources.manifest import label_source_per_year, manifest_years
 from wavelore.survey import LABEL_SUFFIX, Survey
 
 VIEW_PREFIX = "survey"
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def load_year(survey: Survey, root: str, year: int) -> None:
@@ -63,10 +63,24 @@ def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFra
     )
 
 
+_VERSION_FRAMES: dict[str, DataFrame] = {}
+
+
+def _read_version(spark: SparkSession, path: str) -> DataFrame:
+    # version folders never change once logged, so their frames can be reused
+    if path not in _VERSION_FRAMES:
+        _VERSION_FRAMES[path] = spark.read.parquet(path)
+    return _VERSION_FRAMES[path]
+
+
 def year_frames(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, DataFrame]:
-    """Each stored year (current version) read with its own schema."""
+    """Each stored year (current version) read with its own schema; footers
+    of several years are read concurrently."""
     current = st.current_paths(spark, root)
-    return {int(y): spark.read.parquet(current[int(y)]) for y in years if int(y) in current}
+    wanted = [int(y) for y in years if int(y) in current]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        frames = list(pool.map(lambda y: _read_version(spark, current[y]), wanted))
+    return dict(zip(wanted, frames))
 
 
 def year_schemas(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, T.StructType]:
@@ -77,44 +91,54 @@ def year_schemas(spark: SparkSession, root: str, years: Iterable[int]) -> dict[i
 def stored_unified(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """All stored years stacked by column name, each read with its own
     schema: first-seen column order from the newest year; a column that is
-    text in one year and numeric in another becomes text."""
+    text in one year and numeric in another becomes text.
+
+    Years whose stored schemas are identical are read by one scan, so the
+    stack needs one union per distinct schema, not per year.
+    """
+    current = st.current_paths(spark, root)
     frames = year_frames(spark, root, years)
     years = sorted(frames, reverse=True)
-    schemas = {y: frames[y].schema for y in years}
     order: dict[str, None] = {}
     kinds: dict[str, set] = {}
+    groups: dict[str, list[int]] = {}
     for y in years:
-        for f in schemas[y].fields:
+        schema = frames[y].schema
+        groups.setdefault(schema.json(), []).append(y)
+        for f in schema.fields:
             order.setdefault(f.name, None)
             kinds.setdefault(f.name, set()).add(isinstance(f.dataType, T.StringType))
     types = {}
     for y in years:
-        for f in schemas[y].fields:
+        for f in frames[y].schema.fields:
             types.setdefault(f.name, "string" if len(kinds[f.name]) > 1 else f.dataType.simpleString())
     parts = []
-    for y in years:
-        df = frames[y]
+    for group_years in groups.values():
+        schema = frames[group_years[0]].schema
+        df = spark.read.schema(schema).parquet(*[current[y] for y in group_years])
         have = set(df.columns)
         parts.append(
-            df.select(
-                *[
-                    (F.col(c) if c in have else F.lit(None)).cast(types[c]).alias(c)
-                    for c in order
-                ]
-            )
+            df.select(*[(F.col(c) if c in have else F.lit(None)).cast(types[c]).alias(c) for c in order])
         )
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(p)
     return out
 
 
 def lookup_tables(survey: Survey) -> tuple[DataFrame, DataFrame]:
-    """``variable_labels`` and ``value_labels`` of the survey's manifest years."""
-    t = survey.tables
-    pages = documents_of_kind(t.documents, ["layout_html"])
-    layout = backfill_variable_labels(layout_table(pages), xport_variables(t.file_variables))
-    return variable_labels(t.manifest, layout), value_labels(t.manifest, survey.codebook)
+    """``variable_labels`` and ``value_labels`` of the survey's manifest years
+    (checkpointed once per survey; parsing layout pages fails here on a
+    malformed page, naming its path)."""
+    if "lookups" not in survey.derived:
+        t = survey.tables
+        pages = documents_of_kind(t.documents, ["layout_html"])
+        layout = backfill_variable_labels(layout_table(pages), xport_variables(t.file_variables))
+        survey.derived["lookups"] = (
+            st.cut_lineage(variable_labels(t.manifest, layout)),
+            st.cut_lineage(value_labels(t.manifest, survey.codebook)),
+        )
+    return survey.derived["lookups"]
 
 
 def _write_table(df: DataFrame, root: str, name: str) -> str:
@@ -196,10 +220,9 @@ def full_build(survey: Survey, root: str) -> DataFrame:
     spark = survey.spark
     years = [int(r["year"]) for r in manifest_years(survey.tables.manifest).collect()]
     # parse every codebook document; a malformed layout page fails here naming its path
-    var_labels, _ = lookup_tables(survey)
-    var_labels.count()
+    lookup_tables(survey)
     load_years(survey, root, years)
-    publish_catalog(survey, root, years)
+    survey.derived["catalog"] = st.cut_lineage(publish_catalog(survey, root, years))
     record_summary(survey, root, years)
     shape = spark.createDataFrame(
         [
