@@ -263,8 +263,7 @@ def binding_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_labels(spark: SparkSession, folder: str) -> DataFrame:
     """What each code means per year, keyed by format name."""
-    s = _survey(spark, folder)
-    return cb.value_labels(s.tables.manifest, s.codebook)
+    return build.lookup_tables(_survey(spark, folder))[1]
 
 
 def xport_variables(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,8 +280,7 @@ def backfill_variable_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def variable_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each variable's description and section per year."""
-    t = _tables(spark, folder)
-    return var.variable_labels(t.manifest, backfill_variable_labels(spark, folder))
+    return build.lookup_tables(_survey(spark, folder))[0]
 
 
 def variable_labels_with_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Building and publishing the wave store.
 
-* ``load_years`` labels and stores years, one write job per year (each a
-  single narrow stage: filtered scan, broadcast code maps, projection), and
-  logs each year as complete only after its write committed.  Independent
-  years are submitted concurrently so small years do not leave the cluster
-  idle.
+* ``load_years`` labels and stores years, one write job per group of years
+  sharing a stored shape (each a single narrow stage: filtered scan,
+  broadcast code maps, projection, a folder per year), and logs each year
+  as complete only after its write committed.  Independent jobs are
+  submitted concurrently so small groups do not leave the cluster idle.
 * ``full_build`` rebuilds every manifest year and publishes the lookup
   tables and the catalog.
 * ``incremental_load`` loads only years without complete output.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavelore.operators.codebook import value_labels
-from wavelore.operators.labelling import unify_waves, wave_year
+from wavelore.operators.labelling import labelled_rows, unify_waves
 from wavelore.operators.layout import layout_table
 from wavelore.operators.variables import backfill_variable_labels, variable_labels, xport_variables
 from wavelore.plans import store as st
@@ -34,20 +34,47 @@ VIEW_PREFIX = "survey"
 CONCURRENT_WRITES = 8
 
 
+YEAR_PART = "year_part"
+
+
+def _schema_groups(survey: Survey, years: Iterable[int]) -> list[list[int]]:
+    """Years grouped by stored shape: same table, same columns, same types."""
+    groups: dict[tuple, list[int]] = {}
+    for y in sorted({int(v) for v in years}, reverse=True):
+        text = tuple(v.name for v in survey.year_variables.get(y, []) if v.is_text)
+        key = (survey.year_tables.get(y), tuple(survey.year_columns(y)), text)
+        groups.setdefault(key, []).append(y)
+    return list(groups.values())
+
+
+def load_group(survey: Survey, root: str, years: list[int]) -> None:
+    """Label, conform and store years of one shape with a single job (one
+    scan of their table), one folder per year, then log each as complete."""
+    first = years[0]
+    cols = survey.year_columns(first)
+    text_vars = {v.name for v in survey.year_variables.get(first, []) if v.is_text}
+    rows = labelled_rows(survey, cols, years=years, text_vars=text_vars)
+    folder = f"{st.waves_folder(root)}/{st.new_version()}"
+    st.write_parquet(rows.withColumn(YEAR_PART, F.col("YEAR")), folder, partition=YEAR_PART)
+    st.record_group_complete(survey.spark, root, folder, YEAR_PART)
+
+
 def load_year(survey: Survey, root: str, year: int) -> None:
     """Label, conform and store one year, then log it as complete."""
-    folder = st.write_year(wave_year(survey, year), root, year)
-    st.record_complete(survey.spark, root, year, folder)
+    load_group(survey, root, [int(year)])
 
 
 def load_years(survey: Survey, root: str, years: Iterable[int], workers: int = CONCURRENT_WRITES) -> list[int]:
-    """Store the given years (each replacing only its own folder)."""
-    todo = sorted({int(y) for y in years}, reverse=True)
-    # resolve shared metadata once, before jobs are submitted from threads
-    _ = survey.year_variables, survey.format_sizes, survey.table_types
+    """Store the given years as new versions (other years untouched).
+
+    Years of the same shape share one write job, so each wave table is
+    scanned once per distinct shape rather than once per year; independent
+    jobs are submitted concurrently.
+    """
+    groups = _schema_groups(survey, years)
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        list(pool.map(lambda y: load_year(survey, root, y), todo))
-    return todo
+        list(pool.map(lambda g: load_group(survey, root, g), groups))
+    return sorted(y for g in groups for y in g)
 
 
 def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:

@@ -94,14 +94,8 @@ def write_parquet(df: DataFrame, path: str, partition: str | None = None) -> str
     return path
 
 
-def year_folder(root: str, year: int) -> str:
-    return f"{root.rstrip('/')}/{WAVES}/{int(year)}"
-
-
-def write_year(df: DataFrame, root: str, year: int) -> str:
-    """Write one year's rows as a new version of that year; returns its
-    folder (current once :func:`record_complete` logs it)."""
-    return write_parquet(df, f"{year_folder(root, year)}/{new_version()}")
+def waves_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/{WAVES}"
 
 
 def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
@@ -145,19 +139,21 @@ def state_log(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def record_complete(spark: SparkSession, root: str, year: int, folder: str) -> None:
-    """Log every file of a freshly written year version as complete, which
-    makes ``folder`` the year's current version."""
-    files = year_files(spark, folder).select(
-        F.lit(int(year)).cast("smallint").alias("year"),
+def record_group_complete(spark: SparkSession, root: str, folder: str, partition: str) -> None:
+    """Log every file of a freshly written folder holding one subfolder per
+    year (``<partition>=<year>``) as complete, in one job; each subfolder
+    becomes its year's current version."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    entries = files.select(
+        F.col(partition).cast("smallint").alias("year"),
         F.col("path"),
         F.col("length").cast("bigint").alias("file_bytes"),
         F.lit(True).alias("complete"),
         F.current_timestamp().alias("written_at"),
-        F.lit(folder).alias("version"),
+        F.concat(F.lit(f"{folder}/{partition}="), F.col(partition).cast("string")).alias("version"),
     )
-    target = f"{root.rstrip('/')}/{STATE}/{int(year)}-{new_version()}"
-    files.coalesce(1).write.mode("errorifexists").parquet(target)
+    target = f"{root.rstrip('/')}/{STATE}/group-{new_version()}"
+    entries.coalesce(1).write.mode("errorifexists").parquet(target)
 
 
 def complete_years(state: DataFrame) -> DataFrame:
