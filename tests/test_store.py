@@ -90,6 +90,8 @@ def test_stream_ingest_survives_restart(spark, survey001, tmp_path):
     deliver(2, parts[2])
     total = ingest_stream(survey001, str(source), store)
     assert total.count() == dual.count()
+    assert total.columns == wave_year(survey001, 2016).columns
+    assert dict(total.dtypes) == dict(wave_year(survey001, 2016).dtypes)
     key = ["YEAR", "CASEID"]
     dup_free = total.groupBy(key).count().agg(F.sum("count")).collect()[0][0]
     assert dup_free == dual.count()

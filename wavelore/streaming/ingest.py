@@ -56,7 +56,8 @@ def ingest_stream(
     runs until the deliveries present now are processed, then returns the
     stored rows read back."""
     columns = stream_columns(survey, table)
-    text_vars = {c for c in columns if any(survey.variable_is_text(c).values())}
+    years = survey.table_years(table)
+    text_vars = {v.name for y in years for v in survey.year_variables.get(y, []) if v.is_text}
     stream = delivery_stream(survey, source, table, glob)
     labelled = label_frame(survey, stream, table, columns, text_vars)
     target = f"{store.rstrip('/')}/{STREAM_WAVES}"
