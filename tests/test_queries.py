@@ -171,3 +171,28 @@ def test_type_conflicts(spark, sf001):
     assert [r["var"] for r in rows] == ["CTYCODE"]
     assert list(rows[0]["text_years"]) == list(range(1993, 2000))
     assert list(rows[0]["numeric_years"]) == list(range(2000, 2025))
+
+
+def test_coverage_and_unmatched_agree_with_long_form(spark, sf001, survey001):
+    from pyspark.sql import functions as F
+
+    from wavelore.functions.codes import SENTINEL_CODES, code_key
+
+    long = jobs.label_columns(spark, sf001)
+    want_cov = long.groupBy(F.col("file_year").alias("YEAR"), "var").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("label").alias("labelled")
+    )
+    assert _rows(jobs.label_coverage(spark, sf001).collect()) == _rows(want_cov.collect())
+
+    keys = long.withColumn("code", code_key("value"))
+    bound = survey001.bindings.where(F.col("format").isNotNull())
+    known = survey001.codebook.select("year", "format", F.col("value").alias("code"))
+    missing = (
+        keys.join(bound, (keys.file_year == bound.year) & (keys.var == bound.var))
+        .drop(bound.var)
+        .join(known, ["year", "format", "code"], "left_anti")
+        .where(~F.upper("code").isin(list(SENTINEL_CODES)))
+        .groupBy(F.col("file_year").alias("YEAR"), "var", "code")
+        .count()
+    )
+    assert _rows(jobs.unmatched_codes(spark, sf001).collect()) == _rows(missing.collect())

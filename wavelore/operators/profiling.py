@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavelore.functions.codes import code_key, is_sentinel
-from wavelore.operators.labelling import attach_codes, label_expr, map_column
+from wavelore.functions.codes import as_number_sql, code_key_sql, is_sentinel, quoted
 from wavelore.operators.weighted import respondents_by_year
 from wavelore.sources.manifest import expected_records, manifest_years
 from wavelore.sources.tables import YEAR_COLUMN
@@ -80,27 +79,57 @@ def _long_named(wide: DataFrame, cols: list[str], metric: str) -> DataFrame:
     return wide.select("YEAR", stacked.alias("_c")).select("YEAR", "_c.var", f"_c.{metric}")
 
 
-def label_coverage(survey: Survey) -> DataFrame:
-    """Per year and bound variable: ``YEAR, var, rows, labelled`` where
-    ``labelled`` counts rows whose label is not NULL."""
+def code_frequencies(survey: Survey) -> DataFrame:
+    """Rows per year, bound variable and delivered value:
+    ``YEAR, var, num, n`` where ``num`` is the cell read as a number (NULL
+    and NaN kept as their own groups).
+
+    Cells are exploded only for variables bound in the row's year and are
+    counted map-side in the same stage, so what is shuffled is one row per
+    distinct (year, variable, value) and task, whatever the row count.
+    """
     parts = []
     for name, df in survey.tables.waves.items():
         types = survey.table_types[name]
         label_vars = [v for v in sorted(types) if survey.bound_years(v)]
         if not label_vars:
             continue
-        df, as_lookup = attach_codes(survey, df, set(types), label_vars)
-        wide = df.groupBy(F.col(YEAR_COLUMN).cast("smallint").alias("YEAR")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count(label_expr(v, types[v], as_lookup)).alias(f"_d{i}") for i, v in enumerate(label_vars)],
+        cells = [
+            F.when(
+                year_in(survey.bound_years(v)),
+                F.struct(F.lit(v).alias("var"), F.expr(as_number_sql(quoted(v), types[v])).alias("num")),
+            )
+            for v in label_vars
+        ]
+        exploded = df.select(
+            F.col(YEAR_COLUMN).cast("smallint").alias("YEAR"),
+            F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_c"),
         )
-        long = _long_named(wide.drop("rows"), label_vars, "labelled").join(wide.select("YEAR", "rows"), "YEAR")
-        parts.append(long)
-    bound = survey.bindings.where(F.col("format").isNotNull()).select(F.col("year").alias("YEAR"), "var")
+        parts.append(exploded.groupBy("YEAR", "_c.var", "_c.num").agg(F.count(F.lit(1)).alias("n")))
+    return _union(parts)
+
+
+def _keyed_frequencies(survey: Survey) -> DataFrame:
+    """Code frequencies with each value's code key and its label in the
+    year's bound format (NULL when unmatched or a sentinel)."""
+    freq = code_frequencies(survey).withColumn("code", F.expr(code_key_sql("num")))
+    bound = survey.bindings.where(F.col("format").isNotNull()).select(F.col("year").alias("YEAR"), "var", "format")
+    codes = survey.labelling_codebook.select(
+        F.col("year").alias("YEAR"), "format", F.col("value").alias("code"), "label", F.lit(True).alias("known")
+    )
+    return freq.join(bound, ["YEAR", "var"]).join(codes, ["YEAR", "format", "code"], "left")
+
+
+def label_coverage(survey: Survey) -> DataFrame:
+    """Per year and bound variable: ``YEAR, var, rows, labelled`` where
+    ``labelled`` counts rows whose label is not NULL."""
+    keyed = _keyed_frequencies(survey)
     return (
-        _union(parts)
-        .join(bound, ["YEAR", "var"], "left_semi")
-        .select("YEAR", "var", F.col("rows").cast("bigint").alias("rows"), F.col("labelled").cast("bigint").alias("labelled"))
+        keyed.groupBy("YEAR", "var")
+        .agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("labelled"),
+        )
         .orderBy("YEAR", "var")
     )
 
@@ -108,33 +137,11 @@ def label_coverage(survey: Survey) -> DataFrame:
 def unmatched_codes(survey: Survey) -> DataFrame:
     """Codes in the data that the bound format of that year has no key for:
     ``YEAR, var, code, n``; sentinel codes are left out."""
-    parts = []
-    for name, df in survey.tables.waves.items():
-        types = survey.table_types[name]
-        label_vars = [v for v in sorted(types) if survey.bound_years(v)]
-        if not label_vars:
-            continue
-        df, as_lookup = attach_codes(survey, df, set(types), label_vars)
-        if not as_lookup:
-            raise ValueError("unmatched_codes needs the codebook within the broadcast bound")
-        cells = []
-        for v in label_vars:
-            key = code_key(v, types[v])
-            miss = (
-                year_in(survey.bound_years(v))
-                & ~is_sentinel(key, survey.sentinel_codes)
-                & ~F.coalesce(F.map_contains_key(F.col(map_column(v)), key), F.lit(False))
-            )
-            cells.append(F.when(miss, F.struct(F.lit(v).alias("var"), key.alias("code"))))
-        exploded = df.select(
-            F.col(YEAR_COLUMN).cast("smallint").alias("YEAR"),
-            F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_c"),
-        )
-        parts.append(exploded.select("YEAR", "_c.var", "_c.code"))
+    keyed = _keyed_frequencies(survey)
+    missing = keyed.where(F.col("known").isNull() & ~is_sentinel(F.col("code"), survey.sentinel_codes))
     return (
-        _union(parts)
-        .groupBy("YEAR", "var", "code")
-        .agg(F.count(F.lit(1)).alias("n"))
+        missing.groupBy("YEAR", "var", "code")
+        .agg(F.sum("n").cast("bigint").alias("n"))
         .orderBy("YEAR", "var", "code")
     )
 
