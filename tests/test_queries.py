@@ -196,3 +196,22 @@ def test_coverage_and_unmatched_agree_with_long_form(spark, sf001, survey001):
         .count()
     )
     assert _rows(jobs.unmatched_codes(spark, sf001).collect()) == _rows(missing.collect())
+
+
+def test_weighted_frequency_by_year(spark, sf001, duck):
+    got = jobs.weighted_frequency_by_year(spark, sf001).collect()
+    counts = {(r["YEAR"], r["label"]): r["n"] for r in jobs.frequency_by_year(spark, sf001).collect()}
+    assert {(r["YEAR"], r["label"]): r["n"] for r in got} == counts
+    totals = {}
+    for r in got:
+        totals[r["YEAR"]] = totals.get(r["YEAR"], 0.0) + r["share"]
+    assert all(abs(t - 1.0) < 1e-9 for t in totals.values())
+    weights = dict(duck.sql("""
+        SELECT file_year, sum(w) FROM (
+            SELECT file_year, _LANDWT AS w FROM early_waves UNION ALL SELECT file_year, _LANDWT FROM mid_waves
+            UNION ALL SELECT file_year, _DUALWT FROM dual_waves) GROUP BY 1
+    """).fetchall())
+    per_year = {}
+    for r in got:
+        per_year[r["YEAR"]] = per_year.get(r["YEAR"], 0.0) + r["weighted_total"]
+    assert all(abs(per_year[y] - weights[y]) <= 1e-6 * weights[y] for y in weights)

@@ -145,6 +145,11 @@ def weighted_prevalence_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return wt.weighted_prevalence_by_state(_survey(spark, folder))
 
 
+def weighted_frequency_by_year(spark: SparkSession, folder: str, variable: str = "HLTHRATE") -> DataFrame:
+    """Weighted share of each label of a variable per year."""
+    return wt.weighted_frequency_by_year(_survey(spark, folder), variable)
+
+
 def weighted_mean_by_year(spark: SparkSession, folder: str, variable: str = "WTKG") -> DataFrame:
     """Weighted mean of a measured variable per year."""
     return wt.weighted_mean_by_year(_waves(spark, folder), variable)

@@ -204,3 +204,22 @@ SELECT CAST(YEAR AS SMALLINT) AS YEAR, CAST(trunc(_STSTR) AS BIGINT) AS stratum,
        CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT _PSU) AS BIGINT) AS psus, sum(w) AS weight_total
 FROM ({_STACKED_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def weighted_frequency_by_year(
+    survey: Survey, variable: str = "HLTHRATE", first_dual_year: int = DUAL_FRAME_FIRST_YEAR
+) -> DataFrame:
+    """Weighted share of each label of ``variable`` per year:
+    ``YEAR, label, n, weighted_total, share``.  Every row counts (NULL label
+    is its own group), weighted by its era's final weight as delivered;
+    shares of a year sum to 1."""
+    lbl = variable + LABEL_SUFFIX
+    rows = labelled_rows(survey, ["YEAR", lbl, DUAL_WEIGHT, LANDLINE_WEIGHT], conform=False)
+    w = F.when(F.col("YEAR") >= first_dual_year, F.col(DUAL_WEIGHT)).otherwise(F.col(LANDLINE_WEIGHT))
+    g = rows.groupBy("YEAR", F.col(lbl).alias("label")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("weighted_total")
+    )
+    year_total = F.sum("weighted_total").over(Window.partitionBy("YEAR"))
+    return g.select(
+        "YEAR", "label", "n", "weighted_total", (F.col("weighted_total") / year_total).alias("share")
+    ).orderBy("YEAR", F.col("label").asc_nulls_last())
