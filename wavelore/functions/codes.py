@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wavelore.functions.text import STRIP_PATTERN
+
 # Codes whose labels are nulled before labelling: the survey's "don't know",
 # "refused" and "missing" codes at every field width, plus the key of a blank
 # cell.  The rule is applied to every variable regardless of meaning.
@@ -85,7 +87,7 @@ def expand_code_spec(spec: Column, max_span: int = 20) -> Column:
     span = hi - lo
     short_range = is_range & (span > 0) & (span <= max_span)
     expanded = F.transform(F.sequence(lo, hi), lambda v: v.cast("string"))
-    parts = F.transform(F.split(spec, ","), lambda p: F.regexp_replace(p, r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", ""))
+    parts = F.transform(F.split(spec, ","), lambda p: F.regexp_replace(p, STRIP_PATTERN, ""))
     unquoted = F.regexp_replace(spec, r"""^['"]+|['"]+$""", "")
     return (
         F.when(short_range, expanded)

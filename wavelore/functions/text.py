@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # ``(?U)\s`` class) plus the ASCII information separators 0x1C-0x1F, which
 # scripting languages also strip.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -23,7 +23,7 @@ def strip_ws(col: Column) -> Column:
     Spark's ``trim`` removes only the space character, so a label followed by
     a newline would keep it.
     """
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.regexp_replace(col, STRIP_PATTERN, "")
 
 
 def lenient_int(col: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelore.functions.text import strip_ws
+from wavelore.functions.text import STRIP_PATTERN
 
 _DESCRIPTION = r"""(?:'[^']*'|"[^"]*"|[^\n;/]*)"""
 
@@ -32,50 +32,58 @@ STAR_COMMENT_PATTERN = r"(?isU)LABEL\s+(\w+)\s*=\s*" + _DESCRIPTION + r"\s*;\s*\
 # A code pair inside a comment: integer = quoted label.
 CODE_PAIR_PATTERN = r"""(?U)(-?\d+)\s*=\s*(?:'([^']*)'|"([^"]*)")"""
 
-COMMENT_STYLES: tuple[str, ...] = (BLOCK_COMMENT_PATTERN, STAR_COMMENT_PATTERN)
+def _matches(text: str, pattern: str, style: int) -> str:
+    """SQL text: the comments matching ``pattern`` in document order, as an
+    array of ``struct(style, var, body)``."""
+    return (
+        f"transform(arrays_zip(regexp_extract_all({text}, {_lit(pattern)}, 1), "
+        f"regexp_extract_all({text}, {_lit(pattern)}, 2)), "
+        f"m -> named_struct('style', {style}, 'var', upper(m['0']), 'body', m['1']))"
+    )
+
+
+def _lit(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+_EMPTY_CODES = "cast(map() as map<string, string>)"
+_EMPTY_VARS = "cast(map() as map<string, map<string, string>>)"
 
-def _comments(documents: DataFrame, key: tuple[str, ...], style: int, pattern: str) -> DataFrame:
-    text = F.col("text")
-    found = documents.select(
-        *key,
-        F.regexp_extract_all(text, F.lit(pattern), 1).alias("_vars"),
-        F.regexp_extract_all(text, F.lit(pattern), 2).alias("_bodies"),
+
+def _codes(body: str) -> str:
+    """SQL text: the code map of one comment; the last pair for a code wins
+    and pairs with empty labels or unreadable codes are skipped."""
+    pairs = (
+        f"arrays_zip(regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 1), "
+        f"regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 2), "
+        f"regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 3))"
+    )
+    entries = (
+        f"filter(transform({pairs}, p -> named_struct("
+        f"'code', cast(try_cast(p['0'] AS BIGINT) AS STRING), "
+        f"'label', regexp_replace(CASE WHEN p['1'] != '' THEN p['1'] ELSE p['2'] END, {_lit(STRIP_PATTERN)}, ''))), "
+        f"e -> e.code IS NOT NULL AND e.label != '')"
+    )
+    return (
+        f"aggregate({entries}, {_EMPTY_CODES}, "
+        f"(acc, e) -> map_concat(map_filter(acc, (k, v) -> k != e.code), map(e.code, e.label)))"
     )
-    return found.select(
-        *key,
-        F.lit(style).alias("style"),
-        F.posexplode(F.arrays_zip("_vars", "_bodies")).alias("match_pos", "_m"),
-    ).select(*key, "style", "match_pos", F.upper("_m._vars").alias("var"), F.col("_m._bodies").alias("body"))
 
 
 def sasout_labels(documents: DataFrame, key: tuple[str, ...] = ("year", "path")) -> DataFrame:
-    """Code-to-label rows of every program: ``*key, var, value, label``."""
-    comments = None
-    for style, pattern in enumerate(COMMENT_STYLES):
-        part = _comments(documents, key, style, pattern)
-        comments = part if comments is None else comments.unionByName(part)
-
-    body = F.col("body")
-    pairs = comments.select(
-        *key, "style", "match_pos", "var",
-        F.regexp_extract_all(body, F.lit(CODE_PAIR_PATTERN), 1).alias("_codes"),
-        F.regexp_extract_all(body, F.lit(CODE_PAIR_PATTERN), 2).alias("_single"),
-        F.regexp_extract_all(body, F.lit(CODE_PAIR_PATTERN), 3).alias("_double"),
-    ).select(
-        *key, "style", "match_pos", "var",
-        F.posexplode(F.arrays_zip("_codes", "_single", "_double")).alias("pair_pos", "_p"),
-    )
-    single, double = F.col("_p._single"), F.col("_p._double")
-    pairs = pairs.select(
-        *key, "style", "match_pos", "var", "pair_pos",
-        F.col("_p._codes").try_cast("bigint").cast("string").alias("value"),
-        strip_ws(F.when(single != "", single).otherwise(double)).alias("label"),
-    ).where((F.col("label") != "") & F.col("value").isNotNull())
-
-    # The first comment (block comments before star comments) with pairs wins.
-    first = pairs.groupBy(*key, "var").agg(F.min(F.struct("style", "match_pos")).alias("_first"))
-    chosen = pairs.join(first, [*key, "var"]).where(
-        F.struct("style", "match_pos") == F.col("_first")
+    """Code-to-label rows of every program: ``*key, var, value, label``.
+
+    Each document is resolved within its own row: its comments (block
+    comments first, then star comments, each in text order) are folded into
+    one map per variable where the first comment with pairs wins, so no
+    shuffle is needed however many documents there are.
+    """
+    comments = f"concat({_matches('text', BLOCK_COMMENT_PATTERN, 0)}, {_matches('text', STAR_COMMENT_PATTERN, 1)})"
+    per_comment = f"transform({comments}, c -> named_struct('var', c.var, 'codes', {_codes('c.body')}))"
+    per_var = (
+        f"aggregate({per_comment}, {_EMPTY_VARS}, (acc, c) -> CASE "
+        f"WHEN size(c.codes) > 0 AND NOT map_contains_key(acc, c.var) THEN map_concat(acc, map(c.var, c.codes)) "
+        f"ELSE acc END)"
     )
-    return chosen.groupBy(*key, "var", "value").agg(F.max_by("label", "pair_pos").alias("label"))
+    by_var = documents.select(*key, F.explode(F.expr(per_var)).alias("var", "codes"))
+    return by_var.select(*key, "var", F.explode("codes").alias("value", "label"))
