@@ -3,8 +3,8 @@
 A program is a run of ``VALUE <name>`` blocks, each a list of
 ``<spec> = '<label>'`` pairs.  Parsing is two regex passes run by Spark on
 every document at once: one splits the text into blocks, the next finds the
-pairs inside each block.  Positions from ``posexplode`` carry the program
-order, which decides precedence:
+pairs inside each block.  The arrays keep program order, and folding them
+in order applies the precedence rules inside each document's own row:
 
 * within a block the last pair for a code wins;
 * a later block with pairs replaces an earlier block of the same name
@@ -16,7 +16,7 @@ label end the block there, and long ranges stay one unmatched key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelore.functions.codes import expand_code_spec
@@ -92,21 +92,51 @@ def expand_code_specs(documents: DataFrame) -> DataFrame:
     )
 
 
+def _block_codes(body) -> F.Column:
+    """The code map of one block: every pair's spec expanded to its keys,
+    the last pair for a key winning."""
+    single = F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 2)
+    pairs = F.arrays_zip(
+        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 1),
+        single,
+        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 3),
+    )
+
+    def entries(p):
+        label = strip_ws(F.when(p["1"] != "", p["1"]).otherwise(p["2"]))
+        return F.transform(expand_code_spec(strip_ws(p["0"])), lambda v: F.struct(v.alias("value"), label.alias("label")))
+
+    return F.aggregate(
+        F.flatten(F.transform(pairs, entries)),
+        F.expr("cast(map() as map<string, string>)"),
+        lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["value"]), F.create_map(e["value"], e["label"])),
+    )
+
+
 def format_labels(documents: DataFrame, key: tuple[str, ...] = ("year", "path")) -> DataFrame:
     """Code-to-label rows of every program: ``*key, format, value, label``.
 
-    ``key`` identifies a document; precedence rules apply within a document.
+    ``key`` identifies a document.  Each document is resolved within its own
+    row: blocks are folded in program order into one code map per format,
+    where a later block with pairs replaces an earlier one and, inside a
+    block, the last pair for a code wins; no shuffle is needed.
     """
-    pairs = format_pairs(documents).select(
-        *key, "format", "block_pos", "pair_pos", "label",
-        F.explode(expand_code_spec(F.col("spec"))).alias("value"),
+    text = F.col("text")
+    blocks = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 1),
+        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 2),
     )
-    # A later block with pairs replaces earlier ones of the same name.
-    doc_format = Window.partitionBy(*key, "format")
-    latest = pairs.withColumn("_last_block", F.max("block_pos").over(doc_format)).where(
-        F.col("block_pos") == F.col("_last_block")
+    per_block = F.transform(
+        blocks, lambda b: F.struct(normalise_format_name(b["0"]).alias("name"), _block_codes(b["1"]).alias("codes"))
     )
-    # Within the block, the last pair for a value wins.
-    return latest.groupBy(*key, "format", "value").agg(
-        F.max_by("label", "pair_pos").alias("label")
+    start = F.expr("cast(map() as map<string, map<string, string>>)")
+    per_format = F.aggregate(
+        per_block,
+        start,
+        lambda acc, b: F.when(
+            F.size(b["codes"]) > 0,
+            F.map_concat(F.map_filter(acc, lambda k, v: k != b["name"]), F.create_map(b["name"], b["codes"])),
+        ).otherwise(acc),
     )
+    by_format = documents.select(*key, F.explode(per_format).alias("format", "codes"))
+    return by_format.select(*key, "format", F.explode("codes").alias("value", "label"))
