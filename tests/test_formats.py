@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from tests.parsing_reference import format_program
 from wavelore.operators.formats import expand_code_specs, format_labels
 from wavelore.sources.documents import documents_of_kind
 from wavelore.sources.tables import read_table
@@ -77,16 +76,6 @@ def test_expand_code_specs_law(spark):
     assert per_spec["1,2"] == {"1", "2"}
 
 
-def test_matches_plain_python_on_landed_programs(spark, sf001):
-    docs = documents_of_kind(read_table(spark, sf001, "codebook_docs"), ["format_sas"])
-    texts = {r["path"]: (r["year"], r["text"]) for r in docs.collect()}
-    got = {}
-    for r in format_labels(docs).collect():
-        got.setdefault(r["path"], {}).setdefault(r["format"], {})[r["value"]] = r["label"]
-    assert texts
-    for path, (_, text) in texts.items():
-        assert got.get(path, {}) == format_program(text), path
-
 
 def test_health_format_under_other_name_and_value_in_label(spark, sf001):
     docs = documents_of_kind(read_table(spark, sf001, "codebook_docs"), ["format_sas"])

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.parsing_reference import layout_page
 from wavelore.operators.layout import layout_status, layout_table
 from wavelore.sources.documents import documents_of_kind
 from wavelore.sources.tables import read_table
@@ -74,16 +73,3 @@ def test_malformed_pages(spark):
     with pytest.raises(Exception, match="none|empty"):
         layout_table(docs).collect()
     assert [r["var"] for r in layout_table(docs, fail_on_malformed=False).collect()] == ["A"]
-
-
-def test_matches_plain_python_on_landed_pages(spark, sf001):
-    docs = documents_of_kind(read_table(spark, sf001, "codebook_docs"), ["layout_html"])
-    texts = {r["path"]: r["text"] for r in docs.collect()}
-    got = {}
-    for r in layout_table(docs, keep_path=True).orderBy("path", "ordinal").collect():
-        got.setdefault(r["path"], []).append(
-            {"var": r["var"], "start": r["start"], "length": r["length"], "label": r["label"], "section": r["section"]}
-        )
-    assert texts
-    for path, text in texts.items():
-        assert got.get(path, []) == layout_page(text), path

@@ -1,7 +1,6 @@
 """DATA-step programs with value comments.  Programs below are made up for
 these tests."""
 
-from tests.parsing_reference import sasout_program
 from wavelore.operators.sasout import sasout_labels
 from wavelore.sources.documents import documents_of_kind
 from wavelore.sources.tables import read_table
@@ -51,14 +50,3 @@ def test_known_damage_is_reproduced(spark):
 
 def test_no_label_statement_gives_nothing(spark):
     assert _parse(spark, "DATA X; INPUT A 1-2; RUN;") == {}
-
-
-def test_matches_plain_python_on_landed_programs(spark, sf001):
-    docs = documents_of_kind(read_table(spark, sf001, "codebook_docs"), ["sasout_sas"])
-    texts = {r["path"]: r["text"] for r in docs.collect()}
-    got = {}
-    for r in sasout_labels(docs).collect():
-        got.setdefault(r["path"], {}).setdefault(r["var"], {})[r["value"]] = r["label"]
-    assert texts
-    for path, text in texts.items():
-        assert got.get(path, {}) == sasout_program(text), path

@@ -38,3 +38,18 @@ def lenient_int(col: Column) -> Column:
 def last_path_segment(col: Column) -> Column:
     """File name at the end of a URL path or file path, case kept."""
     return F.substring_index(col, "/", -1)
+
+
+def quoted_assignments(text: str) -> str:
+    """SQL text: every ``= 'label'`` or ``= "label"`` in document order, as an array of
+    ``struct(left, label)`` with what stands before the equals sign and the trimmed label."""
+    pattern = sql_literal(r"""([^=]*)=\s*("[^"]*"|'[^']*')""")
+    return (
+        f"transform(arrays_zip(regexp_extract_all({text}, {pattern}, 1), regexp_extract_all({text}, {pattern}, 2)), "
+        f"a -> named_struct('left', a['0'], 'label', "
+        f"regexp_replace(substr(a['1'], 2, length(a['1']) - 2), {sql_literal(STRIP_PATTERN)}, '')))"
+    )
+
+
+def sql_literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -20,19 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelore.functions.codes import expand_code_spec
-from wavelore.functions.text import strip_ws
+from wavelore.functions.text import quoted_assignments, sql_literal, strip_ws
 
-# A block: VALUE, a name (optionally $-prefixed), then everything up to the
-# next whole word VALUE, RUN or QUIT, or the end of the text.  Any case.
-BLOCK_PATTERN = r"(?isU)VALUE\s+(\$?\w+)(.*?)(?=\bVALUE\b|\bRUN\b|\bQUIT\b|\z)"
+# What may end the text before an equals sign: a quoted key, OTHER, a range or a list of integers.
+_SPEC = r"""(?i)('[^']*'|"[^"]*"|other|-?\d+\s*-\s*-?\d+|-?\d+(?:\s*,\s*-?\d+)*)\s*$"""
 
-# A pair: a code spec, '=', and a label in single or double quotes.  A spec is
-# an integer range (1-9, -2--1), an integer list (1,2,3), an integer, a quoted
-# string or the keyword OTHER.  Any case.
-PAIR_PATTERN = (
-    r"""(?iU)\s*(-?\d+\s*-\s*-?\d+|-?\d+(?:\s*,\s*-?\d+)+|-?\d+|'[^']*'|"[^"]*"|OTHER)"""
-    r"""\s*=\s*(?:'([^']*)'|"([^"]*)")"""
-)
+
+def _blocks(text: str) -> str:
+    """SQL text: the program cut at each word VALUE, as an array of ``struct(name, pairs)``.
+
+    A block ends where RUN or QUIT follows.  Its pairs are the labels that a
+    code spec precedes, as ``struct(spec, label)``.
+    """
+    parts = f"filter(split({text}, '(?i)\\\\bvalue\\\\b'), (x, i) -> i > 0)"
+    body = "split(part, '(?i)\\\\b(run|quit)\\\\b')[0]"
+    spec = f"regexp_extract(a.left, {sql_literal(_SPEC)}, 1)"
+    pairs = f"transform({quoted_assignments(body)}, a -> named_struct('spec', {spec}, 'label', a.label))"
+    name = "regexp_extract(part, '^\\\\s+([$]?\\\\w+)', 1)"
+    return (
+        f"filter(transform({parts}, part -> named_struct('name', {name}, "
+        f"'pairs', filter({pairs}, p -> p.spec != ''))), b -> b.name != '')"
+    )
 
 
 def normalise_format_name(name):
@@ -46,34 +54,13 @@ def format_pairs(documents: DataFrame) -> DataFrame:
     Input: ``year, path, text`` (extra columns are carried).  Output adds
     ``format, block_pos, pair_pos, spec, label``.
     """
-    text = F.col("text")
-    blocks = documents.select(
-        "*",
-        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 1).alias("_names"),
-        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 2).alias("_bodies"),
-    ).drop("text")
-    blocks = blocks.select(
-        *[c for c in blocks.columns if c not in ("_names", "_bodies")],
-        F.posexplode(F.arrays_zip("_names", "_bodies")).alias("block_pos", "_block"),
-    )
-    body = F.col("_block._bodies")
-    pairs = blocks.select(
-        *[c for c in blocks.columns if c not in ("_block",)],
-        normalise_format_name(F.col("_block._names")).alias("format"),
-        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 1).alias("_specs"),
-        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 2).alias("_single"),
-        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 3).alias("_double"),
-    )
-    keep = [c for c in pairs.columns if not c.startswith("_")]
-    pairs = pairs.select(
-        *keep, F.posexplode(F.arrays_zip("_specs", "_single", "_double")).alias("pair_pos", "_p")
-    )
-    single, double = F.col("_p._single"), F.col("_p._double")
+    blocks = documents.select("*", F.posexplode(F.expr(_blocks("text"))).alias("block_pos", "_block")).drop("text")
+    pairs = blocks.select("*", F.posexplode("_block.pairs").alias("pair_pos", "_pair"))
     return pairs.select(
-        *keep,
-        "pair_pos",
-        strip_ws(F.col("_p._specs")).alias("spec"),
-        strip_ws(F.when(single != "", single).otherwise(double)).alias("label"),
+        *[c for c in pairs.columns if not c.startswith("_")],
+        normalise_format_name(F.col("_block.name")).alias("format"),
+        F.col("_pair.spec").alias("spec"),
+        F.col("_pair.label").alias("label"),
     )
 
 
@@ -92,19 +79,12 @@ def expand_code_specs(documents: DataFrame) -> DataFrame:
     )
 
 
-def _block_codes(body) -> F.Column:
+def _block_codes(pairs) -> F.Column:
     """The code map of one block: every pair's spec expanded to its keys,
     the last pair for a key winning."""
-    single = F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 2)
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 1),
-        single,
-        F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 3),
-    )
 
     def entries(p):
-        label = strip_ws(F.when(p["1"] != "", p["1"]).otherwise(p["2"]))
-        return F.transform(expand_code_spec(strip_ws(p["0"])), lambda v: F.struct(v.alias("value"), label.alias("label")))
+        return F.transform(expand_code_spec(p["spec"]), lambda v: F.struct(v.alias("value"), p["label"].alias("label")))
 
     return F.aggregate(
         F.flatten(F.transform(pairs, entries)),
@@ -121,13 +101,9 @@ def format_labels(documents: DataFrame, key: tuple[str, ...] = ("year", "path"))
     where a later block with pairs replaces an earlier one and, inside a
     block, the last pair for a code wins; no shuffle is needed.
     """
-    text = F.col("text")
-    blocks = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 1),
-        F.regexp_extract_all(text, F.lit(BLOCK_PATTERN), 2),
-    )
     per_block = F.transform(
-        blocks, lambda b: F.struct(normalise_format_name(b["0"]).alias("name"), _block_codes(b["1"]).alias("codes"))
+        F.expr(_blocks("text")),
+        lambda b: F.struct(normalise_format_name(b["name"]).alias("name"), _block_codes(b["pairs"]).alias("codes")),
     )
     start = F.expr("cast(map() as map<string, map<string, string>>)")
     per_format = F.aggregate(

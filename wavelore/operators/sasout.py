@@ -19,31 +19,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelore.functions.text import STRIP_PATTERN
+from wavelore.functions.text import quoted_assignments, sql_literal
 
-_DESCRIPTION = r"""(?:'[^']*'|"[^"]*"|[^\n;/]*)"""
+# A variable and its description: quoted, or up to a line end, ';' or '/'.
+_DESCRIBED = r"""^\w+\s*=\s*('[^']*'|"[^"]*"|[^\n;/]*)"""
 
-# LABEL var = description, optional ';', then a /* ... */ comment.
-BLOCK_COMMENT_PATTERN = r"(?isU)LABEL\s+(\w+)\s*=\s*" + _DESCRIPTION + r"\s*;?\s*/\*(.*?)\*/"
+# What follows a description where a comment opens, and what closes the comment.
+_STYLES = ((r"\s*;?\s*/[*]", "*/"), (r"\s*;\s*\n\s*[*]", ";"))
 
-# LABEL var = description; newline, then a '* ... ;' comment statement.
-STAR_COMMENT_PATTERN = r"(?isU)LABEL\s+(\w+)\s*=\s*" + _DESCRIPTION + r"\s*;\s*\n(\s*\*[^;]+;)"
 
-# A code pair inside a comment: integer = quoted label.
-CODE_PAIR_PATTERN = r"""(?U)(-?\d+)\s*=\s*(?:'([^']*)'|"([^"]*)")"""
+def _comments(text: str) -> str:
+    """SQL text: the comments after LABEL statements as an array of ``struct(var, body)``.
 
-def _matches(text: str, pattern: str, style: int) -> str:
-    """SQL text: the comments matching ``pattern`` in document order, as an
-    array of ``struct(style, var, body)``."""
-    return (
-        f"transform(arrays_zip(regexp_extract_all({text}, {_lit(pattern)}, 1), "
-        f"regexp_extract_all({text}, {_lit(pattern)}, 2)), "
-        f"m -> named_struct('style', {style}, 'var', upper(m['0']), 'body', m['1']))"
-    )
-
-
-def _lit(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    The program is cut at each LABEL that describes a variable.  Block
+    comments come before star comments, each in document order.
+    """
+    statements = f"filter(split({text}, '(?i)label\\\\s+(?=\\\\w+\\\\s*=)'), (x, i) -> i > 0)"
+    found = []
+    for opening, closing in _STYLES:
+        opened = f"regexp_extract(s, {sql_literal(_DESCRIBED + opening)}, 0)"
+        rest = f"substr(s, length({opened}) + 1)"
+        found.append(
+            f"transform(filter({statements}, s -> {opened} != '' AND contains({rest}, '{closing}')), s -> named_struct("
+            f"'var', upper(regexp_extract(s, '^\\\\w+', 0)), 'body', substring_index({rest}, '{closing}', 1)))"
+        )
+    return f"concat({', '.join(found)})"
 
 
 _EMPTY_CODES = "cast(map() as map<string, string>)"
@@ -53,15 +53,9 @@ _EMPTY_VARS = "cast(map() as map<string, map<string, string>>)"
 def _codes(body: str) -> str:
     """SQL text: the code map of one comment; the last pair for a code wins
     and pairs with empty labels or unreadable codes are skipped."""
-    pairs = (
-        f"arrays_zip(regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 1), "
-        f"regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 2), "
-        f"regexp_extract_all({body}, {_lit(CODE_PAIR_PATTERN)}, 3))"
-    )
+    code = "cast(try_cast(regexp_extract(p.left, '(-?[0-9]+)\\\\s*$', 1) AS BIGINT) AS STRING)"
     entries = (
-        f"filter(transform({pairs}, p -> named_struct("
-        f"'code', cast(try_cast(p['0'] AS BIGINT) AS STRING), "
-        f"'label', regexp_replace(CASE WHEN p['1'] != '' THEN p['1'] ELSE p['2'] END, {_lit(STRIP_PATTERN)}, ''))), "
+        f"filter(transform({quoted_assignments(body)}, p -> named_struct('code', {code}, 'label', p.label)), "
         f"e -> e.code IS NOT NULL AND e.label != '')"
     )
     return (
@@ -78,8 +72,7 @@ def sasout_labels(documents: DataFrame, key: tuple[str, ...] = ("year", "path"))
     one map per variable where the first comment with pairs wins, so no
     shuffle is needed however many documents there are.
     """
-    comments = f"concat({_matches('text', BLOCK_COMMENT_PATTERN, 0)}, {_matches('text', STAR_COMMENT_PATTERN, 1)})"
-    per_comment = f"transform({comments}, c -> named_struct('var', c.var, 'codes', {_codes('c.body')}))"
+    per_comment = f"transform({_comments('text')}, c -> named_struct('var', c.var, 'codes', {_codes('c.body')}))"
     per_var = (
         f"aggregate({per_comment}, {_EMPTY_VARS}, (acc, c) -> CASE "
         f"WHEN size(c.codes) > 0 AND NOT map_contains_key(acc, c.var) THEN map_concat(acc, map(c.var, c.codes)) "
