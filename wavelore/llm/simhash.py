@@ -115,8 +115,8 @@ def near_fingerprints(codes: DataFrame, limit: int = MAX_DISTANCE, max_bucket: i
             finished.append(rows)
             break
         finished.append(rows.join(large, ["fixed", "value"], "left_anti").select("code", "fixed", "value"))
+        masks = [r["fixed"] % (1 << 64) for r in large.select("fixed").distinct().collect()]
         narrower = {m: [m | p for p in _parts(~m & (1 << 64) - 1, limit + 1)] for m in masks}
-        masks = sorted({m for group in narrower.values() for m in group})
         choice = F.create_map(
             *(F.lit(x) if isinstance(x, int) else F.array(*map(F.lit, x))
               for m, group in narrower.items() for x in (_signed(m), [_signed(n) for n in group]))
