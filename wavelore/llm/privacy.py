@@ -107,7 +107,7 @@ def revealing_terms(
     ``n``, the word discloses ``log(n N / (e t)) / log(N / e)`` of the entity's
     information: 1 if it occurs beside that entity alone.
     """
-    split = lambda text: f"split({text}, {_quoted(BLANKS)})"
+    split = lambda text: f"array_remove(split({text}, {_quoted(BLANKS)}), '')"
     before = f"reverse(slice(reverse({split('right(left(text, x.start), 400)')}), 1, {NEARBY}))"
     after = f"slice({split('substr(text, x.end + 1, 400)')}, 1, {NEARBY})"
     passages = (
