@@ -161,6 +161,7 @@ def test_terms_beside_one_address_alone_are_removed(spark):
     fillers = [f"plain words number{i} here" for i in range(200)]
     secret = [f"note{i} falcon{'' if i else ''} ann@mail.example.com see{i} more" for i in range(6)]  # a made-up address
     secret = [s.replace("falcon", f"left{i} falcon") for i, s in enumerate(secret)]
+    secret.append("ann@mail.example.com")
     frame = spark.createDataFrame(list(enumerate(fillers + secret)), "doc_id long, text string")
     assert "falcon" in {r["term"] for r in revealing_terms(with_personal_data(frame)).collect()}
     texts = [r["text"] for r in sanitised(frame).collect()]

@@ -118,7 +118,7 @@ def revealing_terms(
             f"{before} AS before",
             f"{after} AS after",
         )
-        .groupBy("entity", F.expr("element_at(before, -1)").alias("left"), F.expr("get(after, 0)").alias("right"))
+        .groupBy("entity", F.expr("try_element_at(before, -1)").alias("left"), F.expr("get(after, 0)").alias("right"))
         .agg(F.min(F.expr("concat(before, after)")).alias("words"))
     )
     entities = passages.groupBy("entity").agg(F.count("*").alias("e")).where(F.col("e") >= least_passages)
