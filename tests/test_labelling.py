@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wavelore.operators.labelling import label_columns, unify_waves, wave_year
+from wavelore.operators.raw import wave_scan_raw
 from wavelore.survey import Survey, SurveyTables
 
 FORMATS_2000 = b"""PROC FORMAT;
@@ -98,13 +99,47 @@ def test_unified_order_nulls_and_conflicts(survey):
 
 
 def test_shuffle_join_path_matches_broadcast(spark, survey):
-    narrow = Survey(spark, survey.tables, max_broadcast_codes=0)
     cols = ["YEAR", "_PROV_lbl", "HLTH_lbl", "CODE_lbl"]
     a = sorted(repr(tuple(r)) for r in unify_waves(survey, cols).collect())
-    b = sorted(repr(tuple(r)) for r in unify_waves(narrow, cols).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = unify_waves(survey, cols)
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        b = sorted(repr(tuple(r)) for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert a == b
 
 
+def test_year_in_two_tables_keeps_all_rows(spark):
+    tables = make_tables(spark)
+    tables.waves["late"] = spark.createDataFrame([(2000, 1.0, "z", "2")], "file_year smallint, HLTH double, NOTE string, CODE string")
+    survey = Survey(spark, tables)
+    rows = {r["NOTE"]: r for r in wave_year(survey, 2000).collect()}
+    assert wave_year(survey, 2000).count() == unify_waves(survey).where("YEAR = 2000").count() == 6
+    assert rows["z"]["HLTH_lbl"] == "Good" and rows["z"]["_PROV"] is None
+    assert (rows["z"]["CODE"], rows["c"]["CODE"]) == ("2", "2.0")
+    assert sorted(r["CODE"] or "" for r in wave_scan_raw(survey, 2000).collect()) == ["", "1.0", "1.0", "1.0", "2", "2.0"]
+
+
+def test_large_numbers_in_text_have_no_exponent(spark):
+    rows = [(2000, 1.0, 1.0, "a", 15_000_000.0), (2000, 1.0, 1.0, "b", 0.0001)]
+    codes = {r["NOTE"]: r["CODE"] for r in unify_waves(Survey(spark, make_tables(spark, rows_new=rows))).where("YEAR = 2000").collect()}
+    assert codes == {"a": "15000000.0", "b": "0.0001"}
+
+
+def test_long_code_lists_find_every_code(spark):
+    tables = make_tables(spark, rows_new=[(2000, 1.0, 1.0, "n", float(code)) for code in range(1, 401)])
+    program = "PROC FORMAT; VALUE CODE " + " ".join(f"{code} = 'L{code}'" for code in range(1, 401)) + " ; RUN;"
+    tables.documents = tables.documents.where("year <> 2000").unionByName(
+        spark.createDataFrame([(2000, "format_sas", "raw/2000/FMT.sas", bytearray(program.encode()))], tables.documents.schema)
+    )
+    labels = {int(r["CODE"]): r["CODE_lbl"] for r in wave_year(Survey(spark, tables), 2000).collect()}
+    sentinels = {7, 77, 9, 99}
+    assert labels == {code: None if code in sentinels else f"L{code}" for code in range(1, 401)}
+
+
 def test_label_columns_long_form(survey):
     long = label_columns(survey).collect()
     # 2000: 5 rows x 3 bound variables; 1995: 2 rows x 1 bound variable

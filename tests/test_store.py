@@ -1,7 +1,9 @@
 """Storing years, restarting loads, catalog, streams and document jobs."""
 
 import os
+import pathlib
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,94 +15,140 @@ from wavelore.plans import build
 from wavelore.plans import store as st
 from wavelore.streaming.ingest import ingest_stream, monitor_prevalence
 from wavelore.sources.archives import archive_extract
+from wavelore.survey import Survey
 
 
-def test_wave_write_replaces_only_its_year(spark, survey001):
+ROWS_PER_YEAR = "SELECT file_year, count(*) FROM {} GROUP BY 1"
+
+
+def delivered_rows(duck, table="(SELECT file_year FROM early_waves UNION ALL SELECT file_year FROM mid_waves UNION ALL SELECT file_year FROM dual_waves)"):
+    return dict(duck.sql(ROWS_PER_YEAR.format(table)).fetchall())
+
+
+def test_wave_write_replaces_only_its_year(spark, survey001, duck):
     root = st.new_store(spark)
     build.load_years(survey001, root, [2015, 2016])
-    other_path = st.year_path(spark, root, 2015)
-    other = sorted(os.listdir(other_path))
+    before = st.current_paths(spark, root)
     first = build.wave_write(survey001, root, 2016)
     assert first.columns == survey001.year_columns(2016)
-    first_rows = first.count()
+    assert st.current_paths(spark, root) == before
     again = build.wave_write(survey001, root, 2016, force=True)
-    assert again.count() == first_rows == wave_year(survey001, 2016).count()
-    assert st.year_path(spark, root, 2015) == other_path
-    assert sorted(os.listdir(other_path)) == other
-    current = st.year_path(spark, root, 2016)
-    codecs = {pq.ParquetFile(os.path.join(current, f)).metadata.row_group(0).column(0).compression
-              for f in os.listdir(current) if f.endswith(".parquet")}
+    assert again.count() == first.count() == delivered_rows(duck)[2016]
+    after = st.current_paths(spark, root)
+    assert after[2015] == before[2015] and after[2016] != before[2016]
+    assert [r["version"] for r in st.superseded(spark, root).collect()] == before[2016]
+    (current,) = after[2016]
+    codecs = {pq.ParquetFile(os.path.join(current.removeprefix("file:"), f)).metadata.row_group(0).column(0).compression
+              for f in os.listdir(current.removeprefix("file:")) if f.endswith(".parquet")}
     assert codecs == {"ZSTD"}
 
 
-def test_incremental_load_then_nothing_left(spark, survey001):
+def test_incremental_load_then_nothing_left(spark, survey001, duck):
     root = st.new_store(spark)
     first = {r["year"]: (r["action"], r["rows"]) for r in build.incremental_load(survey001, root, survey001.tables.stored).collect()}
-    assert first[2019][0] == "load"  # half-written before
+    assert first[2019] == ("load", delivered_rows(duck)[2019])  # half-written before
     assert first[2016] == ("skip", None)
     assert 1985 not in first
-    second = build.incremental_load(survey001, root, survey001.tables.stored).collect()
-    assert {r["action"] for r in second} == {"skip"}
+    assert st.current_paths(spark, root)[2016] == ["parquet/2016/part-00000.parquet"]
+    assert {r["action"] for r in build.incremental_load(survey001, root).collect()} == {"skip"}
+
+
+def test_years_without_data_are_reported(spark, survey001):
+    tables = replace(survey001.tables, waves={"dual_waves": survey001.tables.waves["dual_waves"].where("file_year IN (2015, 2016)")})
+    tables.manifest = tables.manifest.where("year IN (2015, 2016, 2017)")
+    survey = Survey(spark, tables)
+    root = st.new_store(spark)
+    actions = {r["year"]: (r["action"], r["rows"] is None) for r in build.incremental_load(survey, root).collect()}
+    assert actions == {2015: ("load", False), 2016: ("load", False), 2017: ("no data", True)}
+    built = {r["year"]: r["rows"] for r in build.full_build(survey, root).collect()}
+    assert built[2017] == 0 and built[2015] > 0
+    facts = {r["key"]: r["value"] for r in build.build_summary(spark, root).collect()}
+    assert facts["years_loaded"] == "2015,2016" and facts["loaded_rows"] == str(built[2015] + built[2016])
 
 
-def test_catalog_and_scans(spark, survey001):
+def test_finished_store_opens_without_a_build(spark, survey001, sf001, duck):
     root = st.new_store(spark)
-    years = [2013, 2014, 1995]
-    build.load_years(survey001, root, years)
-    table = {r["table_name"]: r["rows"] for r in build.publish_catalog(survey001, root, years).collect()}
-    assert table["survey"] == sum(table[f"survey_{y}"] for y in years)
+    built = {r["year"]: r["rows"] for r in build.full_build(survey001, root).collect()}
+    assert built == delivered_rows(duck)
+    before = st.current_paths(spark, root)
+    for name in ("survey", "survey_1995", "value_labels"):
+        spark.catalog.dropTempView(name)
+    assert build.open_store(spark, root) == sorted(built, reverse=True)
     assert spark.table("survey_1995").columns == survey001.year_columns(1995)
-    scans = {r["year"]: r["columns"] for r in build.wave_scan(spark, root, [1995, 2014, 2099]).collect()}
-    assert scans == {1995: len(survey001.year_columns(1995)), 2014: len(survey001.year_columns(2014))}
-    catalog = build.column_catalog(spark, root, [1995]).collect()
+    assert spark.table("survey").count() == sum(built.values())
+    assert spark.table("value_labels").where("var = 'HLTHRATE' AND year = 2016 AND value = '5'").first()["label"] == "Poor"
+    sizes = {r["table_name"]: r["rows"] for r in jobs.catalog_build(spark, sf001, store=root).collect()}
+    assert sizes["survey"] == sum(built.values()) and sizes["survey_2016"] == built[2016]
+    scans = {r["year"]: (r["rows"], r["columns"]) for r in jobs.wave_scan(spark, sf001, [1995, 2014, 2099], store=root).collect()}
+    assert scans == {y: (built[y], len(survey001.year_columns(y))) for y in (1995, 2014)}
+    catalog = jobs.column_catalog(spark, sf001, store=root).where("year = 1995").collect()
     assert [r["column"] for r in catalog] == survey001.year_columns(1995)
-    assert {r["type"] for r in catalog} <= {"smallint", "float", "string"}
+    assert st.current_paths(spark, root) == before
 
 
-def test_materialize_round_trip(spark, survey001):
+def test_materialize_replaces_its_table(spark, survey001, duck):
     root = st.new_store(spark)
-    first_rows = build.materialize(survey001, f"{root}/copy").count()
-    again = build.materialize(survey001, f"{root}/copy")
+    build.materialize(survey001, root, view="copied_survey")
+    again = build.materialize(survey001, root, view="copied_survey")
     assert dict(again.dtypes)["YEAR"] == "smallint"
-    assert again.columns == unify_waves(survey001).columns
-    per_year = {r["YEAR"]: r["count"] for r in again.groupBy("YEAR").count().collect()}
-    expected = {r["YEAR"]: r["n"] for r in jobs.respondents_by_year(spark, _folder(survey001)).collect()}
-    assert per_year == expected
-    assert first_rows == again.count()
+    assert again.columns == unify_waves(survey001).columns == spark.table("copied_survey").columns
+    for table in (again, spark.table("copied_survey")):
+        assert {r["YEAR"]: r["count"] for r in table.groupBy("YEAR").count().collect()} == delivered_rows(duck)
 
 
-def test_stream_ingest_survives_restart(spark, survey001, tmp_path):
+def sorted_rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def deliver(df, source, name, tmp_path):
+    df.coalesce(1).write.parquet(str(tmp_path / name))
+    (part,) = (tmp_path / name).glob("*.parquet")
+    shutil.copy(part, source / f"{name}.parquet")
+
+
+def forget_last_commit(store, stream):
+    """Leave the stream as a stop after writing its last batch would."""
+    commits = pathlib.Path(store.removeprefix("file:")) / "_checkpoints" / stream / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def test_streams_count_each_delivery_once(spark, survey001, sf001, tmp_path):
     source = tmp_path / "deliveries"
     source.mkdir()
     dual = survey001.tables.waves["dual_waves"]
-    parts = dual.randomSplit([1.0, 1.0, 1.0], seed=7)
     store = st.new_store(spark)
-
-    def deliver(i, df):
-        target = tmp_path / f"batch{i}"
-        df.coalesce(1).write.parquet(str(target))
-        for name in os.listdir(target):
-            if name.endswith(".parquet"):
-                shutil.copy(target / name, source / f"delivery-{i}.parquet")
-
-    deliver(0, parts[0])
-    first = ingest_stream(survey001, str(source), store).count()
-    assert first == parts[0].count()
-    deliver(1, parts[1])
-    deliver(2, parts[2])
-    total = ingest_stream(survey001, str(source), store)
-    assert total.count() == dual.count()
-    assert total.columns == wave_year(survey001, 2016).columns
-    assert dict(total.dtypes) == dict(wave_year(survey001, 2016).dtypes)
-    key = ["YEAR", "CASEID"]
-    dup_free = total.groupBy(key).count().agg(F.sum("count")).collect()[0][0]
-    assert dup_free == dual.count()
-    monitor = {r["YEAR"]: r["pct"] for r in monitor_prevalence(survey001, str(source), store).collect()}
-    assert monitor == {r["YEAR"]: r["pct"] for r in jobs.prevalence_trend(spark, _folder(survey001)).collect() if r["YEAR"] >= 2011}
-
-
-def _folder(survey):
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    expected = unify_waves(survey001).where("YEAR >= 2011")
+    trend = [r for r in jobs.prevalence_trend(spark, sf001).collect() if r["YEAR"] >= 2011]
+    for number, part in enumerate(dual.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        deliver(part, source, f"delivery-{number}", tmp_path)
+        if number:
+            rows = ingest_stream(survey001, str(source), store, batch_bytes=1)
+            monitor = monitor_prevalence(survey001, str(source), store, batch_bytes=1)
+    for _ in range(2):
+        assert rows.columns == wave_year(survey001, 2016).columns
+        assert dict(rows.dtypes) == dict(wave_year(survey001, 2016).dtypes)
+        assert sorted_rows(rows) == sorted_rows(expected.select(*[F.col(c).cast(t) for c, t in rows.dtypes]))
+        assert monitor.collect() == trend
+        forget_last_commit(store, "stream_waves")
+        forget_last_commit(store, "prevalence_monitor")
+        rows = ingest_stream(survey001, str(source), store)
+        monitor = monitor_prevalence(survey001, str(source), store)
+    scans = {r["year"]: r["rows"] for r in build.wave_scan(spark, store, [2011, 2016]).collect()}
+    assert scans == {y: dual.where(F.col("file_year") == y).count() for y in (2011, 2016)}
+    build.load_years(survey001, store, [2016])
+    assert {r["rows"] for r in build.wave_scan(spark, store, [2016]).collect()} == {scans[2016]}
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, tmp_path):
+    for name in os.listdir(sf001):
+        if name != "dual_waves.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    dual = spark.read.parquet(f"{sf001}/dual_waves.parquet")
+    dual.repartition(3).write.parquet(str(tmp_path / "dual_waves.parquet"))
+    assert jobs.stream_wave_ingest(spark, str(tmp_path)).count() == dual.count()
+    assert jobs.stream_prevalence_monitor(spark, str(tmp_path)).count() == 14
 
 
 def test_archive_members_and_missing_member(spark, sf001):

@@ -25,6 +25,9 @@ SENTINEL_CODES: tuple[str, ...] = (
 
 BLANK_KEY = "BLANK"
 
+# Decimal numbers in text, written for a SQL string literal.
+NUMBER_PATTERN = r"^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -32,23 +35,24 @@ def quoted(name: str) -> str:
 
 
 def as_number_sql(expr: str, is_text: bool) -> str:
-    """The numeric reading of a cell: text is parsed as a number first."""
-    return f"try_cast({expr} AS DOUBLE)" if is_text else f"CAST({expr} AS DOUBLE)"
+    """The numeric reading of a cell: text is parsed as a number first, and
+    NULL when it is none (``12d`` is not)."""
+    if not is_text:
+        return f"CAST({expr} AS DOUBLE)"
+    return f"CASE WHEN {expr} RLIKE '{NUMBER_PATTERN}' THEN try_cast({expr} AS DOUBLE) END"
 
 
 def code_key_sql(expr: str, is_text: bool = False) -> str:
     """SQL text of :func:`code_key` over the SQL expression ``expr``."""
     num = as_number_sql(expr, is_text)
-    return (
-        f"coalesce(CASE WHEN NOT isnan({num}) THEN CAST(try_cast({num} AS BIGINT) AS STRING) END, "
-        f"'{BLANK_KEY}')"
-    )
+    whole = f"coalesce(CAST(try_cast({num} AS BIGINT) AS STRING), format_number({num}, '0'))"
+    return f"coalesce(CASE WHEN abs({num}) < CAST('Infinity' AS DOUBLE) THEN {whole} END, '{BLANK_KEY}')"
 
 
 def code_key(name: str, is_text: bool = False) -> Column:
     """Codebook lookup key of the cells of column ``name``.
 
-    NULL, NaN and text that is not a number give ``'BLANK'``.  Otherwise the
+    NULL, NaN, infinities and text that is not a number give ``'BLANK'``.  Otherwise the
     number is truncated toward zero and written as integer text without
     leading zeros: 2.9 gives ``'2'``, -2.9 gives ``'-2'``, ``'007'`` gives ``'7'``.
     """
@@ -65,6 +69,12 @@ def narrow_sql(expr: str) -> str:
     return f"CASE WHEN NOT isnan({expr}) THEN CAST({expr} AS FLOAT) END"
 
 
+def decimal_text_sql(expr: str) -> str:
+    """SQL text writing a number with a decimal point and no exponent."""
+    text = f"CAST({expr} AS STRING)"
+    return f"CASE WHEN {text} LIKE '%E%' THEN format_number(CAST({text} AS DOUBLE), '0.0{'#' * 50}') ELSE {text} END"
+
+
 def narrow_to_float(col: Column) -> Column:
     """Double narrowed to float for storage; NaN becomes NULL."""
     return F.when(~F.isnan(col), col.cast("float"))

@@ -208,19 +208,15 @@ def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Code-to-label rows of every format program and chosen format-archive
-    member; one program per year (archive first)."""
+    member.  Where several programs of a year give the same code, the archive's
+    label stands, else that of the first path."""
     t = _tables(spark, folder)
     programs = docs.documents_of_kind(t.documents, ["format_sas"]).unionByName(
         arc.format_archive_documents(t.archives).drop("archive")
     )
     parsed = cb.parse_codebook_documents(programs)
     rank = F.when(F.col("source") == "format_zip", 0).otherwise(1)
-    best = parsed.groupBy("year").agg(F.min(F.struct(rank.alias("r"), F.col("path"))).alias("_b"))
-    return (
-        parsed.join(best, "year")
-        .where((rank == F.col("_b.r")) & (F.col("path") == F.col("_b.path")))
-        .select("year", "format", "value", "label")
-    )
+    return parsed.groupBy("year", "format", "value").agg(F.min_by("label", F.struct(rank, "path")).alias("label"))
 
 
 def expand_code_specs(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,42 +408,41 @@ def incremental_load(spark: SparkSession, folder: str, store: str | None = None)
     return build.incremental_load(s, _store(spark, store), s.tables.stored)
 
 
-def _built(spark: SparkSession, folder: str, store: str | None) -> tuple[Survey, str, list[int]]:
-    s = _survey(spark, folder)
+def _built(spark: SparkSession, folder: str, store: str | None) -> str:
+    """A finished store: the given one, completed where needed, or a new one."""
     root = _store(spark, store)
-    build.full_build(s, root).collect()
-    years = [int(r["year"]) for r in mf.manifest_years(s.tables.manifest).collect()]
-    return s, root, years
+    build.complete_build(_survey(spark, folder), root)
+    return root
 
 
 def catalog_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Full build, then the catalog's tables with their row counts."""
-    s, _, _ = _built(spark, folder, store)
-    return s.derived["catalog"].orderBy("table_name")
+    """The catalog's tables with their row counts."""
+    root = _built(spark, folder, store)
+    build.open_store(spark, root)
+    return build.table_sizes(spark, root).orderBy("table_name")
 
 
 def build_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Full build, then its four summary facts (build time stored beside)."""
-    s, root, _ = _built(spark, folder, store)
-    return spark.read.parquet(s.derived["summary_path"]).where(F.col("key") != "built_at")
+    """The four summary facts of a build (build time stored beside)."""
+    return build.build_summary(spark, _built(spark, folder, store))
 
 
 def wave_scan(spark: SparkSession, folder: str, years: Sequence[int] | None = None, store: str | None = None) -> DataFrame:
-    """Full build, then rows and width of each stored year read back."""
-    _, root, built = _built(spark, folder, store)
-    return build.wave_scan(spark, root, built if years is None else years)
+    """Rows and width of each stored year read back."""
+    root = _built(spark, folder, store)
+    stored = build.open_store(spark, root)
+    return build.wave_scan(spark, root, stored if years is None else years)
 
 
 def column_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Full build, then the leaf columns of every stored year."""
-    _, root, years = _built(spark, folder, store)
-    return build.column_catalog(spark, root, years)
+    """The leaf columns of every stored year."""
+    root = _built(spark, folder, store)
+    return build.column_catalog(spark, root, st.current_paths(spark, root))
 
 
 def materialize(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The all-years table copied into a table partitioned by YEAR."""
-    root = _store(spark, store)
-    return build.materialize(_survey(spark, folder), f"{root}/survey_table")
+    return build.materialize(_survey(spark, folder), _store(spark, store), view="survey_table")
 
 
 def codebook_extract(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -469,14 +464,19 @@ def document_validation(spark: SparkSession, folder: str, store: str | None = No
 
 
 # ---------------------------------------------------------------- streaming
+def _delivered(folder: str) -> str:
+    # a pattern, because a stream reads a table in one file only through one
+    return f"{folder.rstrip('/')}/dual_waves.parque[t]"
+
+
 def stream_wave_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Stream the dual-frame deliveries of a folder into the store, labelled
     per year; returns the stored rows."""
     s = _survey(spark, folder)
-    return streams.ingest_stream(s, folder, _store(spark, store), "dual_waves", glob="dual_waves*.parquet")
+    return streams.ingest_stream(s, _delivered(folder), _store(spark, store), "dual_waves")
 
 
 def stream_prevalence_monitor(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Yearly fair-or-poor share kept current while deliveries stream in."""
     s = _survey(spark, folder)
-    return streams.monitor_prevalence(s, folder, _store(spark, store), "dual_waves", glob="dual_waves*.parquet")
+    return streams.monitor_prevalence(s, _delivered(folder), _store(spark, store), "dual_waves")

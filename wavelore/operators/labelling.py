@@ -1,13 +1,15 @@
 """Labelling respondent rows: a readable companion beside every coded column.
 
-Wide form.  Each wave table is joined to a tiny *code-map table* — one row per
-year, one ``map<code, label>`` column per bound variable — and a single
-projection adds ``<VAR>_lbl = map[code_key(VAR)]`` after every bound column.
-The map table is sized by the codebook, not by respondents; it is broadcast
-after its size is checked, so labelling is one narrow stage with no shuffle
-and stays inside whole-stage code generation.  When the codebook is too large
-to ship to every task, each variable is instead labelled by a shuffle join on
-``(year, code)``, which adaptive execution splits where codes are skewed.
+Wide form.  Each wave table is joined to a small *code table* with one row per
+year and one column per bound variable, and a single projection adds
+``<VAR>_lbl`` after every bound column.  The code table is sized by the
+codebook, not by respondents, and is stored as Parquet, so Spark knows its
+size: it is broadcast while that is within Spark's own threshold, which makes
+labelling one narrow stage.  A larger one is joined by shuffle, where adaptive
+execution splits years with many rows.
+
+Codes of a variable are kept in several small maps, chosen by the code's hash,
+so a lookup stays short for long code lists too.
 
 Long form.  ``label_columns`` emits one row per (row, bound variable) with the
 raw value and its label, for coverage and quality reports.
@@ -15,11 +17,11 @@ raw value and its label, for coverage and quality reports.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelore.functions.codes import as_number_sql, code_key, code_key_sql, narrow_sql, quoted
-from wavelore.plans.store import cut_lineage
+from wavelore.functions.codes import as_number_sql, code_key_sql, decimal_text_sql, narrow_sql, quoted
+from wavelore.plans.store import stored_copy
 from wavelore.sources.tables import YEAR_COLUMN
 from wavelore.survey import LABEL_SUFFIX, Survey, year_in
 
@@ -31,12 +33,22 @@ def map_column(var: str) -> str:
 
 
 def code_maps(survey: Survey, variables: list[str]) -> DataFrame:
-    """One row per year with a ``map<code, label>`` column per variable: the
-    sentinel-nulled codes of the format the variable is bound to that year
-    (NULL where unbound)."""
-    per_format = survey.labelling_codebook.groupBy("year", "format").agg(
+    """One row per year with an ``array<map<code, label>>`` column per
+    variable: the sentinel-nulled codes of the format the variable is bound to
+    that year (NULL where unbound).  A code is in the map at its hash modulo
+    the array's length, which is about the root of the number of codes."""
+    codes = survey.labelling_codebook.groupBy("year", "format").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "label"))).alias("codes")
     )
+    parts = F.ceil(F.sqrt(F.size("codes"))).cast("int")
+    per_format = codes.withColumn("parts", parts).select(
+        "year",
+        "format",
+        F.transform(
+            F.sequence(F.lit(0), F.col("parts") - 1),
+            lambda part: F.map_filter("codes", lambda code, _: F.pmod(F.hash(code), F.col("parts")) == part),
+        ).alias("codes"),
+    )
     bound = survey.bindings.where(F.col("format").isNotNull() & F.col("var").isin(variables))
     joined = bound.join(per_format, ["year", "format"])
     return joined.groupBy(F.col("year").alias(MAP_YEAR)).agg(
@@ -48,63 +60,31 @@ def code_maps(survey: Survey, variables: list[str]) -> DataFrame:
 
 
 def survey_code_maps(survey: Survey) -> DataFrame:
-    """The code-map table of every bound variable, computed once per survey
-    and checkpointed (it is sized by the codebook, one row per year)."""
+    """The code table of every bound variable, stored once per survey."""
     maps = survey.derived.get("code_maps")
     if maps is None:
         bound = sorted({v.name for vs in survey.year_variables.values() for v in vs if v.format})
-        maps = cut_lineage(code_maps(survey, bound))
+        maps = stored_copy(code_maps(survey, bound).coalesce(1))
         survey.derived["code_maps"] = maps
     return maps
 
 
-def _label_by_join(survey: Survey, df: DataFrame, var: str, is_text: bool) -> DataFrame:
-    """Label one variable with a shuffle join on (year, code): the path for
-    codebooks too large to broadcast."""
-    codes = (
-        survey.labelling_codebook.join(
-            survey.bindings.where(F.col("var") == var), ["year", "format"]
-        )
-        .select(
-            F.col("year").alias(f"_y_{var}"),
-            F.col("value").alias(f"_k_{var}"),
-            F.col("label").alias(map_column(var)),
-        )
-    )
-    keyed = df.withColumn(f"_key_{var}", code_key(var, is_text))
-    cond = (keyed[YEAR_COLUMN] == codes[f"_y_{var}"]) & (keyed[f"_key_{var}"] == codes[f"_k_{var}"])
-    return keyed.join(codes, cond, "left").drop(f"_y_{var}", f"_k_{var}", f"_key_{var}")
-
-
-def attach_codes(survey: Survey, df: DataFrame, columns: set[str], label_vars: list[str]) -> tuple[DataFrame, bool]:
-    """Make the code maps of ``label_vars`` available on every row of ``df``.
-
-    Returns the frame and whether label columns are map lookups (True) or
-    already-joined labels (False).
-    """
-    present = [v for v in label_vars if v in columns]
+def attach_codes(survey: Survey, df: DataFrame, columns: set[str], label_vars: list[str]) -> DataFrame:
+    """Make the codes of ``label_vars`` available on every row of ``df``."""
+    maps = survey_code_maps(survey)
+    present = [map_column(v) for v in label_vars if v in columns and map_column(v) in maps.columns]
     if not present:
-        return df, True
-    if survey.codes_for(present) <= survey.max_broadcast_codes:
-        maps = survey_code_maps(survey).select(MAP_YEAR, *[map_column(v) for v in present])
-        joined = df.join(F.broadcast(maps), df[YEAR_COLUMN] == maps[MAP_YEAR], "left").drop(MAP_YEAR)
-        return joined, True
-    for v in present:
-        is_text = any(survey.variable_is_text(v).values())
-        df = _label_by_join(survey, df, v, is_text)
-    return df, False
-
-
-def label_sql(var: str, is_text: bool, as_lookup: bool) -> str:
-    """SQL text of the label of ``var`` on a row with its code map attached."""
-    if not as_lookup:
-        return quoted(map_column(var))
-    return f"try_element_at({quoted(map_column(var))}, {code_key_sql(quoted(var), is_text)})"
+        return df
+    maps = maps.select(MAP_YEAR, *present)
+    return df.join(maps, df[YEAR_COLUMN] == maps[MAP_YEAR], "left").drop(MAP_YEAR)
 
 
-def label_expr(var: str, is_text: bool, as_lookup: bool) -> Column:
-    """The label of ``var`` on a row with its code map attached."""
-    return F.expr(label_sql(var, is_text, as_lookup))
+def label_sql(df: DataFrame, var: str, is_text: bool) -> str:
+    """SQL text of the label of ``var`` on a row of ``df`` with codes attached."""
+    if map_column(var) not in df.columns:
+        return "CAST(NULL AS STRING)"
+    codes, key = quoted(map_column(var)), code_key_sql(quoted(var), is_text)
+    return f"try_element_at(get({codes}, pmod(hash({key}), size({codes}))), {key})"
 
 
 def value_sql(var: str, is_text: bool, out_text: bool, guard: str | None, conform: bool = True) -> str:
@@ -122,7 +102,7 @@ def value_sql(var: str, is_text: bool, out_text: bool, guard: str | None, confor
     else:
         val = narrow_sql(f"CAST({col} AS DOUBLE)")
         if out_text:
-            val = f"CAST({val} AS STRING)"
+            val = decimal_text_sql(val)
     return val if guard is None else f"CASE WHEN {guard} THEN {val} END"
 
 
@@ -148,7 +128,7 @@ def labelled_rows(
     parts = []
     waves = survey.tables.waves
     if years is not None:
-        holding = {survey.year_tables.get(int(y)) for y in years}
+        holding = {name for y in years for name in survey.year_tables.get(int(y), ())}
         waves = {n: df for n, df in waves.items() if n in holding} or dict(list(waves.items())[:1])
     for name, df in waves.items():
         if years is not None:
@@ -170,21 +150,21 @@ def label_frame(
     conform: bool = True,
 ) -> DataFrame:
     """Label and conform one frame shaped like wave table ``table`` (a
-    static table or a stream of its deliveries): one broadcast join to the
-    code maps, then one projection to ``columns``."""
+    static table or a stream of its deliveries): one join to the code table,
+    then one projection to ``columns``."""
     types = survey.table_types[table]
     label_vars = [c[: -len(LABEL_SUFFIX)] for c in columns if c.endswith(LABEL_SUFFIX)]
     value_vars = [c for c in columns if c != "YEAR" and not c.endswith(LABEL_SUFFIX)]
     needed = {YEAR_COLUMN} | {v for v in set(value_vars) | set(label_vars) if v in types}
     df = df.select(*sorted(needed))
-    df, as_lookup = attach_codes(survey, df, set(types), label_vars)
+    df = attach_codes(survey, df, set(types), label_vars)
     exprs = []
     for c in columns:
         if c == "YEAR":
             sql = f"CAST({YEAR_COLUMN} AS SMALLINT)"
         elif c.endswith(LABEL_SUFFIX):
             v = c[: -len(LABEL_SUFFIX)]
-            sql = label_sql(v, types[v], as_lookup) if v in types else "CAST(NULL AS STRING)"
+            sql = label_sql(df, v, types[v]) if v in types else "CAST(NULL AS STRING)"
         else:
             out_text = c in text_vars
             if c in types:
@@ -225,7 +205,7 @@ def label_columns(survey: Survey) -> DataFrame:
     for name, df in survey.tables.waves.items():
         types = survey.table_types[name]
         label_vars = [v for v in sorted(types) if survey.bound_years(v)]
-        df, as_lookup = attach_codes(survey, df, set(types), label_vars)
+        df = attach_codes(survey, df, set(types), label_vars)
         cells = []
         for v in label_vars:
             value = F.col(v).try_cast("double") if types[v] else F.col(v).cast("double")
@@ -236,7 +216,7 @@ def label_columns(survey: Survey) -> DataFrame:
                     F.struct(
                         F.lit(v).alias("var"),
                         value.alias("value"),
-                        label_expr(v, types[v], as_lookup).alias("label"),
+                        F.expr(label_sql(df, v, types[v])).alias("label"),
                     ),
                 )
             )

@@ -1,12 +1,12 @@
 """Variable layouts from HTML layout pages.
 
 Tokenising HTML is the one step Spark has no function for, so a small
-``html.parser`` handler runs per document inside ``mapInPandas`` and emits
-every table row as an array of cells, each cell the list of its trimmed text
-pieces.  Everything else is Spark:
+``html.parser`` handler runs per document inside ``mapInPandas``.  It returns
+the rows of the page's layout table, the one with the most ``<tr>`` descendants
+(the first on ties); a row is an array of cells, and a cell the list of its
+trimmed text pieces.  Everything else is Spark, within the page's own row:
 
-* the layout table is the one with the most ``<tr>`` descendants (the first
-  on ties); its first row, lower-cased, is the header;
+* the first row, lower-cased, is the header;
 * each role takes the leftmost header containing one of its candidates, tried
   in order; if var, start or length stays unmatched, all roles go by
   position;
@@ -23,12 +23,13 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wavelore.functions.text import lenient_int
-from wavelore.workers import ship_package
+from wavelore.workers import send_by_value
+
+send_by_value(__name__)
 
 # Header candidates per role, tried in this order.
 ROLE_CANDIDATES: dict[str, tuple[str, ...]] = {
@@ -51,16 +52,7 @@ POSITIONAL_ROLES: dict[str, tuple[int | None, ...]] = {
 
 VAR_NAME_PATTERN = r"^[A-Z_][A-Z0-9_]*$"
 
-CELLS_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("tables", T.IntegerType()),
-        T.StructField("table_idx", T.IntegerType()),
-        T.StructField("tr_count", T.IntegerType()),
-        T.StructField("row_idx", T.IntegerType()),
-        T.StructField("cells", T.ArrayType(T.ArrayType(T.StringType()))),
-    ]
-)
+PAGE_SCHEMA = "year smallint, path string, tables int, rows array<array<array<string>>>"
 
 
 class _TableCells(HTMLParser):
@@ -105,49 +97,36 @@ class _TableCells(HTMLParser):
                     obj.append(piece)
 
 
-def _document_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _page_tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for path, text in zip(batch["path"], batch["text"]):
+        found = []
+        for text in batch["text"]:
             parser = _TableCells()
             parser.feed(text or "")
             parser.close()
-            if not parser.tables:
-                out.append((path, 0, None, None, None, None))
-            for t_idx, rows in enumerate(parser.tables):
-                if not rows:
-                    out.append((path, len(parser.tables), t_idx, 0, None, None))
-                for r_idx, cells in enumerate(rows):
-                    out.append((path, len(parser.tables), t_idx, len(rows), r_idx, cells))
-        yield pd.DataFrame(out, columns=[f.name for f in CELLS_SCHEMA.fields])
-
-
-def table_rows(pages: DataFrame) -> DataFrame:
-    """Rows of every table of every page: ``path, tables, table_idx,
-    tr_count, row_idx, cells``.  A page without tables gives one row with
-    ``tables = 0``."""
-    ship_package(pages.sparkSession)
-    return pages.select("path", "text").mapInPandas(_document_cells, CELLS_SCHEMA)
-
-
-def _main_tables(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("path").agg(
-        F.max("tables").alias("tables"),
-        F.min_by("table_idx", F.struct(-F.col("tr_count"), F.col("table_idx"))).alias("main_idx"),
-        F.max("tr_count").alias("main_rows"),
-    )
+            found.append(parser.tables)
+        yield pd.DataFrame(
+            {
+                "year": batch["year"],
+                "path": batch["path"],
+                "tables": [len(tables) for tables in found],
+                "rows": [max(tables, key=len, default=[]) for tables in found],
+            }
+        )
+
+
+def page_tables(pages: DataFrame) -> DataFrame:
+    """The layout table of every page: ``year, path, tables, rows, error``;
+    ``error`` names what is malformed (no table, or no row in the layout table)
+    and is NULL for a usable page."""
+    found = pages.select(F.col("year").cast("smallint").alias("year"), "path", "text").mapInPandas(_page_tables, PAGE_SCHEMA)
+    error = F.when(F.col("tables") == 0, "no table").when(F.size("rows") == 0, "no row")
+    return found.withColumn("error", error)
 
 
 def layout_status(pages: DataFrame) -> DataFrame:
-    """Per page: ``path, error`` where ``error`` names what is malformed (no
-    table, or no row in the layout table) and is NULL for a usable page."""
-    main = _main_tables(table_rows(pages))
-    return main.select(
-        "path",
-        F.when(F.col("tables") == 0, F.lit("no table"))
-        .when(F.col("main_rows") == 0, F.lit("no row"))
-        .alias("error"),
-    )
+    """Per page: ``path, error`` (see ``page_tables``)."""
+    return page_tables(pages).select("path", "error")
 
 
 def _role_position(headers: Column, candidates: tuple[str, ...]) -> Column:
@@ -183,54 +162,38 @@ def layout_table(pages: DataFrame, fail_on_malformed: bool = True, keep_path: bo
     naming its path, unless ``fail_on_malformed`` is False, in which case it
     just gives no rows.
     """
-    rows = table_rows(pages)
-    main = _main_tables(rows)
+    found = page_tables(pages)
     if fail_on_malformed:
-        bad = F.when(F.col("tables") == 0, F.concat(F.lit("no table in layout page "), F.col("path"))).when(
-            F.col("main_rows") == 0, F.concat(F.lit("no row in layout table of "), F.col("path"))
+        message = F.concat("error", F.lit(" in layout page "), "path")
+        found = found.withColumn(
+            "rows", F.when(F.col("error").isNull(), F.col("rows")).otherwise(F.raise_error(message).cast("array<array<array<string>>>"))
         )
-        main = main.withColumn(
-            "main_idx", F.when(bad.isNull(), F.col("main_idx")).otherwise(F.raise_error(bad).cast("int"))
-        )
-    picked = rows.join(main.select("path", "main_idx"), "path").where(F.col("table_idx") == F.col("main_idx"))
-
-    headers = picked.where(F.col("row_idx") == 0).select(
-        "path",
-        F.transform("cells", lambda c: F.lower(F.array_join(c, ""))).alias("headers"),
-    )
+    headers = F.transform(F.get("rows", F.lit(0)), lambda c: F.lower(F.array_join(c, "")))
+    found = found.where(F.size("rows") > 1).withColumn("headers", headers)
     n = F.size("headers")
     named = {role: _role_position(F.col("headers"), cands) for role, cands in ROLE_CANDIDATES.items()}
     by_name = named["var"].isNotNull() & named["start"].isNotNull() & named["length"].isNotNull()
-    roles = headers.select(
-        "path",
-        *[F.when(by_name, named[r]).otherwise(_positional(n, r)).alias(f"{r}_pos") for r in ROLE_CANDIDATES],
-    )
+    found = found.withColumns({f"{r}_pos": F.when(by_name, named[r]).otherwise(_positional(n, r)) for r in ROLE_CANDIDATES})
+
+    def entry(cells: Column) -> Column:
+        def text(role: str) -> Column:
+            return _cell_text(cells, F.col(f"{role}_pos"))
+
+        return F.struct(
+            F.upper(text("var")).alias("var"),
+            lenient_int(text("start")).alias("start"),
+            lenient_int(text("length")).alias("length"),
+            F.nullif(text("label"), F.lit("")).alias("label"),
+            F.nullif(text("section"), F.lit("")).alias("section"),
+            F.size(cells).alias("cells"),
+        )
 
-    data = picked.where(F.col("row_idx") >= 1).join(roles, "path")
-    cells = F.col("cells")
-
-    def text(role: str) -> Column:
-        return _cell_text(cells, F.col(f"{role}_pos"))
-
-    var = F.upper(text("var"))
-    kept = data.select(
-        "path",
-        "row_idx",
-        var.alias("var"),
-        lenient_int(text("start")).alias("start"),
-        lenient_int(text("length")).alias("length"),
-        F.nullif(text("label"), F.lit("")).alias("label"),
-        F.nullif(text("section"), F.lit("")).alias("section"),
-        F.size(cells).alias("_n"),
-    ).where(
-        (F.col("_n") >= 2)
-        & F.col("var").rlike(VAR_NAME_PATTERN)
-        & F.col("start").isNotNull()
-        & F.col("length").isNotNull()
-    )
-    years = pages.select("path", F.col("year").cast("smallint").alias("year"))
-    ordinal = F.row_number().over(Window.partitionBy("path").orderBy("row_idx")).cast("int")
+    def usable(e: Column) -> Column:
+        named = (e["cells"] >= 2) & e["var"].rlike(VAR_NAME_PATTERN)
+        return named & e["start"].isNotNull() & e["length"].isNotNull()
+
+    entries = F.filter(F.transform(F.slice("rows", 2, F.size("rows")), entry), usable)
     lead = ["path"] if keep_path else []
-    return kept.join(years, "path").select(
-        *lead, "year", ordinal.alias("ordinal"), "var", "start", "length", "label", "section"
+    return found.select("path", "year", F.posexplode(entries).alias("place", "entry")).select(
+        *lead, "year", (F.col("place") + 1).alias("ordinal"), "entry.var", "entry.start", "entry.length", "entry.label", "entry.section"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wavelore.functions.codes import as_number_sql, code_key_sql, is_sentinel, quoted
 from wavelore.operators.weighted import respondents_by_year
+from wavelore.plans.store import stored_copy
 from wavelore.sources.manifest import expected_records, manifest_years
 from wavelore.sources.tables import YEAR_COLUMN
 from wavelore.survey import Survey, year_in
@@ -28,15 +29,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def resent_records(waves: dict[str, DataFrame]) -> DataFrame:
     """Re-sent copies per yearly file: ``YEAR, rows, copies`` where copies
     are rows identical in every column to an earlier row of the same file
-    (NULL equals NULL, NaN equals NaN)."""
+    (NULL equals NULL, NaN equals NaN).
+
+    Identical rows share their case number, so only rows whose case number
+    recurs within the year are compared in full; the recurring numbers are
+    stored first, which lets Spark broadcast them when they are few."""
     parts = []
+    year = F.col(YEAR_COLUMN).cast("smallint").alias("YEAR")
     for df in waves.values():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            groups.groupBy(F.col(YEAR_COLUMN).cast("smallint").alias("YEAR")).agg(
-                F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("copies")
-            )
-        )
+        cases = df.groupBy(YEAR_COLUMN, "CASEID").agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(cases.groupBy(year).agg(F.sum("_n").alias("rows"), F.lit(0).alias("copies")))
+        again = stored_copy(cases.where("_n > 1").select(F.col(YEAR_COLUMN).alias("_y"), F.col("CASEID").alias("_c")))
+        same = df[YEAR_COLUMN].eqNullSafe(again["_y"]) & df["CASEID"].eqNullSafe(again["_c"])
+        groups = df.join(again, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(groups.groupBy(year).agg(F.lit(0).alias("rows"), F.sum(F.col("_n") - 1).alias("copies")))
     return _union(parts).groupBy("YEAR").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("copies").cast("bigint").alias("copies")
     ).orderBy("YEAR")
@@ -151,9 +157,10 @@ def type_conflicts(survey: Survey) -> DataFrame:
     ``var, text_years, numeric_years`` (ascending years)."""
     spark = survey.spark
     rows = []
-    for year, table in survey.year_tables.items():
-        for var, is_text in survey.table_types[table].items():
-            rows.append((int(year), var, bool(is_text)))
+    for year, tables in survey.year_tables.items():
+        for table in tables:
+            for var, is_text in survey.table_types[table].items():
+                rows.append((int(year), var, bool(is_text)))
     kinds = spark.createDataFrame(rows, "year smallint, var string, is_text boolean")
     present = survey.variables.select("year", "var").distinct()
     typed = present.join(kinds, ["year", "var"])
@@ -202,9 +209,10 @@ def label_drift(value_labels: DataFrame) -> DataFrame:
 def describe_codes(value_labels: DataFrame, var: str = "AGEYRS", year: int = 2016) -> DataFrame:
     """A format's codes in one year: integer codes in numeric order, then
     range, text and padded keys by text."""
+    integer = F.when(F.col("value").rlike("^(0|-?[1-9][0-9]*)$"), F.col("value").cast("decimal(38,0)"))
     return (
         value_labels.where((F.col("var") == var) & (F.col("year") == year))
-        .select("value", "label", F.col("value").try_cast("bigint").alias("_n"))
+        .select("value", "label", integer.alias("_n"))
         .orderBy(F.col("_n").asc_nulls_last(), F.col("value"))
         .select("value", "label")
     )

@@ -7,6 +7,7 @@ exactly its own variables, and the code keys that labelling would look up.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,30 @@ def wave_scan_raw(survey: Survey, year: int) -> DataFrame:
     """One year's delivered rows: the variables its file lists, in file
     order, upper-cased names, values untouched (NaN kept), no YEAR column.
 
-    Reads only the table holding the year, filtered on the year (the filter
-    reaches the Parquet scan), so the result does not depend on task
-    splits.
+    Reads only the tables holding the year, filtered on the year (the filter
+    reaches the Parquet scan).  A variable that only some of them hold as text
+    is text.
     """
-    table = survey.year_tables.get(int(year))
-    names = [v.name for v in survey.year_variables.get(int(year), [])]
-    if table is None:
-        schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+    variables = survey.year_variables.get(int(year), [])
+    tables = survey.year_tables.get(int(year), ())
+    if not tables:
+        schema = T.StructType([T.StructField(v.name, T.DoubleType()) for v in variables])
         return survey.spark.createDataFrame([], schema)
-    df = survey.tables.waves[table]
-    have = {c.upper(): c for c in df.columns}
-    return df.where(F.col(YEAR_COLUMN) == int(year)).select(
-        *[(F.col(have[n]) if n in have else F.lit(None).cast("double")).alias(n) for n in names]
-    )
+    parts = []
+    for table in tables:
+        df = survey.tables.waves[table]
+        have = {c.upper(): c for c in df.columns}
+        parts.append(
+            df.where(F.col(YEAR_COLUMN) == int(year)).select(
+                *[
+                    (F.col(have[v.name]) if v.name in have else F.lit(None))
+                    .cast("string" if v.is_text else "double")
+                    .alias(v.name)
+                    for v in variables
+                ]
+            )
+        )
+    return reduce(DataFrame.union, parts)
 
 
 def code_keys(

@@ -142,19 +142,26 @@ def weighted_prevalence_by_state(
     not labels, select the rows, so label case and unbound years do not
     matter; ``state`` is the province's label in that year (NULL possible).
     """
-    columns = ["YEAR", province, province + LABEL_SUFFIX, variable, DUAL_WEIGHT, LANDLINE_WEIGHT]
+    columns = ["YEAR", province, variable, DUAL_WEIGHT, LANDLINE_WEIGHT]
     rows = labelled_rows(survey, columns, conform=False)
     x = F.col(variable)
     w = F.when(F.col("YEAR") >= first_dual_year, F.col(DUAL_WEIGHT)).otherwise(F.col(LANDLINE_WEIGHT))
     kept = rows.where(x.isin([float(c) for c in valid_codes]))
     hit = x.isin([float(c) for c in hit_codes])
+    names = (
+        survey.bindings.where(F.col("var") == province)
+        .join(survey.labelling_codebook, ["year", "format"])
+        .select(F.col("year").alias("YEAR"), F.col("value").alias("code"), F.col("label").alias("state"))
+    )
     return (
         kept.groupBy(F.col(province).cast("int").alias("province"), "YEAR")
         .agg(
-            F.first(F.col(province + LABEL_SUFFIX), ignorenulls=True).alias("state"),
             F.count(F.lit(1)).alias("n"),
             (F.lit(100.0) * F.sum(F.when(hit, w).otherwise(F.lit(0.0))) / F.sum(w)).alias("pct"),
         )
+        .withColumn("code", F.col("province").cast("string"))
+        .join(names, ["YEAR", "code"], "left")
+        .select("province", "YEAR", "state", "n", "pct")
         .orderBy("YEAR", "province")
     )
 

@@ -8,8 +8,8 @@
 * ``full_build`` rebuilds every manifest year and publishes the lookup
   tables and the catalog.
 * ``incremental_load`` loads only years without complete output.
-* ``publish_catalog`` registers one view per stored year, the all-years
-  view and the lookup tables.
+* ``publish_catalog`` writes the lookup tables; ``open_store`` registers them,
+  one view per stored year and the all-years view in any session.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wavelore.functions.codes import quoted
 from wavelore.operators.codebook import value_labels
 from wavelore.operators.labelling import labelled_rows, unify_waves
 from wavelore.operators.layout import layout_table
@@ -31,32 +32,42 @@ from wavelore.sources.manifest import label_source_per_year, manifest_years
 from wavelore.survey import LABEL_SUFFIX, Survey
 
 VIEW_PREFIX = "survey"
+LOOKUPS = ("variable_labels", "value_labels")
+SUMMARY = "build_summary"
+COPY = "survey_table"
 CONCURRENT_WRITES = 8
-
-
 YEAR_PART = "year_part"
 
 
 def _schema_groups(survey: Survey, years: Iterable[int]) -> list[list[int]]:
-    """Years grouped by stored shape: same table, same columns, same types."""
+    """Years that have rows, grouped by stored shape: same tables, same
+    columns, same types."""
     groups: dict[tuple, list[int]] = {}
-    for y in sorted({int(v) for v in years}, reverse=True):
+    for y in sorted({int(v) for v in years} & set(survey.year_tables), reverse=True):
         text = tuple(v.name for v in survey.year_variables.get(y, []) if v.is_text)
-        key = (survey.year_tables.get(y), tuple(survey.year_columns(y)), text)
+        key = (survey.year_tables[y], tuple(survey.year_columns(y)), text)
         groups.setdefault(key, []).append(y)
     return list(groups.values())
 
 
+def store_rows(rows: DataFrame, root: str, batch: str | None = None) -> None:
+    """Write labelled rows into one folder per year and log them.  Rows are
+    first brought together by year in partitions of even size, so that no task
+    writes a file for every year and a large year is written by many tasks."""
+    spark = rows.sparkSession
+    folder = st.versioned(root, st.WAVES)
+    even = rows.withColumn(YEAR_PART, F.col("YEAR")).hint("rebalance", F.col(YEAR_PART))
+    st.write_parquet(even, folder, partition=YEAR_PART)
+    st.record_years(spark, root, folder, YEAR_PART, batch)
+
+
 def load_group(survey: Survey, root: str, years: list[int]) -> None:
     """Label, conform and store years of one shape with a single job (one
-    scan of their table), one folder per year, then log each as complete."""
+    scan of their tables)."""
     first = years[0]
     cols = survey.year_columns(first)
     text_vars = {v.name for v in survey.year_variables.get(first, []) if v.is_text}
-    rows = labelled_rows(survey, cols, years=years, text_vars=text_vars)
-    folder = f"{st.waves_folder(root)}/{st.new_version()}"
-    st.write_parquet(rows.withColumn(YEAR_PART, F.col("YEAR")), folder, partition=YEAR_PART)
-    st.record_group_complete(survey.spark, root, folder, YEAR_PART)
+    store_rows(labelled_rows(survey, cols, years=years, text_vars=text_vars), root)
 
 
 def load_year(survey: Survey, root: str, year: int) -> None:
@@ -80,7 +91,7 @@ def load_years(survey: Survey, root: str, years: Iterable[int], workers: int = C
 def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """Rows per stored year: ``year, rows``, reading only the YEAR column."""
     current = st.current_paths(spark, root)
-    paths = [current[int(y)] for y in sorted(years) if int(y) in current]
+    paths = [p for y in sorted(years) for p in current.get(int(y), [])]
     if not paths:
         return spark.createDataFrame([], "year smallint, rows bigint")
     return (
@@ -90,23 +101,13 @@ def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFra
     )
 
 
-_VERSION_FRAMES: dict[str, DataFrame] = {}
-
-
-def _read_version(spark: SparkSession, path: str) -> DataFrame:
-    # version folders never change once logged, so their frames can be reused
-    if path not in _VERSION_FRAMES:
-        _VERSION_FRAMES[path] = spark.read.parquet(path)
-    return _VERSION_FRAMES[path]
-
-
 def year_frames(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, DataFrame]:
-    """Each stored year (current version) read with its own schema; footers
-    of several years are read concurrently."""
+    """Each stored year read with its own schema; footers of several years are
+    read concurrently."""
     current = st.current_paths(spark, root)
     wanted = [int(y) for y in years if int(y) in current]
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        frames = list(pool.map(lambda y: _read_version(spark, current[y]), wanted))
+        frames = list(pool.map(lambda y: st.read_parts(spark, current[y]), wanted))
     return dict(zip(wanted, frames))
 
 
@@ -142,7 +143,7 @@ def stored_unified(spark: SparkSession, root: str, years: Iterable[int]) -> Data
     parts = []
     for group_years in groups.values():
         schema = frames[group_years[0]].schema
-        df = spark.read.schema(schema).parquet(*[current[y] for y in group_years])
+        df = spark.read.schema(schema).parquet(*[p for y in group_years for p in current[y]])
         have = set(df.columns)
         parts.append(
             df.select(*[(F.col(c) if c in have else F.lit(None)).cast(types[c]).alias(c) for c in order])
@@ -168,50 +169,60 @@ def lookup_tables(survey: Survey) -> tuple[DataFrame, DataFrame]:
     return survey.derived["lookups"]
 
 
-def _write_table(df: DataFrame, root: str, name: str) -> str:
-    return st.write_parquet(df, st.versioned(root, name))
-
-
-def publish_catalog(survey: Survey, root: str, years: Iterable[int]) -> DataFrame:
-    """Register the catalog over stored years and report table sizes:
-    ``table_name, rows``.
-
-    Views: ``survey_<year>`` per year (its own columns), ``survey`` (all
-    years), ``variable_labels`` and ``value_labels`` (written to the store
-    first, so the views do not re-parse documents).
-    """
-    spark = survey.spark
-    years = sorted({int(y) for y in years}, reverse=True)
-    for y, df in year_frames(spark, root, years).items():
+def _register(spark: SparkSession, root: str, years: Iterable[int]) -> list[int]:
+    """Create a view per stored year among ``years``, one over all of them, and
+    one per lookup table; returns the years found."""
+    frames = year_frames(spark, root, years)
+    for y, df in frames.items():
         df.createOrReplaceTempView(f"{VIEW_PREFIX}_{y}")
-    stored_unified(spark, root, years).createOrReplaceTempView(VIEW_PREFIX)
-    var_labels, val_labels = lookup_tables(survey)
-    for name, df in (("variable_labels", var_labels), ("value_labels", val_labels)):
-        spark.read.parquet(_write_table(df, root, name)).createOrReplaceTempView(name)
-    per_year = stored_rows(spark, root, years).select(
-        F.concat(F.lit(VIEW_PREFIX + "_"), F.col("year").cast("string")).alias("table_name"), "rows"
-    )
-    total = per_year.agg(F.sum("rows").alias("rows")).select(F.lit(VIEW_PREFIX).alias("table_name"), "rows")
-    lookups = [
-        spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-        for n in ("variable_labels", "value_labels")
-    ]
-    out = per_year.unionByName(total)
-    for df in lookups:
-        out = out.unionByName(df)
+    if frames:
+        stored_unified(spark, root, frames).createOrReplaceTempView(VIEW_PREFIX)
+    for name in LOOKUPS:
+        table = st.read_stored_table(spark, root, name)
+        if table is not None:
+            table.createOrReplaceTempView(name)
+    return sorted(frames, reverse=True)
+
+
+def open_store(spark: SparkSession, root: str) -> list[int]:
+    """Register the tables of a finished store in this session, without the
+    survey's inputs: ``survey_<year>``, ``survey``, ``variable_labels`` and
+    ``value_labels``.  Returns the stored years, newest first."""
+    return _register(spark, root, st.current_paths(spark, root))
+
+
+def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """``table_name, rows`` of every table that ``open_store`` registers."""
+    years = sorted(st.current_paths(spark, root))
+    per_year = stored_rows(spark, root, years)
+    out = per_year.select(F.concat(F.lit(f"{VIEW_PREFIX}_"), F.col("year").cast("string")).alias("table_name"), "rows")
+    out = out.unionByName(per_year.select(F.lit(VIEW_PREFIX).alias("table_name"), "rows").groupBy("table_name").agg(F.sum("rows").alias("rows")))
+    for name in LOOKUPS:
+        table = st.read_stored_table(spark, root, name)
+        if table is not None:
+            out = out.unionByName(table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     return out.select("table_name", F.col("rows").cast("bigint").alias("rows"))
 
 
-def summary_rows(survey: Survey, root: str, years: Iterable[int]) -> DataFrame:
+def publish_catalog(survey: Survey, root: str) -> DataFrame:
+    """Write the lookup tables, register all tables of the store and report
+    their sizes: ``table_name, rows``."""
+    for name, df in zip(LOOKUPS, lookup_tables(survey)):
+        st.write_table(df, root, name)
+    open_store(survey.spark, root)
+    return table_sizes(survey.spark, root)
+
+
+def summary_rows(survey: Survey, root: str) -> DataFrame:
     """The four build facts: ``key, value`` for years_loaded, expected_rows,
     loaded_rows and distinct_columns."""
     spark = survey.spark
-    years = sorted({int(y) for y in years})
+    years = sorted(st.current_paths(spark, root))
     expected = (
-        survey.tables.manifest.where((F.col("kind") == "xpt_zip") & F.col("year").isin(years))
+        survey.tables.manifest.where(F.col("kind") == "xpt_zip")
         .select("year", "records")
         .distinct()
-        .agg(F.coalesce(F.sum(F.coalesce("records", F.lit(0))), F.lit(0)).cast("bigint").alias("v"))
+        .agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("v"))
     )
     loaded = stored_rows(spark, root, years).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("v"))
     columns = {f.name for schema in year_schemas(spark, root, years).values() for f in schema.fields}
@@ -224,33 +235,44 @@ def summary_rows(survey: Survey, root: str, years: Iterable[int]) -> DataFrame:
     ).unionByName(loaded.select(F.lit("loaded_rows").alias("key"), F.col("v").cast("string").alias("value")))
 
 
-def record_summary(survey: Survey, root: str, years: Iterable[int]) -> DataFrame:
-    """Write the build summary with the build time beside it; returns the
-    four summary rows as written."""
-    rows = summary_rows(survey, root, years)
-    stamped = rows.unionByName(
-        survey.spark.range(1).select(
-            F.lit("built_at").alias("key"), F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("value")
-        )
-    )
-    path = _write_table(stamped.coalesce(1), root, "build_summary")
-    survey.derived["summary_path"] = path
-    return survey.spark.read.parquet(path).where(F.col("key") != "built_at")
+def record_summary(survey: Survey, root: str) -> None:
+    """Write the build summary with the build time beside it."""
+    built_at = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+    stamp = survey.spark.range(1).select(F.lit("built_at").alias("key"), built_at.alias("value"))
+    st.write_table(summary_rows(survey, root).unionByName(stamp).coalesce(1), root, SUMMARY)
+
+
+def build_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded build facts: ``key, value`` (see ``summary_rows``)."""
+    return st.read_stored_table(spark, root, SUMMARY).where(F.col("key") != "built_at")
+
+
+def complete_build(survey: Survey, root: str) -> None:
+    """Build what the store lacks: manifest years that have rows but are not
+    stored, and the lookup tables and summary if there was any such year."""
+    stored = {int(r["year"]) for r in st.completed(survey.spark, root).collect()}
+    wanted = {int(r["year"]) for r in manifest_years(survey.tables.manifest).collect()}
+    missing = (wanted & set(survey.year_tables)) - stored
+    if missing or st.read_stored_table(survey.spark, root, SUMMARY) is None:
+        load_years(survey, root, missing)
+        publish_catalog(survey, root)
+        record_summary(survey, root)
 
 
 def full_build(survey: Survey, root: str) -> DataFrame:
     """Rebuild every manifest year, then publish lookups and catalog.
 
     Returns one row per manifest year: ``year, rows, stored_columns,
-    labelled_columns, label_source``.
+    labelled_columns, label_source``; a year whose data has not arrived has 0
+    rows and is not stored.
     """
     spark = survey.spark
     years = [int(r["year"]) for r in manifest_years(survey.tables.manifest).collect()]
     # parse every codebook document; a malformed layout page fails here naming its path
     lookup_tables(survey)
     load_years(survey, root, years)
-    survey.derived["catalog"] = st.cut_lineage(publish_catalog(survey, root, years))
-    record_summary(survey, root, years)
+    publish_catalog(survey, root)
+    record_summary(survey, root)
     shape = spark.createDataFrame(
         [
             (
@@ -266,7 +288,7 @@ def full_build(survey: Survey, root: str) -> DataFrame:
     return (
         shape.join(stored_rows(spark, root, years), "year", "left")
         .join(sources, "year", "left")
-        .select("year", F.col("rows").cast("bigint").alias("rows"), "stored_columns", "labelled_columns", "label_source")
+        .select("year", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "stored_columns", "labelled_columns", "label_source")
         .orderBy("year")
     )
 
@@ -275,23 +297,22 @@ def incremental_load(survey: Survey, root: str, earlier: DataFrame | None = None
     """Load only manifest years without complete stored output.
 
     ``earlier`` is a file list from a previous run (``year, path,
-    file_bytes, complete, written_at``).  Returns one row per manifest year:
-    ``year, action, rows`` with action ``skip`` or ``load``; rows is NULL
-    for skipped years.  Stored years missing from the manifest are ignored.
+    file_bytes, complete, written_at``); its complete years are taken into the
+    store's log as they are.  Returns one row per manifest year: ``year,
+    action, rows`` with action ``skip``, ``load``, or ``no data`` for a year
+    whose data has not arrived; rows is NULL unless loaded.  Stored years
+    missing from the manifest are ignored.
     """
     spark = survey.spark
     years = manifest_years(survey.tables.manifest)
-    done = st.completed(spark, root, earlier)
-    pending = [int(r["year"]) for r in years.join(done, "year", "left_anti").collect()]
-    load_years(survey, root, pending)
-    loaded = stored_rows(spark, root, pending)
+    if earlier is not None:
+        st.adopt_files(spark, root, earlier.join(years, "year", "left_semi"))
+    pending = [int(r["year"]) for r in years.join(st.completed(spark, root), "year", "left_anti").collect()]
+    loaded = load_years(survey, root, pending)
+    action = F.when(F.col("year").isin(loaded), "load").when(F.col("year").isin(pending), "no data").otherwise("skip")
     return (
-        years.join(loaded, "year", "left")
-        .select(
-            "year",
-            F.when(F.col("year").isin(pending), "load").otherwise("skip").alias("action"),
-            F.when(F.col("year").isin(pending), F.col("rows")).cast("bigint").alias("rows"),
-        )
+        years.join(stored_rows(spark, root, loaded), "year", "left")
+        .select("year", action.alias("action"), F.col("rows").cast("bigint").alias("rows"))
         .orderBy("year")
     )
 
@@ -317,17 +338,18 @@ def column_catalog(spark: SparkSession, root: str, years: Iterable[int]) -> Data
     return spark.createDataFrame(rows, "year smallint, ordinal int, column string, type string").orderBy("year", "ordinal")
 
 
-def materialize(survey: Survey, path: str) -> DataFrame:
+def materialize(survey: Survey, root: str, view: str | None = None) -> DataFrame:
     """Copy the all-years labelled table into a self-contained table
-    partitioned by YEAR under ``path``; each run writes a new version that
-    supersedes earlier copies (nothing is appended to them).  Returns the
-    copy with the columns in their original order and YEAR as smallint."""
+    partitioned by YEAR.  The new copy becomes the store's current one in place
+    of any earlier copy, and the catalog's view ``view``, if named, shows it.
+    Returns it with the columns in their original order and YEAR as smallint."""
+    spark = survey.spark
     unified = unify_waves(survey)
-    columns = unified.columns
-    target = st.versioned(path, "copy")
-    st.write_parquet(unified, target, partition="YEAR")
-    back = survey.spark.read.parquet(target)
-    return back.select(*[F.col(c).cast("smallint").alias(c) if c == "YEAR" else F.col(c) for c in columns])
+    path = st.write_table(unified.hint("rebalance", F.col("YEAR")), root, COPY, partition="YEAR")
+    columns = [f"CAST({quoted(c)} AS SMALLINT) AS YEAR" if c == "YEAR" else quoted(c) for c in unified.columns]
+    if view:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS SELECT {', '.join(columns)} FROM parquet.{quoted(path)}")
+    return spark.read.parquet(path).selectExpr(*columns)
 
 
 def wave_write(survey: Survey, root: str, year: int, force: bool = False) -> DataFrame:

@@ -1,17 +1,17 @@
-"""The wave store: one Parquet folder per year, plus a completion log.
+"""The wave store: labelled rows by year, lookup tables, and a log of both.
 
 Layout under a store root::
 
-    waves/<year>/          labelled rows of one year, zstd Parquet
-    state/<year>-<id>/     completion log: year, path, file_bytes,
-                           complete, written_at (one folder per write, so
-                           concurrent year writes never share a staging
-                           folder)
+    waves/<version>/year_part=<year>/   rows written by one job, zstd Parquet
+    <name>/<version>/                   one copy of a lookup table
+    state/<version>/                    log entries of one write
 
-A year counts as stored only when the log holds entries for it.  Entries
-are appended after the year's write job has committed, so a run stopped
-half-way leaves the year pending and the next run rewrites it.  Writing a year replaces that year's
-folder only; other years are never touched.
+A write is visible only through the log, which is appended to after the write
+has committed.  A run stopped half-way therefore leaves nothing behind that a
+reader would see.  A full write of a year supersedes everything logged for it
+before; a batch is added to what the year holds.  A batch that is written again
+after a stop counts once, by its latest copy.  No file is ever changed or
+removed; ``superseded`` lists the folders that nothing reads any more.
 
 Store roots live on the cluster's shared file system.  ``work_root`` takes
 the folder the session names in ``spark.checkpoint.dir``; only a local
@@ -24,7 +24,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,8 @@ STATE_SCHEMA = T.StructType(
         T.StructField("complete", T.BooleanType()),
         T.StructField("written_at", T.TimestampType()),
         T.StructField("version", T.StringType()),
+        T.StructField("output", T.StringType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -70,6 +73,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Write a small derived table to the work folder and continue from there.
+    Unlike after a checkpoint, Spark then knows the table's size and can decide
+    by it whether to broadcast."""
+    spark = df.sparkSession
+    path = write_parquet(df, versioned(work_root(spark), "derived"))
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_store(spark: SparkSession, name: str = "store") -> str:
     """A fresh, empty store folder under the session's work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -94,66 +106,140 @@ def write_parquet(df: DataFrame, path: str, partition: str | None = None) -> str
     return path
 
 
-def waves_folder(root: str) -> str:
-    return f"{root.rstrip('/')}/{WAVES}"
-
-
-def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """The current version folder of every logged year."""
-    log = state_log(spark, root)
-    latest = log.groupBy("year").agg(F.max_by("version", "written_at").alias("version"))
-    return {int(r["year"]): r["version"] for r in latest.collect()}
+def current_paths(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """The folders (or files) holding each stored year: its last full write and
+    the batches added since."""
+    batch, at = F.col("batch"), F.col("written_at")
+    year, writes = Window.partitionBy("year"), Window.partitionBy("year", "batch")
+    current = (
+        state_log(spark, root)
+        .where(F.col("output") == WAVES)
+        .select(
+            "year",
+            "version",
+            batch,
+            at,
+            F.max(F.when(batch.isNull(), at)).over(year).alias("full"),
+            # a repeated batch keeps the place of its first copy and the rows of its last
+            F.min(at).over(writes).alias("first"),
+            F.max(at).over(writes).alias("last"),
+        )
+        .where((at == F.col("last")) & (batch.isNull() | F.col("full").isNull() | (F.col("first") > F.col("full"))))
+    )
+    paths: dict[int, list[str]] = {}
+    for r in current.select("year", "version").distinct().orderBy("year", "version").collect():
+        paths.setdefault(int(r["year"]), []).append(r["version"])
+    return paths
 
 
-def year_path(spark: SparkSession, root: str, year: int) -> str:
-    """Folder of a stored year's current version."""
+def read_year(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """One stored year with its own schema."""
     paths = current_paths(spark, root)
     if int(year) not in paths:
         raise FileNotFoundError(f"year {year} is not stored under {root}")
-    return paths[int(year)]
+    return read_parts(spark, paths[int(year)])
 
 
-def read_year(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """One stored year (current version) with its own schema."""
-    return spark.read.parquet(year_path(spark, root, year))
+_SCHEMAS: dict[tuple[str, ...], T.StructType] = {}
 
 
-def year_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Data files of a folder: ``path, length`` (contents are not read)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(folder)
-        .select("path", "length")
-    )
+def read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Folders of one year read together; batches may hold further columns.
+    Stored folders never change, so their footers are read once."""
+    key = tuple(paths)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(*paths)
 
 
-def state_log(spark: SparkSession, root: str) -> DataFrame:
-    """The completion log of a store (empty when nothing was recorded)."""
-    path = f"{root.rstrip('/')}/{STATE}/*"
+def read_written(spark: SparkSession, paths: str, schema: T.StructType | str) -> DataFrame:
+    """What jobs wrote below a path pattern; no rows when nothing was written yet."""
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
-    except Exception as err:  # a store without a log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        raise
+        return spark.read.schema(schema).parquet(paths)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def state_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log of a store (empty when nothing was recorded)."""
+    return read_written(spark, f"{root.rstrip('/')}/{STATE}/*", STATE_SCHEMA)
+
 
+def _log(entries: DataFrame, root: str) -> None:
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields]
+    write_parquet(entries.select(*columns).coalesce(1), versioned(root, STATE))
 
-def record_group_complete(spark: SparkSession, root: str, folder: str, partition: str) -> None:
+
+def record_years(spark: SparkSession, root: str, folder: str, partition: str, batch: str | None = None) -> None:
     """Log every file of a freshly written folder holding one subfolder per
-    year (``<partition>=<year>``) as complete, in one job; each subfolder
-    becomes its year's current version."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    entries = files.select(
-        F.col(partition).cast("smallint").alias("year"),
-        F.col("path"),
-        F.col("length").cast("bigint").alias("file_bytes"),
+    year (``<partition>=<year>``), in one job.  Each subfolder supersedes its
+    year's earlier rows, or is added to them as ``batch``."""
+    files = read_written_files(spark, folder)
+    year = F.regexp_extract("path", f"{partition}=(-?[0-9]+)", 1)
+    entries = files.where(year != "").select(
+        year.alias("year"),
+        "path",
+        F.col("length").alias("file_bytes"),
         F.lit(True).alias("complete"),
         F.current_timestamp().alias("written_at"),
-        F.concat(F.lit(f"{folder}/{partition}="), F.col(partition).cast("string")).alias("version"),
+        F.concat(F.lit(f"{folder}/{partition}="), year).alias("version"),
+        F.lit(WAVES).alias("output"),
+        F.lit(batch).alias("batch"),
     )
-    target = f"{root.rstrip('/')}/{STATE}/group-{new_version()}"
-    entries.coalesce(1).write.mode("errorifexists").parquet(target)
+    _log(entries, root)
+
+
+def read_written_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files below a folder: ``path, length`` (contents are not read)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    return files.load(folder).select("path", "length")
+
+
+def adopt_files(spark: SparkSession, root: str, earlier: DataFrame) -> None:
+    """Take the complete years of an ``earlier`` file list (``year, path,
+    file_bytes, complete, written_at``) into the log, unless it has them."""
+    known = state_log(spark, root).where(F.col("output") == WAVES).select("year").distinct()
+    years = complete_years(earlier).join(known, "year", "left_anti")
+    last = F.current_timestamp()
+    entries = earlier.join(years, "year", "left_semi").dropDuplicates(["year", "path"])
+    _log(entries.withColumns({"version": F.col("path"), "output": F.lit(WAVES), "batch": F.lit(None), "written_at": last}), root)
+
+
+def write_table(df: DataFrame, root: str, name: str, partition: str | None = None) -> str:
+    """Write a new copy of the table ``name`` and make it the current one."""
+    path = write_parquet(df, versioned(root, name), partition)
+    entry = df.sparkSession.range(1).select(
+        F.lit(None).alias("year"),
+        F.lit(path).alias("path"),
+        F.lit(None).alias("file_bytes"),
+        F.lit(True).alias("complete"),
+        F.current_timestamp().alias("written_at"),
+        F.lit(path).alias("version"),
+        F.lit(name).alias("output"),
+        F.lit(None).alias("batch"),
+    )
+    _log(entry, root)
+    return path
+
+
+def read_stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current copy of the table ``name``, or None when there is none."""
+    log = state_log(spark, root).where(F.col("output") == name)
+    path = log.agg(F.max_by("version", "written_at")).first()[0]
+    return None if path is None else spark.read.parquet(path)
+
+
+def superseded(spark: SparkSession, root: str) -> DataFrame:
+    """Folders that no reader of the store uses any more: ``output, version,
+    file_bytes``; a clean-up job may delete them once running queries are done."""
+    log = state_log(spark, root)
+    tables = log.where(F.col("output") != WAVES).groupBy("output").agg(F.max_by("version", "written_at").alias("version"))
+    used = [p for paths in current_paths(spark, root).values() for p in paths]
+    used += [r["version"] for r in tables.collect()]
+    current = spark.createDataFrame([(p,) for p in used], "version string")
+    return log.join(current, "version", "left_anti").groupBy("output", "version").agg(F.sum("file_bytes").alias("file_bytes"))
 
 
 def complete_years(state: DataFrame) -> DataFrame:
@@ -167,15 +253,7 @@ def complete_years(state: DataFrame) -> DataFrame:
     )
 
 
-def completed(spark: SparkSession, root: str, earlier: DataFrame | None = None) -> DataFrame:
-    """Complete years of a store: ``year``.
-
-    Years this store's log records (entries are only appended after a
-    committed write) plus years an ``earlier`` file list (such as the one a
-    previous tool left) shows complete.  A year rewritten here counts by its
-    new write alone.
-    """
-    logged = state_log(spark, root).select(F.col("year").cast("smallint").alias("year")).distinct()
-    if earlier is None:
-        return logged
-    return logged.unionByName(complete_years(earlier)).distinct()
+def completed(spark: SparkSession, root: str) -> DataFrame:
+    """Years a store holds by a full write: ``year``."""
+    log = state_log(spark, root).where((F.col("output") == WAVES) & F.col("batch").isNull())
+    return log.select("year").distinct()

@@ -1,20 +1,20 @@
 """Respondent deliveries as streams.
 
 Deliveries land as Parquet files in a folder.  Structured Streaming picks up
-new files, labels each micro-batch with the same broadcast code maps and
-projection as the batch jobs (a stream-static join), and
-
-* ``ingest_stream`` appends the labelled rows to the store, partitioned by
-  year, through the file sink: its commit log and the query checkpoint make
-  every delivered row land exactly once across stops and restarts;
-* ``monitor_prevalence`` keeps running per-year counts in the state store
-  and rewrites the small result table after every batch, so a restart
-  resumes from the checkpoint without counting a delivery twice.
+new files and labels each micro-batch with the same code table and projection
+as the batch jobs (a stream-static join).
+
+* ``ingest_stream`` adds the labelled rows to their years in the wave store.
+* ``monitor_prevalence`` keeps running per-year counts in the state store and
+  writes the small result table after every batch.
+
+A stop between writing a batch and committing it makes Spark repeat the batch
+with the same number and rows.  Both jobs read only the last copy of a batch, so
+every delivered row counts once.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,25 +23,23 @@ from pyspark.sql import functions as F
 from wavelore.functions.stats import rounded_percent
 from wavelore.operators.analysis import DEFAULT_LABELS, DEFAULT_VARIABLE, in_label_set, label_of
 from wavelore.operators.labelling import label_frame
+from wavelore.plans.build import store_rows, stored_unified
+from wavelore.plans.store import current_paths, new_version, read_written, versioned, write_parquet
 from wavelore.survey import Survey
 
 STREAM_WAVES = "stream_waves"
 MONITOR = "prevalence_monitor"
 CHECKPOINTS = "_checkpoints"
 
+#: Input of one micro-batch, 64 GiB.
+BATCH_BYTES = 64 << 30
 
-def delivery_stream(
-    survey: Survey, source: str, table: str, glob: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Deliveries shaped like wave table ``table`` arriving in ``source``,
-    ``files_per_batch`` files per micro-batch."""
+
+def delivery_stream(survey: Survey, source: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Deliveries shaped like wave table ``table`` arriving in ``source``, a
+    folder or a path pattern."""
     schema = survey.tables.waves[table].schema
-    return (
-        survey.spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return survey.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def stream_columns(survey: Survey, table: str) -> list[str]:
@@ -50,30 +48,25 @@ def stream_columns(survey: Survey, table: str) -> list[str]:
 
 
 def ingest_stream(
-    survey: Survey, source: str, store: str, table: str = "dual_waves", glob: str = "*.parquet"
+    survey: Survey, source: str, store: str, table: str = "dual_waves", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Label deliveries and append them to ``<store>/stream_waves`` by year;
-    runs until the deliveries present now are processed, then returns the
-    stored rows read back."""
+    """Label deliveries and add them to their years in the store; runs until the
+    deliveries present now are processed, then returns the stored rows of the
+    table's years."""
     columns = stream_columns(survey, table)
     years = survey.table_years(table)
     text_vars = {v.name for y in years for v in survey.year_variables.get(y, []) if v.is_text}
-    stream = delivery_stream(survey, source, table, glob)
+    stream = delivery_stream(survey, source, table, batch_bytes)
     labelled = label_frame(survey, stream, table, columns, text_vars)
-    target = f"{store.rstrip('/')}/{STREAM_WAVES}"
     query = (
-        labelled.writeStream.format("parquet")
-        .option("path", target)
+        labelled.writeStream.foreachBatch(lambda rows, number: store_rows(rows, store, f"{STREAM_WAVES}/{number}"))
         .option("checkpointLocation", f"{store.rstrip('/')}/{CHECKPOINTS}/{STREAM_WAVES}")
-        .option("compression", "zstd")
-        .partitionBy("YEAR")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    back = survey.spark.read.parquet(target)
-    return back.select(*[F.col(c).cast("smallint").alias(c) if c == "YEAR" else F.col(c) for c in columns])
+    stored = sorted(years & set(current_paths(survey.spark, store)))
+    return stored_unified(survey.spark, store, stored).select(*columns)
 
 
 def monitor_prevalence(
@@ -81,7 +74,7 @@ def monitor_prevalence(
     source: str,
     store: str,
     table: str = "dual_waves",
-    glob: str = "*.parquet",
+    batch_bytes: int = BATCH_BYTES,
     variable: str = DEFAULT_VARIABLE,
     labels: Sequence[str] = DEFAULT_LABELS,
     ignore_case: bool = False,
@@ -90,7 +83,7 @@ def monitor_prevalence(
     deliveries arrive; returns ``YEAR, pct`` after the deliveries present
     now are processed."""
     lbl = label_of(variable)
-    stream = delivery_stream(survey, source, table, glob)
+    stream = delivery_stream(survey, source, table, batch_bytes)
     labelled = label_frame(survey, stream, table, ["YEAR", lbl], set())
     counts = (
         labelled.where(F.col(lbl).isNotNull())
@@ -99,11 +92,10 @@ def monitor_prevalence(
     )
     target = f"{store.rstrip('/')}/{MONITOR}"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # complete output: each batch holds the whole current result; every
-        # write goes to its own folder, the highest batch wins when read
-        stamped = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        stamped.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def publish(batch: DataFrame, number: int) -> None:
+        # each batch holds the whole current result
+        copy = F.struct(F.lit(number).cast("bigint").alias("batch"), F.lit(new_version()).alias("version"))
+        write_parquet(batch.withColumn("copy", copy).coalesce(1), versioned(store, MONITOR))
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -113,9 +105,11 @@ def monitor_prevalence(
         .start()
     )
     query.awaitTermination()
-    published = survey.spark.read.parquet(f"{target}/*")
-    result = published.where(F.col("batch") == published.agg(F.max("batch")).collect()[0][0])
-    return result.select(
-        F.col("YEAR").cast("smallint").alias("YEAR"), rounded_percent(F.col("hits"), F.col("n")).alias("pct")
-    ).orderBy("YEAR")
-
+    schema = "YEAR smallint, n bigint, hits bigint, copy struct<batch: bigint, version: string>"
+    published = read_written(survey.spark, f"{store.rstrip('/')}/{MONITOR}/*", schema)
+    last = published.agg(F.max("copy").alias("copy"))
+    return (
+        published.join(F.broadcast(last), "copy")
+        .select("YEAR", rounded_percent(F.col("hits"), F.col("n")).alias("pct"))
+        .orderBy("YEAR")
+    )

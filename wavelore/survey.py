@@ -67,15 +67,13 @@ class Survey:
     """Input tables plus labelling rules.
 
     ``sentinel_codes`` and ``exempt_formats`` configure which codebook labels
-    are nulled before labelling; ``max_broadcast_codes`` bounds the codebook
-    size that is shipped to every task for labelling.
+    are nulled before labelling.
     """
 
     spark: SparkSession
     tables: SurveyTables
     sentinel_codes: tuple[str, ...] = SENTINEL_CODES
     exempt_formats: tuple[str, ...] = ()
-    max_broadcast_codes: int = 2_000_000
     derived: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -108,23 +106,6 @@ class Survey:
 
         return cut_lineage(resolve_formats(self.tables.file_variables, self.codebook))
 
-    @cached_property
-    def format_sizes(self) -> dict[tuple[int, str], int]:
-        """Number of codes per (year, format), collected: bounds what labelling
-        broadcasts."""
-        rows = self.codebook.groupBy("year", "format").count().collect()
-        return {(int(r["year"]), r["format"]): int(r["count"]) for r in rows}
-
-    def codes_for(self, variables: list[str]) -> int:
-        """Codebook entries labelling ``variables`` needs over all years."""
-        wanted = set(variables)
-        return sum(
-            self.format_sizes.get((y, v.format), 0)
-            for y, vs in self.year_variables.items()
-            for v in vs
-            if v.format and v.name in wanted
-        )
-
     # ------------------------------------------------------------- schema facts
     @cached_property
     def variables(self) -> DataFrame:
@@ -143,21 +124,22 @@ class Survey:
         return out
 
     @cached_property
-    def year_tables(self) -> dict[int, str]:
-        """Which wave table holds each year's rows (one aggregated scan of
-        the year column per table)."""
-        out: dict[int, str] = {}
+    def year_tables(self) -> dict[int, tuple[str, ...]]:
+        """The wave tables that hold rows of each year (one aggregated scan of
+        the year column per table); years without rows are absent."""
+        out: dict[int, tuple[str, ...]] = {}
         for name, df in self.tables.waves.items():
-            for row in df.select(tb.YEAR_COLUMN).distinct().collect():
-                out[int(row[0])] = name
+            years = df.where(F.col(tb.YEAR_COLUMN).isNotNull()).select(tb.YEAR_COLUMN).distinct()
+            for row in years.collect():
+                out[int(row[0])] = (*out.get(int(row[0]), ()), name)
         return out
 
     @cached_property
     def year_variables(self) -> dict[int, list[YearVariable]]:
         """Each year's variables in file order, with text flag and format.
 
-        The text flag comes from the column type in the table holding the
-        year's rows; the format from the year's binding.
+        A variable is text when a table with rows of the year has it as text;
+        the format comes from the year's binding.
         """
         rows = (
             self.variables.join(self.bindings, ["year", "var"], "left")
@@ -178,11 +160,10 @@ class Survey:
         kinds = {types[var] for types in self.table_types.values() if var in types}
         if len(kinds) <= 1:
             return kinds == {True}
-        table = self.year_tables.get(year)
-        return bool(table and self.table_types[table].get(var, False))
+        return any(self.table_types[table].get(var, False) for table in self.year_tables.get(year, ()))
 
     def table_years(self, table: str) -> set[int]:
-        return {y for y, t in self.year_tables.items() if t == table}
+        return {y for y, names in self.year_tables.items() if table in names}
 
     def year_guard(self, var: str, table: str, years: list[int] | None = None) -> str | None:
         """SQL condition keeping ``var`` only in years whose file holds it,

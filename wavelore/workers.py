@@ -1,43 +1,13 @@
-"""Making the package importable in Python workers.
+"""Running this package's Python code on executors that do not have it installed.
 
-Jobs that run Python on executors (the layout-page tokeniser, the transport
-file reader) need this package there.  On a cluster it is usually installed
-with the job; otherwise ``ship_package`` zips it once per Spark context into
-the session's shared work folder and adds it with ``addPyFile``.
+Functions of a module named here travel with their own code inside each task.
 """
 
-from __future__ import annotations
+import sys
 
-import os
-import threading
-import zipfile
+from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
 
-_shipped: set[str] = set()
-_lock = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Add this package to the Python path of the context's workers."""
-    from wavelore.plans.store import work_root
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    with _lock:
-        if key in _shipped:
-            return
-        package_dir = os.path.dirname(os.path.abspath(__file__))
-        root = work_root(spark)
-        target = os.path.join(root, f"wavelore-{key}.zip") if "://" not in root else None
-        if target is None:
-            return
-        os.makedirs(root, exist_ok=True)
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        sc.addPyFile(target)
-        _shipped.add(key)
+def send_by_value(module: str) -> None:
+    """Send functions and classes of ``module`` to the workers by value."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
