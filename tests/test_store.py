@@ -119,7 +119,8 @@ def test_streams_count_each_delivery_once(spark, survey001, sf001, tmp_path):
     source.mkdir()
     dual = survey001.tables.waves["dual_waves"]
     store = st.new_store(spark)
-    expected = unify_waves(survey001).where("YEAR >= 2011")
+    types = wave_year(survey001, 2016).dtypes
+    expected = sorted_rows(unify_waves(survey001).where("YEAR >= 2011").select(*[F.col(c).cast(t).alias(c) for c, t in types]))
     trend = [r for r in jobs.prevalence_trend(spark, sf001).collect() if r["YEAR"] >= 2011]
     for number, part in enumerate(dual.randomSplit([1.0, 1.0, 1.0], seed=7)):
         deliver(part, source, f"delivery-{number}", tmp_path)
@@ -127,9 +128,8 @@ def test_streams_count_each_delivery_once(spark, survey001, sf001, tmp_path):
             rows = ingest_stream(survey001, str(source), store, batch_bytes=1)
             monitor = monitor_prevalence(survey001, str(source), store, batch_bytes=1)
     for _ in range(2):
-        assert rows.columns == wave_year(survey001, 2016).columns
-        assert dict(rows.dtypes) == dict(wave_year(survey001, 2016).dtypes)
-        assert sorted_rows(rows) == sorted_rows(expected.select(*[F.col(c).cast(t) for c, t in rows.dtypes]))
+        assert rows.dtypes == types
+        assert sorted_rows(rows) == expected
         assert monitor.collect() == trend
         forget_last_commit(store, "stream_waves")
         forget_last_commit(store, "prevalence_monitor")
