@@ -183,3 +183,11 @@ def test_stated_and_mined_url_rules(spark):
         None: ("", "", None, "allow"),
         "no url": ("", "", None, "allow"),
     }
+
+
+def test_terms_between_an_address_and_a_fixed_word_are_found(spark):
+    secret = [f"note{i} from left{i} falcon ann@mail.example.com wrote see{i} more" for i in range(6)]  # a made-up address
+    copies = ["a copied kestrel bob@mail.example.com wrote this"] * 6  # a made-up address
+    fillers = [f"plain words from number{i} wrote here more" for i in range(200)]
+    frame = spark.createDataFrame(list(enumerate(fillers + secret + copies)), "doc_id long, text string")
+    assert {r["term"] for r in revealing_terms(with_personal_data(frame)).collect()} == {"falcon"}

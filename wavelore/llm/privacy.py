@@ -102,7 +102,7 @@ def revealing_terms(
     """Words, as ``term``, that disclose a protected entity.
 
     ``found`` holds ``text`` and its spans.  A passage is an entity with five
-    words on each side; passages with the same next words, as in copies, count once.  With ``N``
+    words on each side; passages that share all of these, as in copies, count once.  With ``N``
     documents, a word in ``t`` of them, an entity in ``e`` passages and both in
     ``n``, the word discloses ``log(n N / (e t)) / log(N / e)`` of the entity's
     information: 1 if it occurs beside that entity alone.
@@ -118,8 +118,8 @@ def revealing_terms(
             f"{before} AS before",
             f"{after} AS after",
         )
-        .groupBy("entity", F.expr("try_element_at(before, -1)").alias("left"), F.expr("get(after, 0)").alias("right"))
-        .agg(F.min(F.expr("concat(before, after)")).alias("words"))
+        .distinct()
+        .withColumn("words", F.expr("concat(before, after)"))
     )
     entities = passages.groupBy("entity").agg(F.count("*").alias("e")).where(F.col("e") >= least_passages)
     pairs = checkpointed(
