@@ -191,3 +191,11 @@ def test_terms_between_an_address_and_a_fixed_word_are_found(spark):
     fillers = [f"plain words from number{i} wrote here more" for i in range(200)]
     frame = spark.createDataFrame(list(enumerate(fillers + secret + copies)), "doc_id long, text string")
     assert {r["term"] for r in revealing_terms(with_personal_data(frame)).collect()} == {"falcon"}
+
+
+def test_small_hosts_get_rules_in_large_crawls(spark):
+    crawl = spark.range(20_000).selectExpr("concat('https://site', char(97 + id % 20), '.example.org/news/', id) AS url", "'allow' AS verdict")
+    bad = spark.range(25).selectExpr("concat('https://spam.example.org/', id) AS url", "'block' AS verdict")
+    urls = spark.createDataFrame([("https://spam.example.org/99",), ("https://sitea.example.org/news/1",)], "url string")
+    found = {r["url"]: r["verdict"] for r in filter_urls(urls, crawl.union(bad), []).collect()}
+    assert list(found.values()).count("block") == 1 and found["https://spam.example.org/99"] == "block"

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: Share and number of labelled URLs that a mined rule must cover, and of those the share that it must judge rightly.
-MIN_SUPPORT = 0.002
+#: Labelled URLs that a mined rule must cover, however many there are, and the share of those that it must judge rightly.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
 
+#: Share of all labelled URLs from which a token tells nothing, as nearly all hold it, and is left out of rules.
+COMMON_SHARE = 0.98
+
 BLOCK, ALLOW = "block", "allow"
 
 
@@ -66,17 +68,20 @@ def url_tokens() -> Column:
     )
 
 
-def mined_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
+def mined_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``(tokens, verdict, confidence, support)`` from ``tokens`` and ``verdict`` of labelled URLs.
 
     A rule is dropped where a part of its tokens gives the same verdict with no
     less confidence.
     """
     tag = "verdict:"
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(tag), "verdict")).alias("items"))
-    min_support = min(1.0, max(min_support, MIN_URLS / max(baskets.count(), 1)))
+    total = max(labelled.count(), 1)
+    spread = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    common = [r["token"] for r in spread.where(F.col("urls") >= COMMON_SHARE * total).collect()]
+    telling = F.array_except("tokens", F.array(*map(F.lit, common)).cast("array<string>"))
+    baskets = labelled.select(F.array_append(telling, F.concat(F.lit(tag), "verdict")).alias("items"))
+    # Half a URL less, as the share is multiplied and rounded up again.
+    min_support = min(1.0, (min_urls - 0.5) / total)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = (
         model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(tag)))
