@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from wavelore.llm.components import connected_components
-from wavelore.llm.decontamination import contaminated_passages
+from wavelore.llm.decontamination import contaminated_passages, without_contamination
 from wavelore.llm.edit_match import best_end
 from wavelore.llm.gray_index import GrayIndex
 from wavelore.llm.minhash import fingerprint_sql, likeness_sql, with_next
@@ -199,3 +199,12 @@ def test_small_hosts_get_rules_in_large_crawls(spark):
     urls = spark.createDataFrame([("https://spam.example.org/99",), ("https://sitea.example.org/news/1",)], "url string")
     found = {r["url"]: r["verdict"] for r in filter_urls(urls, crawl.union(bad), []).collect()}
     assert list(found.values()).count("block") == 1 and found["https://spam.example.org/99"] == "block"
+
+
+def test_benchmark_items_may_share_an_id_or_have_none(spark):
+    passages = [f"question {w} asks which of the {w} rivers is the longest" for w in ("north", "south", "inland")]
+    items = spark.createDataFrame(list(zip([5, 5, None], passages)), "item_id long, text string").coalesce(1)
+    documents = spark.createDataFrame(list(enumerate(passages)), "doc_id long, text string")
+    found = contaminated_passages(documents, items).where("edits = 0").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 5), (1, 5), (2, None)}
+    assert without_contamination(documents, items).count() == 0

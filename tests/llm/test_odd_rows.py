@@ -28,8 +28,10 @@ def test_every_row_gets_a_result(spark, empty):
     assert with_next(documents, ["text"]).count() == rows
     assert sanitised(documents).columns == documents.columns
     assert sanitised(documents).count() == rows
-    assert without_contamination(documents, items).count() == rows
-    assert contaminated_passages(documents, items).count() == 0
+    # The item without an id is a passage of the row of 5000 x.
+    leaks = set() if empty else {(7, None)}
+    assert without_contamination(documents, items).count() == rows - len(leaks)
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated_passages(documents, items).collect()} == leaks
     assert document_scores(documents, documents).count() == rows
 
 

@@ -24,27 +24,40 @@ BLOCK_ITEMS = 20_000
 
 def benchmark_blocks(
     items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, min_chars: int = MIN_CHARS, block: int = BLOCK_ITEMS
-) -> Iterator[PassageFinder]:
-    """Finders for all items of a benchmark, each for a bounded number of them."""
-    rows = items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator()
+) -> Iterator[tuple[PassageFinder, list[list[int | None]]]]:
+    """Finders for all distinct passages of a benchmark, each for a bounded number of them.
+
+    A finder numbers its passages; the list beside it holds the ids of the
+    items with each passage.  Items may share an id or have none.
+    """
+    folded = F.pandas_udf(lambda texts: texts.map(fold), "string")
+    rows = (
+        items.where("text IS NOT NULL")
+        .select("item_id", folded("text").alias("passage"))
+        .where(F.length("passage") >= min_chars)
+        .groupBy("passage")
+        .agg(F.collect_set(F.struct("item_id")).alias("items"))
+        .toLocalIterator()
+    )
     while chunk := list(islice(rows, block)):
-        passages = {r["item_id"]: folded for r in chunk if len(folded := fold(r["text"])) >= min_chars}
-        if passages:
-            yield PassageFinder(passages, chars_per_edit)
+        passages = {number: r["passage"] for number, r in enumerate(chunk)}
+        yield PassageFinder(passages, chars_per_edit), [[i["item_id"] for i in r["items"]] for r in chunk]
 
 
-def benchmark_matches(documents: DataFrame, finder: PassageFinder) -> DataFrame:
+def benchmark_matches(documents: DataFrame, finder: PassageFinder, ids: list[list[int | None]]) -> DataFrame:
     """``doc_id, item_id, start, end, edits`` of the passages of one block."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (doc_id, *match)
+                (doc_id, item_id, *place)
                 for doc_id, text in zip(batch["doc_id"], batch["text"])
                 if text
-                for match in finder.find(fold(text))
+                for number, *place in finder.find(fold(text))
+                for item_id in ids[number]
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
+            found = pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
+            yield found.assign(item_id=pd.array([r[1] for r in rows], dtype="Int64"))
 
     return documents.select("doc_id", "text").mapInPandas(
         search, "doc_id long, item_id long, start int, end int, edits int"
@@ -59,9 +72,9 @@ def contaminated_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     that form.  One edit is allowed for each 20 characters of an item.  NULL
     and empty texts match nothing, nor do items under 20 characters.
     """
-    parts = [benchmark_matches(documents, finder) for finder in benchmark_blocks(items)]
+    parts = [benchmark_matches(documents, *block) for block in benchmark_blocks(items)]
     if not parts:
-        parts = [benchmark_matches(documents.limit(0), PassageFinder({0: "nothing"}, CHARS_PER_EDIT))]
+        parts = [benchmark_matches(documents.limit(0), PassageFinder({0: "nothing"}, CHARS_PER_EDIT), [[]])]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -75,7 +88,7 @@ def _holds_none(finder: PassageFinder):
 
 def without_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage is found; all columns stay."""
-    for finder in benchmark_blocks(items):
+    for finder, _ in benchmark_blocks(items):
         documents = documents.where(_holds_none(finder)(F.col("text")))
     return documents
 
