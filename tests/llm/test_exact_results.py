@@ -1,13 +1,16 @@
 """Operators against brute-force versions on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from wavelore.llm.components import connected_components
 from wavelore.llm.decontamination import contaminated_passages, without_contamination
@@ -18,6 +21,7 @@ from wavelore.llm.packing import fill_windows
 from wavelore.llm.privacy import revealing_terms, sanitised, with_personal_data
 from wavelore.llm.sharding import shard_documents
 from wavelore.llm.simhash import near_fingerprints, simhash
+from wavelore.llm.tokens import WordEncoder
 from wavelore.llm.toxicity import maximal_segments
 from wavelore.llm.url_rules import filter_urls
 
@@ -208,3 +212,10 @@ def test_benchmark_items_may_share_an_id_or_have_none(spark):
     found = contaminated_passages(documents, items).where("edits = 0").collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 5), (1, 5), (2, None)}
     assert without_contamination(documents, items).count() == 0
+
+
+def test_letters_that_lower_to_a_letter_and_a_mark():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    text = "İstanbul ve İzmir"
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert WordEncoder(definition).encode(text, 2).tolist() == [*expected, 2]

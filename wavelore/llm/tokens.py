@@ -67,7 +67,9 @@ class WordEncoder(dict):
         if stem != word and stem[-1:].isalnum() and b"<|" not in word:
             return self[stem] + self[word[len(stem) :]]
         text = word.decode("utf-8")
-        if text.isalpha() and (text.isascii() or unicodedata.is_normalized("NFC", text.lower())):
+        lowered = text.lower()
+        # A letter can lower to a letter and a mark, which the vocabulary gets apart.
+        if text.isalpha() and (text.isascii() or lowered.isalpha() and unicodedata.is_normalized("NFC", lowered)):
             ids = [token.id for token in self.tokenizer.model.tokenize(text.translate(self.letters))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
