@@ -17,7 +17,7 @@ from wavelore.llm.decontamination import contaminated_passages, without_contamin
 from wavelore.llm.edit_match import best_end
 from wavelore.llm.gray_index import GrayIndex
 from wavelore.llm.minhash import fingerprint_sql, likeness_sql, with_next
-from wavelore.llm.packing import fill_windows
+from wavelore.llm.packing import TermIndex, fill_windows
 from wavelore.llm.privacy import revealing_terms, sanitised, with_personal_data
 from wavelore.llm.sharding import shard_documents
 from wavelore.llm.simhash import near_fingerprints, simhash
@@ -219,3 +219,11 @@ def test_letters_that_lower_to_a_letter_and_a_mark():
     text = "İstanbul ve İzmir"
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
     assert WordEncoder(definition).encode(text, 2).tolist() == [*expected, 2]
+
+
+def test_neighbours_beyond_the_rarest_terms():
+    rare, usual = np.arange(40), np.arange(100, 300)
+    index = TermIndex([np.concatenate([rare, usual]), rare, usual, usual[:50], np.arange(400, 420)])
+    assert index.neighbours(0, np.array([False, True, True, True, True])).tolist() == [1]
+    assert index.neighbours(0, np.array([False, False, True, True, True])).tolist() == [2]
+    assert index.neighbours(0, np.array([False, False, False, True, True])).tolist() == [3]

@@ -25,7 +25,7 @@ WINDOW = 4096
 #: Bytes of text for which one shard is made; its index is held by one task.
 SHARD_BYTES = 16 << 20
 
-#: A seed's rarest terms that are looked up, and the neighbours taken from one lookup.
+#: A seed's terms that are looked up at once, rarest first, and the neighbours taken from one lookup.
 QUERY_TERMS = 24
 NEIGHBOURS = 24
 
@@ -49,18 +49,22 @@ class TermIndex:
         self.weight = rarity[term[order]] * count * (k1 + 1) / (count + damping[self.owner])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share the seed's rarest common terms, best first."""
+        """Unused documents that share the seed's rarest terms, best first.
+
+        Where all that share these are used, the next terms are looked up.
+        """
         terms = self.terms[seed]
         terms = terms[self.holders[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.holders[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        if not spans:
-            return np.zeros(0, dtype=int)
-        owners = np.concatenate([self.owner[s] for s in spans])
-        scores = np.bincount(owners, np.concatenate([self.weight[s] for s in spans]), len(unused)) * unused
-        best = np.argpartition(-scores, min(NEIGHBOURS, len(scores) - 1))[:NEIGHBOURS]
-        return best[np.argsort(-scores[best], kind="stable")][: np.count_nonzero(scores[best])]
+        terms = terms[np.argsort(self.holders[terms], kind="stable")]
+        for first in range(0, len(terms), QUERY_TERMS):
+            spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[first : first + QUERY_TERMS]]
+            owners = np.concatenate([self.owner[s] for s in spans])
+            if not unused[owners].any():
+                continue
+            scores = np.bincount(owners, np.concatenate([self.weight[s] for s in spans]), len(unused)) * unused
+            best = np.argpartition(-scores, min(NEIGHBOURS, len(scores) - 1))[:NEIGHBOURS]
+            return best[np.argsort(-scores[best], kind="stable")][: np.count_nonzero(scores[best])]
+        return np.zeros(0, dtype=int)
 
 
 def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
