@@ -13,6 +13,7 @@ from wavelore import jobs
 from wavelore.operators.labelling import unify_waves, wave_year
 from wavelore.plans import build
 from wavelore.plans import store as st
+from wavelore.plans.documents import layout_documents, layout_json
 from wavelore.streaming.ingest import ingest_stream, monitor_prevalence
 from wavelore.sources.archives import archive_extract
 from wavelore.survey import Survey
@@ -49,7 +50,9 @@ def test_incremental_load_then_nothing_left(spark, survey001, duck):
     assert first[2019] == ("load", delivered_rows(duck)[2019])  # half-written before
     assert first[2016] == ("skip", None)
     assert 1985 not in first
-    assert st.current_paths(spark, root)[2016] == ["parquet/2016/part-00000.parquet"]
+    # the earlier run's files are not here, so the year is complete but not read
+    assert 2016 in {r["year"] for r in st.completed(spark, root).collect()}
+    assert 2016 not in st.current_paths(spark, root)
     assert {r["action"] for r in build.incremental_load(survey001, root).collect()} == {"skip"}
 
 
@@ -170,9 +173,59 @@ def test_artifact_scan_decodes_like_python(spark, sf001):
 
 
 def test_codebook_json_round_trip(spark, sf001):
-    extracted = jobs.codebook_extract(spark, sf001).select("year", "format", "value", "label")
     back = jobs.codebook_json(spark, sf001)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, extracted.collect()))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, jobs.year_codebook(spark, sf001).collect()))
+
+
+def test_layout_documents_round_trip(spark, sf001, tmp_path):
+    expected = jobs.backfill_variable_labels(spark, sf001)
+    assert sorted(map(repr, jobs.layout_documents(spark, sf001).collect())) == sorted(map(repr, expected.collect()))
+    # made-up layout: a repeated name, missing texts, an accent
+    rows = [(2001, 1, "B", 1, 2, "Größe", None), (2001, 2, "A", 3, 1, None, "S"), (2001, 3, "B", 4, 1, "again", "S")]
+    layout = spark.createDataFrame(rows, "year smallint, ordinal int, var string, start int, length int, label string, section string")
+    (document,) = [r["json"] for r in layout_json(layout).collect()]
+    assert document.startswith('[{"var":"B","start":1,"length":2,"label":"Größe"},{"var":"A","start":3,"length":1,"section":"S"}')
+    once = layout_documents(layout, str(tmp_path))
+    assert sorted(map(tuple, once.collect())) == rows
+    assert sorted(map(tuple, layout_documents(once, str(tmp_path)).collect())) == rows
+
+
+def test_an_opened_store_needs_no_inputs(spark, survey001, sf001):
+    store = st.new_store(spark)
+    built = {r["table_name"]: r["rows"] for r in jobs.catalog_build(spark, sf001, store).collect()}
+    before = sorted(r["path"] for r in st.read_written_files(spark, store).collect())
+    for _ in range(2):
+        rows = jobs.open_store(spark, "/no/such/folder", store).collect()
+        assert {r["table_name"]: r["rows"] for r in rows} == built
+    widths = {r["table_name"]: r["columns"] for r in rows}
+    assert widths["survey"] == len(unify_waves(survey001).columns)
+    assert widths["survey_2016"] == len(wave_year(survey001, 2016).columns)
+    assert spark.sql("SELECT count(*) FROM survey WHERE YEAR = 2016").first()[0] == built["survey_2016"]
+    assert sorted(r["path"] for r in st.read_written_files(spark, store).collect()) == before
+
+
+def test_a_store_can_be_read_after_an_incremental_load(spark, sf001):
+    store = st.new_store(spark)
+    actions = {r["year"]: r["action"] for r in jobs.incremental_load(spark, sf001, store).collect()}
+    assert {r["action"] for r in jobs.incremental_load(spark, sf001, store).collect()} == {"skip"}
+    loaded = {f"survey_{y}" for y, action in actions.items() if action == "load"}
+    assert {r["table_name"] for r in jobs.open_store(spark, sf001, store).collect()} == loaded | {"survey"}
+
+
+def test_streams_accept_new_years(spark, survey001, tmp_path):
+    dual = survey001.tables.waves["dual_waves"]
+    waves = dict(survey001.tables.waves, dual_waves=dual.where("false"))
+    survey = Survey(spark, replace(survey001.tables, waves=waves))
+    source = tmp_path / "deliveries"
+    source.mkdir()
+    store = st.new_store(spark)
+    for year in (2012, 2024):
+        deliver(dual.where(F.col("file_year") == year), source, f"delivery-{year}", tmp_path)
+        rows = ingest_stream(survey, str(source), store)
+    for year in (2012, 2024):
+        expected = wave_year(survey001, year)
+        assert sorted_rows(rows.where(F.col("YEAR") == year).select(expected.columns)) == sorted_rows(expected)
+    assert rows.count() == dual.where("file_year IN (2012, 2024)").count()
 
 
 def test_document_validation(spark, sf001):

@@ -18,20 +18,26 @@ from wavelore.operators import analysis as an
 from wavelore.operators import binding as bnd
 from wavelore.operators import codebook as cb
 from wavelore.operators import formats as fmts
+from wavelore.operators import harmonized
 from wavelore.operators import labelling as lbl
 from wavelore.operators import layout as lay
 from wavelore.operators import profiling as prof
 from wavelore.operators import raw
 from wavelore.operators import sasout as sas
 from wavelore.operators import variables as var
+from wavelore.operators import variance
 from wavelore.operators import weighted as wt
+from wavelore.operators.binding import Override
 from wavelore.operators.labelling import unify_waves, wave_year
 from wavelore.plans import build
 from wavelore.plans import documents as dplan
 from wavelore.plans import store as st
+from wavelore.plans import transport as tplan
 from wavelore.sources import archives as arc
 from wavelore.sources import documents as docs
 from wavelore.sources import manifest as mf
+from wavelore.sources import tables as tb
+from wavelore.sources import transport
 from wavelore.streaming import ingest as streams
 from wavelore.survey import Survey, SurveyTables
 
@@ -48,6 +54,19 @@ def _survey(spark: SparkSession, folder: str) -> Survey:
     return _SURVEYS[key]
 
 
+#: 2003 names its health format differently.
+HEALTH_IN_2003 = Override("HLTHRATE", "HLTHSTAT", 2003)
+
+#: Formats in which codes like 7 and 9 are real categories.
+PROVINCE_FORMATS = ("SPROV", "_PROV")
+
+#: Transport files cut names to eight characters.
+CUT_NAMES = (Override("DIABSTAT", "DIABSTAT3"),)
+
+#: Numbers with more digits than a float holds.
+IDENTIFIERS = ("CASEID", "_PSU")
+
+
 def _unified(survey: Survey, columns: list[str]) -> DataFrame:
     return unify_waves(survey, columns)
 
@@ -160,6 +179,23 @@ def weighted_population_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return wt.weighted_population_by_state(_waves(spark, folder))
 
 
+def design_based_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of fair or poor health by province and year with its standard
+    error and confidence interval."""
+    return variance.design_based_prevalence(_waves(spark, folder))
+
+
+def age_standardized_prevalence(spark: SparkSession, folder: str, standard_year: int = 2000) -> DataFrame:
+    """Share of fair or poor health by province and year, adjusted to the age
+    structure of one year."""
+    return wt.age_standardized_prevalence(_waves(spark, folder), standard_year=standard_year)
+
+
+def single_psu_strata(spark: SparkSession, folder: str) -> DataFrame:
+    """Strata with a single primary sampling unit."""
+    return wt.single_psu_strata(_waves(spark, folder))
+
+
 def design_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents, primary sampling units and weight total per stratum."""
     return wt.design_summary(_waves(spark, folder))
@@ -322,6 +358,11 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return var.schema_drift(_tables(spark, folder).file_variables)
 
 
+def rename_candidates(spark: SparkSession, folder: str, threshold: float = 0.4) -> DataFrame:
+    """Variables that were probably renamed from one year's file to the next."""
+    return var.rename_candidates(_tables(spark, folder).file_variables, threshold)
+
+
 def type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Variables that are text in some years and numeric in others."""
     return prof.type_conflicts(_survey(spark, folder))
@@ -358,6 +399,27 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     return prof.unmatched_codes(_survey(spark, folder))
 
 
+def code_range_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the data that lie in a range key of their bound format."""
+    return prof.code_range_coverage(_survey(spark, folder))
+
+
+def harmonized_survey(
+    spark: SparkSession,
+    folder: str,
+    overrides: Sequence[Override] = (HEALTH_IN_2003,),
+    exempt_formats: Sequence[str] = PROVINCE_FORMATS,
+) -> DataFrame:
+    """One record per respondent over all years, renamed variables joined."""
+    survey = _survey(spark, folder).with_rules(overrides=tuple(overrides), exempt_formats=tuple(exempt_formats))
+    return harmonized.harmonized_survey(survey)
+
+
+def xport_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of the landed data archives, decoded."""
+    return transport.decoded_archives(tb.read_table(spark, folder, tb.DATA_ARCHIVES))
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct values per variable and year."""
     return prof.approx_column_cardinality(_survey(spark, folder))
@@ -408,6 +470,20 @@ def incremental_load(spark: SparkSession, folder: str, store: str | None = None)
     return build.incremental_load(s, _store(spark, store), s.tables.stored)
 
 
+def transport_load(
+    spark: SparkSession,
+    folder: str,
+    store: str | None = None,
+    overrides: Sequence[Override] = CUT_NAMES,
+    keep_double: Sequence[str] = IDENTIFIERS,
+) -> DataFrame:
+    """Load every year whose data archives have landed; returns the stored rows."""
+    t = _tables(spark, folder)
+    archives = tb.read_table(spark, folder, tb.DATA_ARCHIVES)
+    survey = tplan.archive_survey(t.manifest, t.documents, t.archives, archives, overrides, keep_double)
+    return tplan.transport_load(survey, _store(spark, store))
+
+
 def _built(spark: SparkSession, folder: str, store: str | None) -> str:
     """A finished store: the given one, completed where needed, or a new one."""
     root = _store(spark, store)
@@ -422,6 +498,12 @@ def catalog_build(spark: SparkSession, folder: str, store: str | None = None) ->
     return build.table_sizes(spark, root).orderBy("table_name")
 
 
+def open_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Open a finished store and list the tables it makes available.  Without
+    ``store``, the survey in ``folder`` is built first."""
+    return build.opened_tables(spark, store or _built(spark, folder, None))
+
+
 def build_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The four summary facts of a build (build time stored beside)."""
     return build.build_summary(spark, _built(spark, folder, store))
@@ -454,8 +536,14 @@ def codebook_extract(spark: SparkSession, folder: str, store: str | None = None)
 
 def codebook_json(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Codebooks written as one JSON document per year and read back."""
-    t = _tables(spark, folder)
-    return dplan.codebook_json(t.documents, t.archives, _store(spark, store))
+    survey = _survey(spark, folder)
+    return dplan.codebook_json(survey.codebook, survey.tables.documents, _store(spark, store))
+
+
+def layout_documents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Layouts, completed from file headers, written as one JSON document per
+    year and read back."""
+    return dplan.layout_documents(backfill_variable_labels(spark, folder), _store(spark, store))
 
 
 def document_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

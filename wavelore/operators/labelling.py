@@ -83,20 +83,27 @@ def label_sql(df: DataFrame, var: str, is_text: bool) -> str:
     """SQL text of the label of ``var`` on a row of ``df`` with codes attached."""
     if map_column(var) not in df.columns:
         return "CAST(NULL AS STRING)"
-    codes, key = quoted(map_column(var)), code_key_sql(quoted(var), is_text)
+    return lookup_sql(var, code_key_sql(quoted(var), is_text))
+
+
+def lookup_sql(var: str, key: str) -> str:
+    """SQL text of the label that the attached codes of ``var`` give a code key."""
+    codes = quoted(map_column(var))
     return f"try_element_at(get({codes}, pmod(hash({key}), size({codes}))), {key})"
 
 
-def value_sql(var: str, is_text: bool, out_text: bool, guard: str | None, conform: bool = True) -> str:
+def value_sql(var: str, is_text: bool, out_text: bool, guard: str | None, conform: bool = True, keep_double: bool = False) -> str:
     """SQL text of a variable as stored: numbers narrowed to float (NaN to
-    NULL), text kept; text output writes numbers as decimal text.  NULL
-    where ``guard`` is false (years whose file does not hold the variable).
+    NULL, kept as double on request), text kept; text output writes numbers as
+    decimal text.  NULL where ``guard`` is false (years whose file does not hold the variable).
     Without ``conform`` numbers stay the delivered doubles."""
     col = quoted(var)
     if not conform:
         val = f"CAST({col} AS STRING)" if out_text else as_number_sql(col, is_text)
     elif is_text and out_text:
         val = f"CAST({col} AS STRING)"
+    elif keep_double and not out_text:
+        val = f"nanvl({as_number_sql(col, is_text)}, NULL)"
     elif is_text:
         val = narrow_sql(f"try_cast({col} AS DOUBLE)")
     else:
@@ -168,9 +175,9 @@ def label_frame(
         else:
             out_text = c in text_vars
             if c in types:
-                sql = value_sql(c, types[c], out_text, survey.year_guard(c, table, years), conform)
+                sql = value_sql(c, types[c], out_text, survey.year_guard(c, table, years), conform, c in survey.keep_double)
             else:
-                sql = f"CAST(NULL AS {'STRING' if out_text else ('FLOAT' if conform else 'DOUBLE')})"
+                sql = f"CAST(NULL AS {'STRING' if out_text else 'FLOAT' if conform and c not in survey.keep_double else 'DOUBLE'})"
         exprs.append(f"{sql} AS {quoted(c)}")
     return df.selectExpr(*exprs)
 

@@ -85,10 +85,11 @@ def _long_named(wide: DataFrame, cols: list[str], metric: str) -> DataFrame:
     return wide.select("YEAR", stacked.alias("_c")).select("YEAR", "_c.var", f"_c.{metric}")
 
 
-def code_frequencies(survey: Survey) -> DataFrame:
+def code_frequencies(survey: Survey, variables: set[str] | None = None) -> DataFrame | None:
     """Rows per year, bound variable and delivered value:
     ``YEAR, var, num, n`` where ``num`` is the cell read as a number (NULL
-    and NaN kept as their own groups).
+    and NaN kept as their own groups).  ``variables`` restricts what is read;
+    None if no table holds any of them.
 
     Cells are exploded only for variables bound in the row's year and are
     counted map-side in the same stage, so what is shuffled is one row per
@@ -97,7 +98,7 @@ def code_frequencies(survey: Survey) -> DataFrame:
     parts = []
     for name, df in survey.tables.waves.items():
         types = survey.table_types[name]
-        label_vars = [v for v in sorted(types) if survey.bound_years(v)]
+        label_vars = [v for v in sorted(types) if survey.bound_years(v) and (variables is None or v in variables)]
         if not label_vars:
             continue
         cells = [
@@ -112,7 +113,7 @@ def code_frequencies(survey: Survey) -> DataFrame:
             F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_c"),
         )
         parts.append(exploded.groupBy("YEAR", "_c.var", "_c.num").agg(F.count(F.lit(1)).alias("n")))
-    return _union(parts)
+    return _union(parts) if parts else None
 
 
 def _keyed_frequencies(survey: Survey) -> DataFrame:
@@ -152,6 +153,40 @@ def unmatched_codes(survey: Survey) -> DataFrame:
     )
 
 
+def range_keys(codebook: DataFrame) -> DataFrame:
+    """Keys of a codebook that stand for a range of codes:
+    ``YEAR, format, range_key, label, low, high``; a reversed range holds nothing."""
+    pattern = r"^(-?[0-9]+) *- *(-?[0-9]+)$"
+    bound = lambda n: F.regexp_extract("value", pattern, n).try_cast("decimal(38,0)")
+    return (
+        codebook.where(F.col("value").rlike(pattern))
+        .select(F.col("year").alias("YEAR"), "format", F.col("value").alias("range_key"), "label", bound(1).alias("low"), bound(2).alias("high"))
+        .where("low <= high")
+    )
+
+
+def code_range_coverage(survey: Survey) -> DataFrame:
+    """Codes in the data that lie in a range of their bound format, which
+    labelling by exact key leaves without a label: ``YEAR, var, code,
+    range_key, label, n``.
+
+    Only variables with a range in some year are read, and rows are counted
+    by code before ranges are looked up."""
+    ranges = range_keys(survey.codebook).join(survey.bindings.withColumnRenamed("year", "YEAR"), ["YEAR", "format"])
+    variables = {r["var"] for r in ranges.select("var").distinct().collect()}
+    counted = code_frequencies(survey, variables)
+    if counted is None:
+        return survey.spark.createDataFrame([], "YEAR smallint, var string, code string, range_key string, label string, n bigint")
+    codes = counted.groupBy("YEAR", "var", F.expr(code_key_sql("num")).alias("code")).agg(F.sum("n").alias("n"))
+    number = F.col("code").try_cast("decimal(38,0)")
+    return (
+        codes.join(ranges, ["YEAR", "var"])
+        .where(number.between(F.col("low"), F.col("high")))
+        .select("YEAR", "var", "code", "range_key", "label", "n")
+        .orderBy("YEAR", "var", number, "low")
+    )
+
+
 def type_conflicts(survey: Survey) -> DataFrame:
     """Variables that are text in some years and numeric in others:
     ``var, text_years, numeric_years`` (ascending years)."""

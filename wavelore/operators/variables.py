@@ -85,14 +85,17 @@ def variable_availability(file_variables: DataFrame) -> DataFrame:
     )
 
 
+def _previous_years(file_variables: DataFrame) -> DataFrame:
+    """Each year but the first with the nearest earlier one: ``year, previous``."""
+    years = file_variables.select(F.col("year").cast("smallint").alias("year")).distinct()
+    return years.select("year", F.lag("year").over(Window.orderBy("year")).alias("previous")).where("previous IS NOT NULL")
+
+
 def schema_drift(file_variables: DataFrame) -> DataFrame:
     """Variables added and dropped from each year's file to the previous
     year's: ``year, var, change``."""
     present = file_variables.select(F.col("year").cast("smallint").alias("year"), F.upper("var").alias("var")).distinct()
-    years = present.select("year").distinct()
-    prev = years.select(
-        "year", F.lag("year").over(Window.orderBy("year")).alias("prev_year")
-    ).where(F.col("prev_year").isNotNull())
+    prev = _previous_years(file_variables).withColumnRenamed("previous", "prev_year")
     now = present.join(prev, "year")
     before = prev.join(present.withColumnRenamed("year", "prev_year"), "prev_year")
     added = now.join(before.select("year", "var"), ["year", "var"], "left_anti").select(
@@ -104,6 +107,47 @@ def schema_drift(file_variables: DataFrame) -> DataFrame:
     return added.unionByName(dropped).orderBy("year", "change", "var")
 
 
+def rename_candidates(file_variables: DataFrame, threshold: float = 0.4) -> DataFrame:
+    """Variables that were probably renamed from one year's file to the next:
+    ``year, old_var, new_var, similarity``.
+
+    Pairs one variable that only the earlier year has with one that only the
+    later year has.  ``similarity`` is the share of words that both
+    descriptions hold among those that either holds, at least ``threshold``
+    (above 0).  Case, punctuation and word order don't matter.
+
+    Two descriptions that similar share one of their rarest words, so variables
+    are brought together by those alone, not each with every other.
+    """
+    words = F.explode_outer(F.regexp_extract_all(F.lower("label"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
+    described = (
+        file_variables.select(F.col("year").cast("smallint").alias("year"), F.upper("var").alias("var"), words.alias("word"))
+        .where("word IS NOT NULL")
+        .distinct()
+    )
+    rarity = described.groupBy("word").agg(F.count("*").alias("uses"))
+    ranked = (
+        described.join(rarity, "word")
+        .groupBy("year", "var")
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("uses", "word"))), lambda w: w["word"]).alias("words"))
+        .withColumn("rarest", F.slice("words", 1, F.size("words") - F.ceil(F.size("words") * threshold).cast("int") + 1))
+    )
+    changes = schema_drift(file_variables)
+    before = changes.select("year").distinct().join(_previous_years(file_variables), "year")
+    added = changes.where("change = 'added'").join(ranked, ["year", "var"])
+    dropped = changes.where("change = 'dropped'").join(before, "year").join(ranked.withColumnRenamed("year", "previous"), ["previous", "var"])
+    side = lambda rows, name: rows.select("year", F.col("var").alias(f"{name}_var"), F.col("words").alias(f"{name}_words"), F.explode("rarest").alias("word"))
+    shared = F.size(F.array_intersect("old_words", "new_words"))
+    return (
+        side(dropped, "old")
+        .join(side(added, "new"), ["year", "word"])
+        .select("year", "old_var", "new_var", (shared / F.size(F.array_union("old_words", "new_words"))).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+        .distinct()
+        .orderBy("year", "old_var", "new_var")
+    )
+
+
 # Reference SQL (DuckDB, over the input tables as views).
 XPORT_VARIABLES_SQL = """
 SELECT CAST(year AS SMALLINT) AS year, upper(var) AS var, CAST(max(ordinal) AS INTEGER) AS ordinal,

@@ -113,6 +113,75 @@ def design_summary(
     )
 
 
+def single_psu_strata(
+    waves: Mapping[str, DataFrame],
+    stratum: str = "_STSTR",
+    psu: str = "_PSU",
+    first_dual_year: int = DUAL_FRAME_FIRST_YEAR,
+) -> DataFrame:
+    """Strata whose rows of a year all come from one primary sampling unit:
+    ``YEAR, stratum, psu, n, weight_total``.  Their variance can't be estimated."""
+    return (
+        stacked(waves, [stratum, psu], first_dual_year)
+        .groupBy("YEAR", F.col(stratum).cast("bigint").alias("stratum"))
+        .agg(
+            F.min(psu).alias("least"),
+            F.max(psu).alias("most"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("w").alias("weight_total"),
+        )
+        .where("least = most")
+        .select("YEAR", "stratum", F.col("least").cast("bigint").alias("psu"), "n", "weight_total")
+        .orderBy("YEAR", "stratum")
+    )
+
+
+def age_standardized_prevalence(
+    waves: Mapping[str, DataFrame],
+    variable: str = "HLTHRATE",
+    valid_codes: Sequence[int] = (1, 2, 3, 4, 5),
+    hit_codes: Sequence[int] = (4, 5),
+    age: str = "AGEYRS",
+    group_starts: Sequence[int] = (18, 25, 35, 45, 55, 65),
+    standard_year: int = 2000,
+    province: str = "_PROV",
+    first_dual_year: int = DUAL_FRAME_FIRST_YEAR,
+) -> DataFrame:
+    """Weighted percentage of ``hit_codes`` by province and year, as found and
+    adjusted to one age structure: ``province, YEAR, n, pct, adjusted_pct``.
+
+    The adjusted figure weighs each age group's own percentage by the group's
+    share of all provinces' weight in ``standard_year``.  It is NULL where a
+    group with such a share has no answers.  Ages below the first group's
+    start are unknown, and rows without an age or a valid answer don't count.
+    """
+    x, years = F.col(variable), F.nanvl(F.col(age), F.lit(None))
+    group = F.coalesce(*(F.when(years >= start, i) for i, start in reversed(list(enumerate(group_starts)))))
+    aged = stacked(waves, [variable, age, province], first_dual_year).withColumn("age_group", group).where("age_group IS NOT NULL")
+    standard = aged.where(F.col("YEAR") == standard_year).groupBy("age_group").agg(F.sum("w").alias("standard"))
+    everyone = Window.partitionBy(F.lit(1))
+    shares = standard.select(
+        "age_group", (F.col("standard") / F.sum("standard").over(everyone)).alias("share"), F.count("*").over(everyone).alias("needed")
+    )
+    hit = F.when(x.isin([float(c) for c in hit_codes]), F.col("w")).otherwise(0.0)
+    groups = (
+        aged.where(x.isin([float(c) for c in valid_codes]))
+        .groupBy(F.col(province).cast("int").alias("province"), "YEAR", "age_group")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"), F.sum(hit).alias("hits"))
+    )
+    complete = F.count("share") == F.max("needed")
+    return (
+        groups.join(F.broadcast(shares), "age_group", "left")
+        .groupBy("province", "YEAR")
+        .agg(
+            F.sum("n").alias("n"),
+            (100.0 * F.sum("hits") / F.sum("w")).alias("pct"),
+            F.when(complete, F.sum(100.0 * F.col("share") * F.col("hits") / F.col("w"))).alias("adjusted_pct"),
+        )
+        .orderBy("province", "YEAR")
+    )
+
+
 def weight_quantiles(
     waves: Mapping[str, DataFrame], first_dual_year: int = DUAL_FRAME_FIRST_YEAR, accuracy: int = 10_000
 ) -> DataFrame:

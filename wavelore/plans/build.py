@@ -89,16 +89,20 @@ def load_years(survey: Survey, root: str, years: Iterable[int], workers: int = C
 
 
 def stored_rows(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
-    """Rows per stored year: ``year, rows``, reading only the YEAR column."""
+    """Rows per stored year: ``year, rows``.
+
+    Folders written by this store name their year, so tasks read row counts
+    from file footers and no data; of files taken over from an earlier run
+    they read the YEAR column."""
     current = st.current_paths(spark, root)
     paths = [p for y in sorted(years) for p in current.get(int(y), [])]
-    if not paths:
-        return spark.createDataFrame([], "year smallint, rows bigint")
-    return (
-        spark.read.schema("YEAR smallint").parquet(*paths)
-        .groupBy(F.col("YEAR").alias("year"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    named = F.regexp_extract("_metadata.file_path", f"{YEAR_PART}=(-?[0-9]+)", 1).cast("smallint")
+    out = spark.createDataFrame([], "year smallint, rows bigint")
+    for year, own in ((named, True), (F.col("YEAR"), False)):
+        if part := [p for p in paths if (f"{YEAR_PART}=" in p) == own]:
+            read = spark.read.schema("YEAR smallint").parquet(*part).select(year.alias("year"))
+            out = out.unionByName(read.groupBy("year").agg(F.count(F.lit(1)).alias("rows")))
+    return out
 
 
 def year_frames(spark: SparkSession, root: str, years: Iterable[int]) -> dict[int, DataFrame]:
@@ -204,6 +208,16 @@ def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     return out.select("table_name", F.col("rows").cast("bigint").alias("rows"))
 
 
+def opened_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Open a finished store (see ``open_store``) and list its tables:
+    ``table_name, rows, columns``.  Needs nothing but the store and leaves it as it is."""
+    years = open_store(spark, root)
+    names = [f"{VIEW_PREFIX}_{y}" for y in years] + [VIEW_PREFIX] * bool(years)
+    names += [name for name in LOOKUPS if st.read_stored_table(spark, root, name) is not None]
+    widths = spark.createDataFrame([(n, len(spark.table(n).columns)) for n in names], "table_name string, columns int")
+    return table_sizes(spark, root).join(F.broadcast(widths), "table_name").select("table_name", "rows", "columns").orderBy("table_name")
+
+
 def publish_catalog(survey: Survey, root: str) -> DataFrame:
     """Write the lookup tables, register all tables of the store and report
     their sizes: ``table_name, rows``."""

@@ -113,7 +113,7 @@ def current_paths(spark: SparkSession, root: str) -> dict[int, list[str]]:
     year, writes = Window.partitionBy("year"), Window.partitionBy("year", "batch")
     current = (
         state_log(spark, root)
-        .where(F.col("output") == WAVES)
+        .where((F.col("output") == WAVES) & F.col("version").isNotNull())
         .select(
             "year",
             "version",
@@ -199,12 +199,35 @@ def read_written_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def adopt_files(spark: SparkSession, root: str, earlier: DataFrame) -> None:
     """Take the complete years of an ``earlier`` file list (``year, path,
-    file_bytes, complete, written_at``) into the log, unless it has them."""
+    file_bytes, complete, written_at``) into the log, unless it has them.
+
+    A year whose files can't be reached from here counts as complete, but the
+    store does not try to read it."""
     known = state_log(spark, root).where(F.col("output") == WAVES).select("year").distinct()
     years = complete_years(earlier).join(known, "year", "left_anti")
-    last = F.current_timestamp()
-    entries = earlier.join(years, "year", "left_semi").dropDuplicates(["year", "path"])
-    _log(entries.withColumns({"version": F.col("path"), "output": F.lit(WAVES), "batch": F.lit(None), "written_at": last}), root)
+    files = earlier.join(years, "year", "left_semi").dropDuplicates(["year", "path"])
+    first = files.groupBy("year").agg(F.min("path").alias("path")).collect()
+    found = [int(r["year"]) for r in first if is_readable(spark, r["path"])]
+    version = F.when(F.col("year").isin(found), F.col("path"))
+    added = {"version": version, "output": F.lit(WAVES), "batch": F.lit(None), "written_at": F.current_timestamp()}
+    _log(files.withColumns(added), root)
+
+
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet file exists where a path says."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def batch_years(spark: SparkSession, root: str, name: str) -> set[int]:
+    """Years that hold rows of batches named ``<name>/<number>``."""
+    log = state_log(spark, root).where(F.col("batch").startswith(f"{name}/"))
+    return {int(r["year"]) for r in log.select("year").distinct().collect()}
 
 
 def write_table(df: DataFrame, root: str, name: str, partition: str | None = None) -> str:
@@ -239,7 +262,7 @@ def superseded(spark: SparkSession, root: str) -> DataFrame:
     used = [p for paths in current_paths(spark, root).values() for p in paths]
     used += [r["version"] for r in tables.collect()]
     current = spark.createDataFrame([(p,) for p in used], "version string")
-    return log.join(current, "version", "left_anti").groupBy("output", "version").agg(F.sum("file_bytes").alias("file_bytes"))
+    return log.where("version IS NOT NULL").join(current, "version", "left_anti").groupBy("output", "version").agg(F.sum("file_bytes").alias("file_bytes"))
 
 
 def complete_years(state: DataFrame) -> DataFrame:

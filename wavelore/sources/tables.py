@@ -16,6 +16,7 @@ DOCUMENTS = "codebook_docs"
 ARCHIVES = "archive_members"
 FILE_VARIABLES = "file_variables"
 STORED = "stored_waves"
+DATA_ARCHIVES = "data_archives"
 WAVE_TABLES: tuple[str, ...] = ("early_waves", "mid_waves", "dual_waves")
 
 YEAR_COLUMN = "file_year"

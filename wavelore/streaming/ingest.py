@@ -24,7 +24,8 @@ from wavelore.functions.stats import rounded_percent
 from wavelore.operators.analysis import DEFAULT_LABELS, DEFAULT_VARIABLE, in_label_set, label_of
 from wavelore.operators.labelling import label_frame
 from wavelore.plans.build import store_rows, stored_unified
-from wavelore.plans.store import current_paths, new_version, read_written, versioned, write_parquet
+from wavelore.plans.store import batch_years, new_version, read_written, versioned, write_parquet
+from wavelore.sources.tables import YEAR_COLUMN
 from wavelore.survey import Survey
 
 STREAM_WAVES = "stream_waves"
@@ -42,31 +43,39 @@ def delivery_stream(survey: Survey, source: str, table: str, batch_bytes: int =
     return survey.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
-def stream_columns(survey: Survey, table: str) -> list[str]:
-    """Stored columns of the years a table holds (newest year first)."""
-    return survey.unified_columns(survey.table_years(table))
+def label_delivery(survey: Survey, rows: DataFrame, table: str) -> DataFrame:
+    """Label and conform delivered rows, with the columns of the years that they
+    hold.  A year without a list of variables keeps all of the table's."""
+    years = [int(r[0]) for r in rows.where(F.col(YEAR_COLUMN).isNotNull()).select(YEAR_COLUMN).distinct().collect()]
+    types = survey.table_types[table]
+    columns = dict.fromkeys(survey.unified_columns(set(years)) or ["YEAR"])
+    if not all(y in survey.year_variables for y in years):
+        columns |= dict.fromkeys(types)
+    listed = [y for y in years if y in survey.year_variables]
+    text_vars = {v for v, is_text in types.items() if is_text}
+    return label_frame(survey, rows, table, list(columns), text_vars, listed if len(listed) == len(years) else [])
 
 
 def ingest_stream(
     survey: Survey, source: str, store: str, table: str = "dual_waves", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Label deliveries and add them to their years in the store; runs until the
-    deliveries present now are processed, then returns the stored rows of the
-    table's years."""
-    columns = stream_columns(survey, table)
-    years = survey.table_years(table)
-    text_vars = {v.name for y in years for v in survey.year_variables.get(y, []) if v.is_text}
-    stream = delivery_stream(survey, source, table, batch_bytes)
-    labelled = label_frame(survey, stream, table, columns, text_vars)
+    deliveries present now are processed, then returns all stored rows that
+    arrived by stream.  Deliveries may bring years that were not there before."""
     query = (
-        labelled.writeStream.foreachBatch(lambda rows, number: store_rows(rows, store, f"{STREAM_WAVES}/{number}"))
+        delivery_stream(survey, source, table, batch_bytes)
+        .writeStream.foreachBatch(
+            lambda rows, number: store_rows(label_delivery(survey, rows, table), store, f"{STREAM_WAVES}/{number}")
+        )
         .option("checkpointLocation", f"{store.rstrip('/')}/{CHECKPOINTS}/{STREAM_WAVES}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    stored = sorted(years & set(current_paths(survey.spark, store)))
-    return stored_unified(survey.spark, store, stored).select(*columns)
+    years = batch_years(survey.spark, store, STREAM_WAVES)
+    if not years:
+        return survey.spark.createDataFrame([], "YEAR smallint")
+    return stored_unified(survey.spark, store, years)
 
 
 def monitor_prevalence(

@@ -10,7 +10,7 @@ Respondent rows never pass through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavelore.functions.codes import SENTINEL_CODES
-from wavelore.operators.binding import file_variable_names, resolve_formats
+from wavelore.operators.binding import Override, file_variable_names, resolve_formats
 from wavelore.operators.codebook import null_sentinels, year_codebook
 from wavelore.sources import tables as tb
 
 
 @dataclass
 class SurveyTables:
-    """The input tables of a survey."""
+    """The input tables of a survey.
+
+    ``delivered`` names the wave tables that hold each year's rows where that
+    is known; it is found by reading them otherwise.
+    """
 
     manifest: DataFrame
     documents: DataFrame
@@ -33,6 +37,7 @@ class SurveyTables:
     file_variables: DataFrame
     waves: dict[str, DataFrame]
     stored: DataFrame | None = None
+    delivered: dict[int, tuple[str, ...]] | None = None
 
     @classmethod
     def load(
@@ -67,19 +72,29 @@ class Survey:
     """Input tables plus labelling rules.
 
     ``sentinel_codes`` and ``exempt_formats`` configure which codebook labels
-    are nulled before labelling.
+    are nulled before labelling.  ``overrides`` bind variables to formats of
+    other names (see ``resolve_formats``).  Variables in ``keep_double`` are
+    stored as double, which identifiers of more than seven digits need.
     """
 
     spark: SparkSession
     tables: SurveyTables
     sentinel_codes: tuple[str, ...] = SENTINEL_CODES
     exempt_formats: tuple[str, ...] = ()
+    overrides: tuple[Override, ...] = ()
+    keep_double: frozenset[str] = frozenset()
     derived: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, **rules) -> "Survey":
         return cls(spark, SurveyTables.load(spark, folder), **rules)
 
+    def with_rules(self, **rules) -> "Survey":
+        """The same survey under other labelling rules; its codebook is not parsed again."""
+        other = replace(self, derived={}, **rules)
+        other.__dict__["codebook"] = self.codebook
+        return other
+
     # ------------------------------------------------------------------ codebook
     @cached_property
     def codebook(self) -> DataFrame:
@@ -104,7 +119,7 @@ class Survey:
         (checkpointed, sized by years times variables)."""
         from wavelore.plans.store import cut_lineage
 
-        return cut_lineage(resolve_formats(self.tables.file_variables, self.codebook))
+        return cut_lineage(resolve_formats(self.tables.file_variables, self.codebook, self.overrides))
 
     # ------------------------------------------------------------- schema facts
     @cached_property
@@ -127,6 +142,8 @@ class Survey:
     def year_tables(self) -> dict[int, tuple[str, ...]]:
         """The wave tables that hold rows of each year (one aggregated scan of
         the year column per table); years without rows are absent."""
+        if self.tables.delivered is not None:
+            return self.tables.delivered
         out: dict[int, tuple[str, ...]] = {}
         for name, df in self.tables.waves.items():
             years = df.where(F.col(tb.YEAR_COLUMN).isNotNull()).select(tb.YEAR_COLUMN).distinct()
@@ -166,12 +183,10 @@ class Survey:
         return {y for y, names in self.year_tables.items() if table in names}
 
     def year_guard(self, var: str, table: str, years: list[int] | None = None) -> str | None:
-        """SQL condition keeping ``var`` only in years whose file holds it,
-        or None when every year of ``table`` in scope holds it."""
+        """SQL condition keeping ``var`` only in years whose file holds it, or
+        None when every year in scope does: ``years``, else those of ``table``."""
         present = set(self.present_years(var))
-        scope = self.table_years(table)
-        if years is not None:
-            scope &= {int(y) for y in years}
+        scope = self.table_years(table) if years is None else {int(y) for y in years}
         if scope <= present:
             return None
         return year_in_sql(sorted(present & scope))
