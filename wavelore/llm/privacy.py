@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelore.llm.lineage import checkpointed
+from wavelore.llm.lineage import stored
 
 #: Patterns by kind.  Possessive repeats and the look-behinds keep matching linear on long runs; they change no match.
 PATTERNS = {
@@ -108,8 +108,14 @@ def revealing_terms(
     information: 1 if it occurs beside that entity alone.
     """
     split = lambda text: f"array_remove(split({text}, {_quoted(BLANKS)}), '')"
-    before = f"reverse(slice(reverse({split('right(left(text, x.start), 400)')}), 1, {NEARBY}))"
-    after = f"slice({split('substr(text, x.end + 1, 400)')}, 1, {NEARBY})"
+
+    def nearest(side: str, part: str) -> str:
+        """The words of one side, from the 400 characters beside the entity if they hold enough whole words."""
+        near = split(part.format(side))
+        return f"if(length({side}) <= 400 OR size({near}) > {NEARBY}, {near}, {split(side)})"
+
+    before = f"reverse(slice(reverse({nearest('left(text, x.start)', 'right({}, 400)')}), 1, {NEARBY}))"
+    after = f"slice({nearest('substr(text, x.end + 1)', 'left({}, 400)')}, 1, {NEARBY})"
     passages = (
         found.where(F.size("found") > 0)
         .select("text", F.explode("found").alias("x"))
@@ -122,7 +128,7 @@ def revealing_terms(
         .withColumn("words", F.expr("concat(before, after)"))
     )
     entities = passages.groupBy("entity").agg(F.count("*").alias("e")).where(F.col("e") >= least_passages)
-    pairs = checkpointed(
+    pairs = stored(
         passages.join(entities, "entity")
         .select("entity", "e", F.explode(F.expr(f"array_distinct(transform(words, w -> {_folded('w')}))")).alias("term"))
         .where("length(term) > 1")
@@ -133,24 +139,26 @@ def revealing_terms(
     if pairs.isEmpty():
         return pairs.select("term")
     total = found.count()
+    # Only words beside entities are counted, so the others are dropped before the shuffle.
     spread = (
         found.select(_distinct_terms("text").alias("term"))
+        .join(stored(pairs.select("term").distinct()), "term")
         .groupBy("term")
         .agg(F.count("*").alias("t"))
     )
     share = F.log(F.col("n") * total / (F.col("e") * F.greatest("t", "n"))) / F.log(F.greatest(total / F.col("e"), F.lit(1.001)))
-    return checkpointed(pairs.join(spread, "term").where(share >= disclosure).select("term").distinct())
+    return stored(pairs.join(spread, "term").where(share >= disclosure).select("term").distinct())
 
 
 def with_revealing_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
     """Append to ``found`` the spans of revealing terms, as kind ``term``.
 
     Texts that hold such terms are looked up by a hash of the text; others
-    pass unchanged.
+    pass unchanged.  ``terms`` comes from ``revealing_terms``.
     """
     if terms.isEmpty():
         return found
-    held = (
+    held = stored(
         found.select(F.xxhash64("text").alias("held_by"), _distinct_terms("text").alias("term"))
         .join(terms, "term")
         .groupBy("held_by")
@@ -180,11 +188,11 @@ def sanitised_sql(text: str = "text", spans: str = "found") -> str:
 def sanitised(documents: DataFrame) -> DataFrame:
     """The documents with personal data and revealing terms replaced by their kinds.
 
-    All rows and columns stay; NULL texts stay NULL.
+    All rows and columns stay as they are, whatever their names; NULL texts stay NULL.
     """
-    found = with_personal_data(documents)
-    replaced = with_revealing_spans(found, revealing_terms(found)).withColumn("text", F.expr(sanitised_sql()))
-    return replaced.select(documents.columns)
+    found = with_personal_data(documents.select("text", F.struct("*").alias("row")))
+    replaced = with_revealing_spans(found, revealing_terms(found))
+    return replaced.select(*(F.expr(sanitised_sql()).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
