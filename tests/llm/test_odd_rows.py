@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from odd_rows import odd_documents
 from wavelore.llm.decontamination import contaminated_passages, without_contamination
@@ -32,7 +33,7 @@ def test_every_row_gets_a_result(spark, empty):
     leaks = set() if empty else {(7, None)}
     assert without_contamination(documents, items).count() == rows - len(leaks)
     assert {(r["doc_id"], r["item_id"]) for r in contaminated_passages(documents, items).collect()} == leaks
-    assert document_scores(documents, documents).count() == rows
+    assert document_scores(documents, F.lit(True)).count() == rows
 
 
 def test_near_duplicates_keep_one_row_of_a_group(spark):
