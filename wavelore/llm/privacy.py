@@ -139,10 +139,8 @@ def revealing_terms(
     if pairs.isEmpty():
         return pairs.select("term")
     total = found.count()
-    # Only words beside entities are counted, so the others are dropped before the shuffle.
     spread = (
         found.select(_distinct_terms("text").alias("term"))
-        .join(stored(pairs.select("term").distinct()), "term")
         .groupBy("term")
         .agg(F.count("*").alias("t"))
     )
