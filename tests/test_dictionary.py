@@ -6,7 +6,7 @@ from test_labelling import make_tables
 from wavelore.operators.binding import Override, binding_gaps, resolve_formats
 from wavelore.operators.codebook import value_labels
 from wavelore.operators.harmonized import harmonized_survey
-from wavelore.operators.profiling import code_range_coverage, describe_codes, label_drift
+from wavelore.operators.profiling import code_range_coverage, codebook_report, describe_codes, label_drift
 from wavelore.operators.variables import (
     backfill_variable_labels,
     describe_variable,
@@ -79,6 +79,32 @@ def test_codes_in_ranges(spark):
     ]
 
 
+def test_every_row_counts_at_one_value(spark):
+    program = b"""PROC FORMAT; VALUE HLTH 1 = 'Good' 9 = 'Refused' 1-50 = 'Days' 1-40 = 'Short' 30-60 = 'Late' 77 = 'Unused' other = 'Rest' ;
+    VALUE SPROV 1 = 'North' ; RUN;"""
+    values = (1.0, 1.5, 9.0, 35.0, 55.0, 99.0, None, float("nan"))
+    tables = make_tables(spark, rows_new=[(2000, p, v, "", None) for p, v in zip([1.0, 1.0, 2.0, 2.0, None, None, None, None], values)], rows_old=[])
+    tables.documents = tables.documents.withColumn("content", F.when(F.col("year") == 2000, F.lit(program)).otherwise(F.col("content")))
+    tables.waves["new"] = tables.waves["new"].withColumn("_LANDWT", F.when(F.col("HLTH") == 9, 8.0).otherwise(1.0))
+    descriptions = spark.createDataFrame([("HLTH", 2000, "Health")], "var string, year smallint, label string")
+    rows = codebook_report(Survey(spark, tables), descriptions).where("YEAR = 2000").collect()
+    found = {(r["var"], r["value"]): (r["label"], r["n"], r["pct"]) for r in rows}
+    assert found == {
+        ("HLTH", "1"): ("Good", 2, 25.0),
+        ("HLTH", "9"): ("Refused", 1, 12.5),
+        ("HLTH", "1-50"): ("Days", 0, 0.0),
+        ("HLTH", "1-40"): ("Short", 1, 12.5),
+        ("HLTH", "30-60"): ("Late", 1, 12.5),
+        ("HLTH", "77"): ("Unused", 0, 0.0),
+        ("HLTH", "other"): ("Rest", 3, 37.5),
+        ("_PROV", "1"): ("North", 2, 25.0),
+        ("_PROV", "2"): (None, 2, 25.0),
+        ("_PROV", "BLANK"): (None, 4, 50.0),
+    }
+    assert {r["weighted_pct"] for r in rows if r["value"] == "9"} == {100 * 8 / 15}
+    assert {(r["var"], r["description"]) for r in rows} == {("HLTH", "Health"), ("_PROV", None)}
+
+
 def test_renamed_variables_share_words(spark):
     descriptions = {
         2000: [("OLD", "Ever told: DIABETES?"), ("KEPT", "told diabetes ever"), ("GONE", "income"), ("BLANK", " ."), ("TWO", "one two"), ("TWO", "three four")],

@@ -21,6 +21,7 @@ from wavelore.operators import formats as fmts
 from wavelore.operators import harmonized
 from wavelore.operators import labelling as lbl
 from wavelore.operators import layout as lay
+from wavelore.operators import pooling
 from wavelore.operators import profiling as prof
 from wavelore.operators import raw
 from wavelore.operators import sasout as sas
@@ -399,6 +400,11 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     return prof.unmatched_codes(_survey(spark, folder))
 
 
+def codebook_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every coded variable's values, their meaning and how many gave them."""
+    return prof.codebook_report(_survey(spark, folder), variable_labels_with_headers(spark, folder))
+
+
 def code_range_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Codes in the data that lie in a range key of their bound format."""
     return prof.code_range_coverage(_survey(spark, folder))
@@ -415,6 +421,18 @@ def harmonized_survey(
     return harmonized.harmonized_survey(survey)
 
 
+def pooled_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """The boost sample's interviews joined to the main sample, with weights
+    for both together."""
+    boost = transport.archive_records(tb.read_table(spark, folder, tb.DATA_ARCHIVES))
+    return pooling.pooled_survey(tb.read_table(spark, folder, "dual_waves"), boost)
+
+
+def comparable_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of landline respondents for trends across the change of sampling frame."""
+    return pooling.comparable_weights(_waves(spark, folder))
+
+
 def xport_decode(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the landed data archives, decoded."""
     return transport.decoded_archives(tb.read_table(spark, folder, tb.DATA_ARCHIVES))

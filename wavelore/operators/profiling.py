@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelore.functions.codes import as_number_sql, code_key_sql, is_sentinel, quoted
+from wavelore.functions.stats import era_weight
 from wavelore.operators.weighted import respondents_by_year
 from wavelore.plans.store import stored_copy
 from wavelore.sources.manifest import expected_records, manifest_years
@@ -87,8 +88,9 @@ def _long_named(wide: DataFrame, cols: list[str], metric: str) -> DataFrame:
 
 def code_frequencies(survey: Survey, variables: set[str] | None = None) -> DataFrame | None:
     """Rows per year, bound variable and delivered value:
-    ``YEAR, var, num, n`` where ``num`` is the cell read as a number (NULL
-    and NaN kept as their own groups).  ``variables`` restricts what is read;
+    ``YEAR, var, num, n, w`` where ``num`` is the cell read as a number (NULL
+    and NaN kept as their own groups) and ``w`` the rows' total weight, not
+    computed where it isn't used.  ``variables`` restricts what is read;
     None if no table holds any of them.
 
     Cells are exploded only for variables bound in the row's year and are
@@ -110,9 +112,10 @@ def code_frequencies(survey: Survey, variables: set[str] | None = None) -> DataF
         ]
         exploded = df.select(
             F.col(YEAR_COLUMN).cast("smallint").alias("YEAR"),
+            era_weight(F.col(YEAR_COLUMN), df.columns).alias("w"),
             F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_c"),
         )
-        parts.append(exploded.groupBy("YEAR", "_c.var", "_c.num").agg(F.count(F.lit(1)).alias("n")))
+        parts.append(exploded.groupBy("YEAR", "_c.var", "_c.num").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")))
     return _union(parts) if parts else None
 
 
@@ -187,6 +190,58 @@ def code_range_coverage(survey: Survey) -> DataFrame:
     )
 
 
+def codebook_report(survey: Survey, descriptions: DataFrame) -> DataFrame:
+    """The codebook with frequencies: ``YEAR, var, description, value, label, n,
+    pct, weighted_pct`` for every variable bound in a year.
+
+    Each row of the data counts at one value: the key equal to its code, else
+    the first range that holds it, else ``OTHER``, else the code itself,
+    without a label.  Keys that nobody gave have ``n`` 0.  ``descriptions``
+    holds ``var, year, label``.
+    """
+    bound = survey.bindings.where("format IS NOT NULL").select(F.col("year").alias("YEAR"), "var", "format")
+    keys = survey.codebook.withColumnRenamed("year", "YEAR")
+    codes = code_frequencies(survey).groupBy("YEAR", "var", F.expr(code_key_sql("num")).alias("code")).agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    number = F.col("code").try_cast("decimal(38,0)")
+    first_range = (
+        codes.join(bound, ["YEAR", "var"])
+        .join(range_keys(survey.codebook), ["YEAR", "format"])
+        .where(number.between(F.col("low"), F.col("high")))
+        .groupBy("YEAR", "var", "code")
+        .agg(F.min_by("range_key", F.struct("low", "high", "range_key")).alias("range_key"))
+    )
+    other = keys.where("upper(value) = 'OTHER'").groupBy("YEAR", "format").agg(F.min("value").alias("other"))
+    exact = keys.select("YEAR", "format", F.col("value").alias("code"), F.col("value").alias("exact"))
+    counted = (
+        codes.join(bound, ["YEAR", "var"])
+        .join(exact, ["YEAR", "format", "code"], "left")
+        .join(first_range, ["YEAR", "var", "code"], "left")
+        .join(other, ["YEAR", "format"], "left")
+        .groupBy("YEAR", "var", F.coalesce("exact", "range_key", "other", "code").alias("value"))
+        .agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    )
+    totals = codes.groupBy("YEAR", "var").agg(F.sum("n").alias("all_n"), F.sum("w").alias("all_w"))
+    count = lambda column: F.coalesce(column, F.lit(0))
+    return (
+        bound.join(keys, ["YEAR", "format"])
+        .select("YEAR", "var", "value", "label")
+        .join(counted, ["YEAR", "var", "value"], "full")
+        .join(totals, ["YEAR", "var"])
+        .join(descriptions.select(F.col("year").alias("YEAR"), "var", F.col("label").alias("description")), ["YEAR", "var"], "left")
+        .select(
+            "YEAR",
+            "var",
+            "description",
+            "value",
+            "label",
+            count("n").cast("bigint").alias("n"),
+            (100.0 * count("n") / F.col("all_n")).alias("pct"),
+            (100.0 * count("w") / F.col("all_w")).alias("weighted_pct"),
+        )
+        .orderBy("YEAR", "var", "value")
+    )
+
+
 def type_conflicts(survey: Survey) -> DataFrame:
     """Variables that are text in some years and numeric in others:
     ``var, text_years, numeric_years`` (ascending years)."""
