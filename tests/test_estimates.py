@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from wavelore.operators.analysis import analysis_extract, prevalence_top_k, prevalence_trend
+from wavelore.operators.risk_model import health_risk_model
 from wavelore.operators.variance import design_based_prevalence
 from wavelore.operators.weighted import age_standardized_prevalence, design_summary, single_psu_strata
 
@@ -59,6 +60,23 @@ def test_standard_errors_follow_the_design(waves, people):
             assert row["se"] == 0 and row["low"] == row["high"] == 100
 
 
+def test_one_trait_gives_the_odds_of_its_groups(waves, people):
+    """With a single trait, the model's odds are those of its groups, and an intercept alone has the error of a share."""
+    dual = {"dual": waves["dual"]}
+    rows = {r["term"]: r for r in health_risk_model(dual, {"_PROV": (1, 2)}).collect()}
+    kept = lambda p: [r for r in people if r[0] == 2011 and r[1] == p and r[4] in (1, 2, 4, 5)]
+    odds = lambda p: sum(r[6] for r in kept(p) if r[4] >= 4) / sum(r[6] for r in kept(p) if r[4] < 4)
+    assert list(rows) == ["intercept", "_PROV=2"]
+    assert rows["intercept"]["odds_ratio"] == pytest.approx(odds(1))
+    assert rows["_PROV=2"]["odds_ratio"] == pytest.approx(odds(2) / odds(1))
+    assert (rows["intercept"]["n"], rows["_PROV=2"]["n"]) == (len(kept(1)) + len(kept(2)), len(kept(2)))
+    share = {r["province"]: r for r in design_based_prevalence(dual).collect()}[1]
+    alone = health_risk_model(dual, {"_PROV": (1,)}).first()
+    p = share["pct"] / 100
+    assert alone["se"] == pytest.approx(share["se"] / 100 / (p * (1 - p)))
+    assert alone["high"] == pytest.approx(alone["odds_ratio"] * math.exp(1.96 * alone["se"]))
+
+
 def test_strata_with_a_single_unit(waves, people):
     rows = single_psu_strata(waves).collect()
     assert [(r["YEAR"], r["stratum"], r["psu"]) for r in rows] == [(2010, 0, 1), (2011, 0, 1)]

@@ -24,6 +24,7 @@ from wavelore.operators import layout as lay
 from wavelore.operators import pooling
 from wavelore.operators import profiling as prof
 from wavelore.operators import raw
+from wavelore.operators import risk_model
 from wavelore.operators import sasout as sas
 from wavelore.operators import variables as var
 from wavelore.operators import variance
@@ -192,6 +193,11 @@ def age_standardized_prevalence(spark: SparkSession, folder: str, standard_year:
     return wt.age_standardized_prevalence(_waves(spark, folder), standard_year=standard_year)
 
 
+def health_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Traits that go with fair or poor health when the others are held equal."""
+    return risk_model.health_risk_model({"dual_waves": tb.read_table(spark, folder, "dual_waves")})
+
+
 def single_psu_strata(spark: SparkSession, folder: str) -> DataFrame:
     """Strata with a single primary sampling unit."""
     return wt.single_psu_strata(_waves(spark, folder))
