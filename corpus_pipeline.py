@@ -21,10 +21,17 @@ from wavelore.llm.simhash import without_near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    NULL and empty texts are judged as empty, repeated rows alike; all columns
+    stay as they are.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return with_quality(docs, model, "quality_score").where("quality_score >= 0.3").select(docs.columns)
+    score = "quality_score"
+    while score in docs.columns:
+        score += "_"
+    return with_quality(docs, model, score).where(F.col(score) >= 0.3).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
