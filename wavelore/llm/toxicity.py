@@ -28,9 +28,6 @@ from wavelore.llm.training import in_fold, labelled_texts, without_near_copies
 #: Labelled documents used for fitting, at most.
 MAX_TRAINING_ROWS = 40_000
 
-#: Words and stems in the fitted lexicon, at most: those with the strongest evidence.
-MAX_TERMS = 50_000
-
 #: ASCII letters in lower case, digits as they are, other ASCII bytes as blanks.
 FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -51,8 +48,10 @@ def maximal_segments(scored: Iterable[tuple[int, float]], cost: float) -> list[t
     ``scored`` holds the words whose score differs from ``-cost``, as
     ``(position, score)`` in order.  Each run found is stacked with the running
     total before and after it and merged leftwards while that raises its score.
+    Beside each run stands the last one that starts from a lower total; the
+    runs between are passed over, so that the scan takes linear time.
     """
-    found: list[tuple[float, float, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     total, following = 0.0, 0
     for position, score in scored:
         total -= cost * (position - following)
@@ -61,16 +60,15 @@ def maximal_segments(scored: Iterable[tuple[int, float]], cost: float) -> list[t
             continue
         first, k = position, len(found) - 1
         while k >= 0:
-            if found[k][0] >= before:
-                k -= 1
-            elif found[k][1] >= total:
-                break
-            else:
-                before, first = found[k][0], found[k][2]
+            start, top, begin, _, lower = found[k]
+            if start < before:
+                if top >= total:
+                    break
+                before, first = start, begin
                 del found[k:]
-                k = len(found) - 1
-        found.append((before, total, first, position))
-    return [(first, last, after - before) for before, after, first, last in found]
+            k = lower
+        found.append((before, total, first, position, k))
+    return [(first, last, after - before) for before, after, first, last, _ in found]
 
 
 def word_terms(word: bytes) -> list[bytes]:
@@ -143,9 +141,7 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     )
 
 
-def term_log_odds(
-    texts: DataFrame, prior: float = 10.0, min_evidence: float = 30.0, max_terms: int = MAX_TERMS
-) -> dict[bytes, float]:
+def term_log_odds(texts: DataFrame, prior: float = 10.0, min_evidence: float = 30.0) -> dict[bytes, float]:
     """Log odds of the terms that toxic and clean documents hold unequally beyond chance.
 
     ``texts`` holds ``text`` and ``label``.  ``prior`` is the number of
@@ -173,8 +169,6 @@ def term_log_odds(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .select("term", odds.alias("odds"), evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.col("evidence").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
     return {bytes(r["term"]): r["odds"] for r in rows}
