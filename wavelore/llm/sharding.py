@@ -31,21 +31,38 @@ RECORD_BYTES = 16
 class ShardPlan:
     """Range boundaries in key order and, for each range, its shard and the documents before it there."""
 
-    bounds: list[tuple[int, int]]
+    bounds: list[tuple[int, int, int]]
     shard: list[int]
     before: list[int]
 
 
-def _range_of(bounds: list[tuple[int, int]]):
+#: What documents are ordered by; the row's number parts those that are equal in text and id.
+KEY = ("text_hash", "id", "row")
+
+
+def _keyed(documents: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, the size and the key of each document."""
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(
+        *columns,
+        (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def _range_of(bounds: list[tuple[int, int, int]]):
     @F.pandas_udf("int")
-    def place(text_hash: pd.Series, doc_id: pd.Series) -> pd.Series:
-        keys = zip(text_hash.tolist(), doc_id.tolist())
+    def place(text_hash: pd.Series, doc_id: pd.Series, row: pd.Series) -> pd.Series:
+        keys = zip(text_hash.tolist(), doc_id.tolist(), row.tolist())
         return pd.Series([bisect.bisect_right(bounds, key) for key in keys], dtype="int32")
 
-    return place(F.col("text_hash"), F.coalesce("doc_id", F.lit(-(2**63))))
+    return place(*KEY)
 
 
-def _sizes(keys: DataFrame, bounds: list[tuple[int, int]]) -> np.ndarray:
+def _sizes(keys: DataFrame, bounds: list[tuple[int, int, int]]) -> np.ndarray:
     """Bytes and documents of each range."""
     rows = keys.groupBy(_range_of(bounds).alias("range")).agg(F.sum("size"), F.count("*")).collect()
     sizes = np.zeros((len(bounds) + 1, 2), dtype=np.int64)
@@ -55,20 +72,16 @@ def _sizes(keys: DataFrame, bounds: list[tuple[int, int]]) -> np.ndarray:
 
 
 def plan_shards(keys: DataFrame, shards: int) -> ShardPlan:
-    """Choose ranges and their shards for rows with ``text_hash``, ``doc_id`` and ``size``.
+    """Choose ranges and their shards for rows with a key and ``size``.
 
     The driver holds the sample, about ``shards`` x 1024 keys, and the sizes of
-    the ranges.  Rows equal in text and id can't be told apart by their key and
-    stay in one range.
+    the ranges.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     ranges = shards * RANGES_PER_SHARD
     rate = ranges * SAMPLES_PER_RANGE / max(total, 1)
-    chance = F.pmod(F.xxhash64(F.lit("sample"), "text_hash", "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    sample = sorted(
-        (r["text_hash"], -(2**63) if r["doc_id"] is None else r["doc_id"])
-        for r in keys.where(chance < F.col("size") * rate).select("text_hash", "doc_id").collect()
-    )
+    chance = F.pmod(F.xxhash64(F.lit("sample"), *KEY), F.lit(1 << 40)) / float(1 << 40)
+    sample = sorted(map(tuple, keys.where(chance < F.col("size") * rate).select(*KEY).collect()))
     step = max(1, len(sample) // ranges)
     bounds = sorted(set(sample[step::step]))
     target = total / ranges
@@ -88,22 +101,14 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
     Sizes are the UTF-8 bytes of the text plus 16; NULL texts have no bytes.
     Slots number the documents of a shard from 0 without gaps, in the order of
-    text hash and id.
+    text hash and id.  Rows equal in both are dealt over shards like any others.
     """
-    text = F.coalesce("text", F.lit(""))
-    keys = checkpointed(
-        documents.select(
-            "doc_id",
-            (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("text_hash"),
-        )
-    )
+    keys = checkpointed(_keyed(documents, "doc_id"))
     plan = plan_shards(keys, shards)
     table = keys.sparkSession.createDataFrame(
         list(zip(range(len(plan.shard)), plan.shard, plan.before)), "range int, shard int, before long"
     )
-    order = Window.partitionBy("range").orderBy("text_hash", "doc_id")
+    order = Window.partitionBy("range").orderBy(*KEY)
     return (
         keys.withColumn("range", _range_of(plan.bounds))
         .withColumn("place", F.row_number().over(order) - 1)
@@ -116,16 +121,16 @@ def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     """Write whole documents as Parquet, one folder ``shard=<n>`` per shard.
 
     ``path`` must not exist yet.  Large shards are written by several tasks.
+    All columns are kept, but for one named ``shard``, which is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = documents.withColumns(
-        {"text_hash": F.xxhash64(text), "size": (F.octet_length(text) + RECORD_BYTES).cast("long")}
-    )
-    plan = plan_shards(checkpointed(keyed.select("doc_id", "text_hash", "size")), shards)
+    plan = plan_shards(checkpointed(_keyed(documents)), shards)
     shard_of = F.array(*map(F.lit, plan.shard))
+    whole = documents.select("doc_id", "text", F.struct("*").alias("document"))
     (
-        keyed.withColumn("shard", F.get(shard_of, _range_of(plan.bounds)))
-        .drop("text_hash", "size")
+        _keyed(whole, "document")
+        .select("document.*", F.get(shard_of, _range_of(plan.bounds)).alias("number"))
+        .drop("shard")
+        .withColumnRenamed("number", "shard")
         .hint("rebalance", "shard")
         .write.partitionBy("shard")
         .parquet(path)
