@@ -15,7 +15,7 @@ from wavelore.llm.edit_match import PassageFinder, fold
 #: Characters of a passage for each edit that is allowed in it.
 CHARS_PER_EDIT = 20
 
-#: Characters that a benchmark item must have, at least, to be told from chance.
+#: Characters that a benchmark item must have, at least, to be told from chance: a document is not dropped for less.
 MIN_CHARS = 20
 
 #: Benchmark items searched for at once; more are searched for in further blocks.
@@ -23,7 +23,7 @@ BLOCK_ITEMS = 20_000
 
 
 def benchmark_blocks(
-    items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, min_chars: int = MIN_CHARS, block: int = BLOCK_ITEMS
+    items: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, min_chars: int = 1, block: int = BLOCK_ITEMS
 ) -> Iterator[tuple[PassageFinder, list[list[int | None]]]]:
     """Finders for all distinct passages of a benchmark, each for a bounded number of them.
 
@@ -69,8 +69,9 @@ def contaminated_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` holds ``item_id`` and ``text``.  Texts are compared in lower case
     with single blanks; ``start`` and ``end`` (exclusive) count characters of
-    that form.  One edit is allowed for each 20 characters of an item.  NULL
-    and empty texts match nothing, nor do items under 20 characters.
+    that form.  One edit is allowed for each 20 characters of an item; shorter
+    items are found unchanged, as whole words.  NULL and empty texts and items
+    match nothing.
     """
     parts = [benchmark_matches(documents, *block) for block in benchmark_blocks(items)]
     if not parts:
@@ -86,9 +87,13 @@ def _holds_none(finder: PassageFinder):
     return clean
 
 
-def without_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark passage is found; all columns stay."""
-    for finder, _ in benchmark_blocks(items):
+def without_contamination(documents: DataFrame, items: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents in which no benchmark passage is found; all columns stay.
+
+    Items under ``min_chars`` characters also stand in texts by chance, so no
+    document is dropped for them.
+    """
+    for finder, _ in benchmark_blocks(items, min_chars=min_chars):
         documents = documents.where(_holds_none(finder)(F.col("text")))
     return documents
 

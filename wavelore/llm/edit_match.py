@@ -45,11 +45,17 @@ def best_end(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def within_word(text: str, place: int) -> bool:
+    """Whether a cut at ``place`` would part a word of the text."""
+    return 0 < place < len(text) and text[place - 1].isalnum() and text[place].isalnum()
+
+
 class PassageFinder:
     """Finds every passage within its budget of edits.
 
     ``passages`` maps an id to a folded text; one edit is allowed for each
-    ``chars_per_edit`` characters.
+    ``chars_per_edit`` characters.  Passages too short for an edit must stand
+    as whole words.
     """
 
     def __init__(self, passages: dict[int, str], chars_per_edit: int):
@@ -84,6 +90,8 @@ class PassageFinder:
                 done = tried.get(key)
                 if done is not None and start <= done:
                     continue
+                if not budget and (within_word(text, start) or within_word(text, last + 1)):
+                    continue
                 if text.startswith(passage, max(start, 0)) and start >= 0:
                     found.append((key, start, start + len(passage), 0))
                     tried[key] = start + len(passage) - 1
