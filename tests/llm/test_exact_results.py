@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from wavelore.llm.gray_index import GrayIndex
 from wavelore.llm.minhash import fingerprint_sql, likeness_sql, with_next
 from wavelore.llm.packing import TermIndex, fill_windows
 from wavelore.llm.privacy import revealing_terms, sanitised, with_personal_data
-from wavelore.llm.sharding import shard_documents
+from wavelore.llm.sharding import shard_documents, write_shards
 from wavelore.llm.simhash import near_fingerprints, simhash
 from wavelore.llm.tokens import WordEncoder
 from wavelore.llm.toxicity import maximal_segments
@@ -178,7 +179,7 @@ def test_stated_and_mined_url_rules(spark):
     labels = spark.createDataFrame([(u, "allow") for u in good] + [(u, "block") for u in bad], "url string, verdict string")
     urls = ["HTTP://A.Example.NET/en/1", "http://example.net?x=/en/", "http://site9.org/casino/7", "http://site9.org/news/", None, "no url"]
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/")]
-    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), labels, rules).collect()
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), labels, rules).select("url", "judged.*").collect()
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == {
         urls[0]: ("a.example.net", "/en/1", "example.net/en/", "allow"),
         urls[1]: ("example.net", "", None, "allow"),
@@ -201,7 +202,7 @@ def test_small_hosts_get_rules_in_large_crawls(spark):
     crawl = spark.range(20_000).selectExpr("concat('https://site', char(97 + id % 20), '.example.org/news/', id) AS url", "'allow' AS verdict")
     bad = spark.range(25).selectExpr("concat('https://spam.example.org/', id) AS url", "'block' AS verdict")
     urls = spark.createDataFrame([("https://spam.example.org/99",), ("https://sitea.example.org/news/1",)], "url string")
-    found = {r["url"]: r["verdict"] for r in filter_urls(urls, crawl.union(bad), []).collect()}
+    found = {r["url"]: r["verdict"] for r in filter_urls(urls, crawl.union(bad), []).select("url", "judged.*").collect()}
     assert list(found.values()).count("block") == 1 and found["https://spam.example.org/99"] == "block"
 
 
@@ -227,3 +228,63 @@ def test_neighbours_beyond_the_rarest_terms():
     assert index.neighbours(0, np.array([False, True, True, True, True])).tolist() == [1]
     assert index.neighbours(0, np.array([False, False, True, True, True])).tolist() == [2]
     assert index.neighbours(0, np.array([False, False, False, True, True])).tolist() == [3]
+
+
+def test_urls_that_share_a_long_path_are_mined_as_one(spark):
+    path = "/".join(f"part{chr(97 + i)}" for i in range(25))
+    bad = [(f"https://a.org/{path}/{i}", "block") for i in range(25)]
+    good = [(f"https://a.org/news/{i}", "allow") for i in range(300)]
+    labels = spark.createDataFrame(bad + good, "url string, verdict string")
+    urls = spark.createDataFrame([(f"https://b.org/{path}/x1",), ("https://b.org/news/1",)], "url string")
+    found = {r["url"]: r["judged"]["verdict"] for r in filter_urls(urls, labels, []).collect()}
+    assert found == {f"https://b.org/{path}/x1": "block", "https://b.org/news/1": "allow"}
+
+
+def test_a_bad_host_that_holds_nearly_all_labels_is_blocked(spark):
+    labels = spark.createDataFrame([(f"https://bad.com/{i}", "block") for i in range(100)], "url string, verdict string")
+    urls = spark.createDataFrame([("https://bad.com/new",), ("https://good.com/new",)], "url string")
+    found = {r["url"]: r["judged"]["verdict"] for r in filter_urls(urls, labels, []).collect()}
+    assert found == {"https://bad.com/new": "block", "https://good.com/new": "allow"}
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_url_filter_keeps_odd_rows_and_columns(spark, empty):
+    rows = [("http://x.net/a", "h", 1, "t"), ("http://x.net/a", "h", 1, "t"), (None, None, None, None), ("", "p", 2, "s"), ("a" * 100_000, "q", 3, "u")]
+    urls = spark.createDataFrame([] if empty else rows, "url string, host string, verdict int, tokens string")
+    labels = spark.createDataFrame([] if empty else [(None, "block"), ("http://x.net", None)], "url string, verdict string")
+    found = filter_urls(urls, labels, [("block", "net", "/")])
+    assert sorted(map(str, found.drop("judged").collect())) == sorted(map(str, urls.collect()))
+    assert [r["url"] for r in found.where("judged.verdict = 'block'").collect()] == ([] if empty else ["http://x.net/a"] * 2)
+
+
+def test_equal_rows_are_dealt_over_all_shards(spark):
+    frame = spark.range(20_000).selectExpr("cast(NULL AS long) AS doc_id", "'the same text' AS text")
+    found = shard_documents(frame, 8).collect()
+    sizes = [sum(r["shard"] == s for r in found) for s in range(8)]
+    assert sum(sizes) == 20_000 and min(sizes) > 0.9 * 2500 and max(sizes) < 1.1 * 2500
+    assert len({(r["shard"], r["slot"]) for r in found}) == 20_000 and max(r["slot"] for r in found) == max(sizes) - 1
+
+
+def test_written_shards_hold_every_row_and_column(spark, tmp_path):
+    frame = spark.range(500).selectExpr("id AS doc_id", "concat('text ', id) AS text", "-id AS size", "id AS row")
+    write_shards(frame, str(tmp_path / "shards"), 4)
+    found = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(tuple, found.drop("shard").collect())) == sorted(map(tuple, frame.collect()))
+    assert found.select("shard").distinct().count() == 4
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    documents = spark.createDataFrame([(1, "it is Blue  sky today"), (2, "a blue skyline"), (3, "blue sky")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "blue sky"), (8, "")], "item_id long, text string")
+    found = contaminated_passages(documents, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"], r["edits"]) for r in found) == [(1, 7, 6, 0), (3, 7, 0, 0)]
+    assert without_contamination(documents, items).count() == 3
+    assert [r["doc_id"] for r in without_contamination(documents, items, min_chars=5).collect()] == [2]
+
+
+def test_segment_scan_takes_linear_time():
+    # Each run starts below all runs before it, so none is merged and all stay stacked.
+    falling = [(i, 1.0 if i % 2 else -1.5) for i in range(200_000)]
+    started = time.perf_counter()
+    assert len(maximal_segments(falling, 1.0)) == 100_000
+    assert time.perf_counter() - started < 5

@@ -11,13 +11,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelore.llm.lineage import checkpointed
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Labelled URLs that a mined rule must cover, however many there are, and the share of those that it must judge rightly.
 MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
 
-#: Share of all labelled URLs from which a token tells nothing, as nearly all hold it, and is left out of rules.
+#: Share of all labelled URLs from which a token is not combined with others, as nearly all hold it.
 COMMON_SHARE = 0.98
 
 BLOCK, ALLOW = "block", "allow"
@@ -71,15 +73,33 @@ def url_tokens() -> Column:
 def mined_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``(tokens, verdict, confidence, support)`` from ``tokens`` and ``verdict`` of labelled URLs.
 
-    A rule is dropped where a part of its tokens gives the same verdict with no
-    less confidence.
+    Each element of a rule's ``tokens`` lists tokens that always occur together,
+    any of which will do.  They are mined as one, or else each of their subsets
+    would be a rule.  A rule is dropped where a part of its tokens gives the
+    same verdict with no less confidence.
     """
     tag = "verdict:"
+    labelled = checkpointed(labelled.select(F.monotonically_increasing_id().alias("url"), "tokens", "verdict"))
     total = max(labelled.count(), 1)
-    spread = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
-    common = [r["token"] for r in spread.where(F.col("urls") >= COMMON_SHARE * total).collect()]
-    telling = F.array_except("tokens", F.array(*map(F.lit, common)).cast("array<string>"))
-    baskets = labelled.select(F.array_append(telling, F.concat(F.lit(tag), "verdict")).alias("items"))
+    # Tokens of the same URLs have equal sums of the URLs' hashes.
+    groups = checkpointed(
+        labelled.select(F.explode("tokens").alias("token"), F.xxhash64("url").cast("decimal(20,0)").alias("hash"))
+        .groupBy("token")
+        .agg(F.count("*").alias("urls"), F.sum("hash").alias("hashes"))
+        .where(F.col("urls") >= min_urls)
+        .groupBy("urls", "hashes")
+        .agg(F.array_sort(F.collect_list("token")).alias("together"))
+        .select("urls", F.col("together")[0].alias("token"), "together")
+    )
+    is_common = F.col("urls") >= COMMON_SHARE * total
+    kept = groups.where(~is_common).select("token", F.col("token").alias("kept"))
+    baskets = (
+        labelled.select("url", "verdict", F.explode_outer("tokens").alias("token"))
+        .join(kept, "token", "left")
+        .groupBy("url", "verdict")
+        .agg(F.collect_list("kept").alias("items"))
+        .select(F.array_append("items", F.concat(F.lit(tag), "verdict")).alias("items"))
+    )
     # Half a URL less, as the share is multiplied and rounded up again.
     min_support = min(1.0, (min_urls - 0.5) / total)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -101,49 +121,95 @@ def mined_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: f
     needless = (
         shorter.join(known, ["part", "verdict"]).where("part_confidence >= confidence").select("tokens", "verdict").distinct()
     )
-    return rules.join(needless, ["tokens", "verdict"], "left_anti")
+    rules = (
+        rules.join(needless, ["tokens", "verdict"], "left_anti")
+        .withColumn("token", F.explode("tokens"))
+        .join(groups.select("token", "together"), "token")
+        .groupBy("tokens", "verdict", "confidence", "support")
+        .agg(F.array_sort(F.collect_list("together")).alias("needed"))
+        .select(F.col("needed").alias("tokens"), "verdict", "confidence", "support")
+    )
+    common = [t for r in groups.where(is_common).collect() for t in r["together"]]
+    return rules.unionByName(single_host_rule(labelled, common, total, min_urls, min_confidence))
+
+
+def single_host_rule(labelled: DataFrame, common: list[str], total: int, min_urls: int, min_confidence: float) -> DataFrame:
+    """The rule that blocks a host on which nearly all labelled URLs lie, if they are bad; else no row.
+
+    ``common`` holds the tokens of nearly all URLs.  They can't be told apart,
+    so a URL must hold them all, at least two parts of a host among them.
+    """
+    needed = F.array(*(F.array(F.lit(t)) for t in sorted(common))).cast("array<array<string>>")
+    holds_all = F.forall(needed, lambda together: F.array_contains("tokens", together[0]))
+    bad = F.count_if(F.col("verdict") == BLOCK)
+    names_host = F.lit(sum(t.startswith("host:") for t in common) >= 2)
+    return (
+        labelled.where(names_host & holds_all)
+        .agg(F.count("*").alias("urls"), bad.alias("bad"))
+        .where((F.col("urls") >= min_urls) & (F.col("bad") >= min_confidence * F.col("urls")))
+        .select(
+            needed.alias("tokens"),
+            F.lit(BLOCK).alias("verdict"),
+            (F.col("bad") / F.col("urls")).alias("confidence"),
+            (F.col("bad") / total).alias("support"),
+        )
+    )
 
 
 def judged_tokens(signatures: DataFrame, rules: DataFrame) -> DataFrame:
     """The most confident fitting rule for each distinct ``tokens``; block wins ties.
 
-    Rules are looked up by the token that the fewest URLs hold.
+    Rules are looked up by the element that the fewest URLs hold.  ``mined``
+    has the verdict, the URL's tokens that the rule needs, and its confidence.
     """
     spread = signatures.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    rule = ["needed", "verdict", "confidence", "support"]
     anchored = (
-        rules.withColumn("token", F.explode("tokens"))
+        rules.withColumnRenamed("tokens", "needed")
+        .withColumn("together", F.explode("needed"))
+        .withColumn("token", F.explode("together"))
         .join(spread, "token")
-        .groupBy(F.col("tokens").alias("needed"), "verdict", "confidence", "support")
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
+        .groupBy(*rule, "together")
+        .agg(F.sum("urls").alias("urls"))
+        .groupBy(*rule)
+        .agg(F.min_by("together", F.struct("urls", "together")).alias("together"))
+        .select(*rule, F.explode("together").alias("token"))
     )
     rank = F.struct("confidence", F.col("verdict") == BLOCK, "support", "needed")
+    held = F.array_intersect("tokens", F.flatten("needed")).alias("needed")
     return (
         signatures.withColumn("token", F.explode("tokens"))
         .join(anchored, "token")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
+        .where(F.forall("needed", lambda together: F.arrays_overlap(together, F.col("tokens"))))
         .groupBy("tokens")
-        .agg(F.max_by(F.struct("verdict", "needed", "confidence"), rank).alias("mined"))
+        .agg(F.max_by(F.struct("verdict", held, "confidence"), rank).alias("mined"))
     )
 
 
-def filter_urls(urls: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+def filter_urls(
+    urls: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]], column: str = "judged"
+) -> DataFrame:
     """Judge every row of ``urls`` by its ``url``.
 
-    ``labels`` holds ``url`` and ``verdict``.  Adds ``host``, ``path``, ``rule``
-    (the stated rule, if one fits), ``verdict`` and ``mined`` (the mined rule
-    used).  URLs that no rule fits, NULL among them, are allowed.
+    ``labels`` holds ``url`` and ``verdict``.  Adds a struct with ``host``,
+    ``path``, ``rule`` (the stated rule, if one fits), ``verdict`` and
+    ``mined`` (the mined rule used).  All rows and other columns stay, whatever
+    their names; one named ``column`` is replaced.  URLs that no rule fits,
+    NULL and empty ones among them, are allowed.
     """
-    parts = with_url_parts(urls).withColumn("tokens", url_tokens()).withColumn("stated", stated_rule(rules))
-    labelled = with_url_parts(labels.where("verdict IS NOT NULL")).select(url_tokens().alias("tokens"), "verdict")
+    whole = urls.select("url", F.struct("*").alias("row"))
+    parts = with_url_parts(whole).withColumn("tokens", url_tokens()).withColumn("stated", stated_rule(rules))
+    labelled = with_url_parts(labels.where("verdict IS NOT NULL").select("url", "verdict")).select(url_tokens().alias("tokens"), "verdict")
     judged = judged_tokens(parts.select("tokens").distinct(), mined_rules(labelled))
-    mined = F.when(F.col("stated").isNull(), F.col("mined"))
-    return (
-        parts.join(judged, "tokens", "left")
-        .withColumn("mined", mined)
-        .withColumn("rule", F.col("stated.rule"))
-        .withColumn("verdict", F.coalesce("stated.verdict", "mined.verdict", F.lit(ALLOW)))
-        .drop("tokens", "stated")
+    result = F.struct(
+        "host",
+        "path",
+        F.col("stated.rule").alias("rule"),
+        F.coalesce("stated.verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
+        F.when(F.col("stated").isNull(), F.col("mined")).alias("mined"),
     )
+    kept = [F.col("row").getField(c).alias(c) for c in urls.columns if c != column]
+    return parts.join(judged, "tokens", "left").select(*kept, result.alias(column))
 
 
 RULES = [
@@ -168,4 +234,4 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
         .select("url", F.when(bad, BLOCK).otherwise(ALLOW).alias("verdict"))
     )
-    return filter_urls(pages, labels, RULES).select("page_id", "host", "path", "rule", "verdict", "mined")
+    return filter_urls(pages, labels, RULES).select("page_id", "judged.*")
