@@ -1,6 +1,8 @@
 """Physical plans of the labelling paths: narrow, JVM-only, pruned."""
 
-from wavelore.operators.labelling import unify_waves, wave_year
+import pytest
+
+from wavelore.operators.labelling import COMPILED_METHOD, METHOD_LIMIT, unify_waves, wave_year
 
 
 def _plan(df):
@@ -21,3 +23,18 @@ def test_unified_projection_reads_only_needed_columns(survey001):
     plan = _plan(df)
     assert "OTHRSPEC" not in plan and "_LANDWT" not in plan and "CASEID" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("own", [None, "9000"])
+def test_wide_projections_are_split_into_methods_that_the_jvm_compiles(spark, survey001, own):
+    before = spark.conf.get(METHOD_LIMIT, None)
+    try:
+        spark.conf.unset(METHOD_LIMIT)
+        if own:
+            spark.conf.set(METHOD_LIMIT, own)
+        unify_waves(survey001)
+        assert spark.conf.get(METHOD_LIMIT) == (own or str(COMPILED_METHOD))
+    finally:
+        spark.conf.unset(METHOD_LIMIT)
+        if before:
+            spark.conf.set(METHOD_LIMIT, before)
