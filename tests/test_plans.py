@@ -3,6 +3,7 @@
 import pytest
 
 from wavelore.operators.labelling import COMPILED_METHOD, METHOD_LIMIT, unify_waves, wave_year
+from wavelore.plans import build
 
 
 def _plan(df):
@@ -38,3 +39,10 @@ def test_wide_projections_are_split_into_methods_that_the_jvm_compiles(spark, su
         spark.conf.unset(METHOD_LIMIT)
         if before:
             spark.conf.set(METHOD_LIMIT, before)
+
+
+def test_rows_are_counted_by_file_before_the_year_is_read_from_its_path(spark, survey001, tmp_path):
+    build.load_year(survey001, str(tmp_path), 2016)
+    counted = build.stored_rows(spark, str(tmp_path), [2016])
+    assert _plan(counted).count("HashAggregate") >= 4
+    assert [tuple(r) for r in counted.collect()] == [(2016, wave_year(survey001, 2016).count())]
