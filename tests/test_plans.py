@@ -2,7 +2,7 @@
 
 import pytest
 
-from wavelore.operators.labelling import COMPILED_METHOD, METHOD_LIMIT, unify_waves, wave_year
+from wavelore.operators.labelling import COMPILED_METHOD, METHOD_LIMIT, label_columns, unify_waves, wave_year
 from wavelore.plans import build
 
 
@@ -41,6 +41,13 @@ def test_wide_projections_are_split_into_methods_that_the_jvm_compiles(spark, su
             spark.conf.set(METHOD_LIMIT, before)
 
 
+def test_long_form_looks_labels_up_by_a_join(survey001):
+    """Spark interprets what stands below a higher-order function; no cell is labelled there."""
+    plan = _plan(label_columns(survey001))
+    assert "lambdafunction" not in plan and "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_rows_are_counted_by_file_before_the_year_is_read_from_its_path(spark, survey001, tmp_path):
     build.load_year(survey001, str(tmp_path), 2016)
     counted = build.stored_rows(spark, str(tmp_path), [2016])
