@@ -140,6 +140,20 @@ def test_long_code_lists_find_every_code(spark):
     assert labels == {code: None if code in sentinels else f"L{code}" for code in range(1, 401)}
 
 
+def test_codes_of_any_length_and_blanks_find_their_labels(spark):
+    cells = [0.0, -0.5, 1.9, 99.9, 100.0, -3.0, 12345678901.0, 2.0, 50.0, 1e30, None, float("nan"), float("inf"), float("-inf")]
+    tables = make_tables(spark, rows_new=[(2000, 1.0, 1.0, str(i), cell) for i, cell in enumerate(cells)])
+    program = "PROC FORMAT; VALUE CODE 0 = 'zero' 1 = 'one' 99 = 'last' 100 = 'next' -3 = 'minus' 12345678901 = 'long' 'BLANK' = 'none' ; RUN;"
+    tables.documents = tables.documents.where("year <> 2000").unionByName(
+        spark.createDataFrame([(2000, "format_sas", "raw/2000/FMT.sas", bytearray(program.encode()))], tables.documents.schema)
+    )
+    survey = Survey(spark, tables, exempt_formats=("CODE",))
+    labels = {int(r["NOTE"]): r["CODE_lbl"] for r in wave_year(survey, 2000).collect()}
+    assert [labels[i] for i in range(len(cells))] == [
+        "zero", "zero", "one", "last", "next", "minus", "long", None, None, None, "none", "none", "none", "none",
+    ]
+
+
 def test_label_columns_long_form(survey):
     long = label_columns(survey).collect()
     # 2000: 5 rows x 3 bound variables; 1995: 2 rows x 1 bound variable

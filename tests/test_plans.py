@@ -4,6 +4,7 @@ import pytest
 
 from wavelore.operators.labelling import COMPILED_METHOD, METHOD_LIMIT, label_columns, unify_waves, wave_year
 from wavelore.plans import build
+from wavelore.plans import store as st
 
 
 def _plan(df):
@@ -53,3 +54,43 @@ def test_rows_are_counted_by_file_before_the_year_is_read_from_its_path(spark, s
     counted = build.stored_rows(spark, str(tmp_path), [2016])
     assert _plan(counted).count("HashAggregate") >= 4
     assert [tuple(r) for r in counted.collect()] == [(2016, wave_year(survey001, 2016).count())]
+
+
+def test_table_sizes_read_stored_files_once(spark, survey001, tmp_path):
+    build.load_year(survey001, str(tmp_path), 2016)
+    sizes = build.table_sizes(spark, str(tmp_path))
+    assert _plan(sizes).count("FileScan parquet") == 1
+    rows = wave_year(survey001, 2016).count()
+    assert sorted(map(tuple, sizes.collect())) == [("survey", rows), ("survey_2016", rows)]
+
+
+@pytest.fixture
+def written(monkeypatch, spark):
+    """What is written by year: the plan of each write and how many files its tasks keep open."""
+    seen, write = [], st.write_parquet
+
+    def write_seen(df, path, partition=None):
+        if partition:
+            seen.append((df._jdf.queryExecution().optimizedPlan().toString(), spark.conf.get(st.OPEN_FILES_LIMIT, None)))
+        return write(df, path, partition)
+
+    monkeypatch.setattr(st, "write_parquet", write_seen)
+    return seen
+
+
+def check_written_where_labelled(spark, written):
+    assert written and all(limit == str(st.OPEN_FILES) for _, limit in written)
+    assert not any("Repartition" in plan or "Rebalance" in plan or "Sort" in plan for plan, _ in written)
+    assert spark.conf.get(st.OPEN_FILES_LIMIT, None) is None
+
+
+def test_years_are_stored_without_a_shuffle(spark, survey001, tmp_path, written):
+    build.load_years(survey001, str(tmp_path), [1995, 2016, 2017])
+    check_written_where_labelled(spark, written)
+    build.load_year(survey001, str(tmp_path), 2016)
+    check_written_where_labelled(spark, written)
+
+
+def test_numeric_variables_bring_no_maps_of_listed_codes(survey001):
+    joined = unify_waves(survey001, ["YEAR", "HLTHRATE_lbl"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "_listed_HLTHRATE" in joined and "_codes_HLTHRATE" not in joined
