@@ -94,3 +94,8 @@ def test_years_are_stored_without_a_shuffle(spark, survey001, tmp_path, written)
 def test_numeric_variables_bring_no_maps_of_listed_codes(survey001):
     joined = unify_waves(survey001, ["YEAR", "HLTHRATE_lbl"])._jdf.queryExecution().optimizedPlan().toString()
     assert "_listed_HLTHRATE" in joined and "_codes_HLTHRATE" not in joined
+
+
+def test_the_copy_of_all_years_is_written_without_a_shuffle(spark, survey001, tmp_path, written):
+    build.materialize(survey001, str(tmp_path))
+    check_written_where_labelled(spark, written)
